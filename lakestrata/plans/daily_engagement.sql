@@ -1,0 +1,31 @@
+-- Daily engagement over every post element of the landed pages:
+-- distinct authors and four counter totals per written creation date.
+WITH elements AS (
+    SELECT unnest(data) AS p FROM feed_pages
+), posts AS (
+    SELECT
+        p.author_id AS author_id,
+        p.created_at AS created_at,
+        p.public_metrics.like_count AS like_count,
+        p.public_metrics.quote_count AS quote_count,
+        p.public_metrics.reply_count AS reply_count,
+        p.public_metrics.retweet_count AS retweet_count
+    FROM elements
+), dated AS (
+    SELECT
+        *,
+        CASE WHEN regexp_matches(created_at, '^[0-9]{4}-[0-9]{2}-[0-9]{2}(T| |$)')
+             THEN CAST(try_strptime(substr(created_at, 1, 10), '%Y-%m-%d') AS DATE) END AS created_date
+    FROM posts
+)
+SELECT
+    created_date,
+    count(DISTINCT author_id) AS n_tweets,
+    CAST(sum(like_count) AS BIGINT) AS n_like,
+    CAST(sum(quote_count) AS BIGINT) AS n_quote,
+    CAST(sum(reply_count) AS BIGINT) AS n_reply,
+    CAST(sum(retweet_count) AS BIGINT) AS n_retweet,
+    strftime(created_date, '%a') AS weekday,
+    DATE '2024-04-01' AS process_date
+FROM dated
+GROUP BY created_date
