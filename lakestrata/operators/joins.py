@@ -1,0 +1,21 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that is shipped whole to every task.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def broadcast_if_small(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark a dimension for broadcast only when it is proven small.
+
+    The row count is checked first (one cheap aggregate); a larger side is
+    left to the planner, which shuffles both sides or, with adaptive
+    execution, broadcasts after measuring the real size.
+    """
+    if dim.limit(limit + 1).count() <= limit:
+        return F.broadcast(dim)
+    return dim
