@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lakestrata import sinks
 from lakestrata.functions.dates import iso_bounds_text
-from lakestrata.operators import accounts, engagement, posts
+from lakestrata.operators import accounts, chains, engagement, objects, posts
 from lakestrata.plans import posts as pipeline
 from lakestrata.schemas import LANDED_PAGE
 from lakestrata.session import read_table, scratch_path, table_path
@@ -232,3 +232,57 @@ def posts_with_author_profile(spark: SparkSession, tables_dir: str) -> DataFrame
     return accounts.posts_with_author_profile(
         latest_versions(spark, tables_dir), read_table(spark, tables_dir, "feed_accounts")
     )
+
+
+# -- raw objects and cursor chains ---------------------------------------------
+
+
+def recover_concatenated_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every post of every complete page in old-layout objects, flattened."""
+    return objects.recovered_posts(read_table(spark, tables_dir, "feed_objects"))
+
+
+def object_page_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paging cursor and result count of every complete page in raw objects."""
+    return objects.page_tokens(read_table(spark, tables_dir, "feed_objects"))
+
+
+def replay_paged_search(spark: SparkSession, tables_dir: str, max_pages: int = 100) -> DataFrame:
+    """Pages reached along each run's cursor chain from its latest first page."""
+    chain = chains.replay_chain(spark, feed_pages(spark, tables_dir), max_pages)
+    return chain.select(
+        "search_term",
+        "extract_date",
+        "page_no",
+        "page_token",
+        "result_count",
+        (F.col("is_last") & F.col("next_token").isNotNull()).alias("truncated"),
+    )
+
+
+def cap_pages(spark: SparkSession, tables_dir: str, max_pages: int = 3) -> DataFrame:
+    """Posts on the first ``max_pages`` pages of each run's cursor chain."""
+    chain = chains.replay_chain(spark, feed_pages(spark, tables_dir), max_pages)
+    return chain.select("search_term", "extract_date", "page_no", F.explode("post_ids").alias("id"))
+
+
+def run_chain_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run: landed rows, fetches, pages reachable by cursor and a clean end."""
+    pages = feed_pages(spark, tables_dir)
+    runs = pages.groupBy(*chains.RUN).agg(
+        F.count(F.lit(1)).alias("n_page_rows"),
+        F.count_distinct(F.when(F.col("page_token").isNull(), F.col("fetched_at"))).alias("n_fetches"),
+    )
+    chain = chains.replay_chain(spark, pages, None)
+    ends = chain.where("is_last").select(
+        *chains.RUN,
+        F.col("page_no").cast("long").alias("chain_pages"),
+        (F.col("has_meta") & F.col("next_token").isNull()).alias("ends_cleanly"),
+    )
+    return runs.join(ends, chains.RUN, "left").select(
+        *chains.RUN,
+        "n_page_rows",
+        "n_fetches",
+        F.coalesce("chain_pages", F.lit(0).cast("long")).alias("chain_pages"),
+        F.coalesce("ends_cleanly", F.lit(False)).alias("ends_cleanly"),
+    )
