@@ -124,6 +124,18 @@ def latest_posts(elements: DataFrame) -> DataFrame:
     return picked.select("id", *[F.col("v")[c].alias(c) for c in rest])
 
 
+def merge_latest(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Merge a batch of latest versions into a table keyed by post id.
+
+    A batch version replaces the stored row when it is later, or equally
+    late and preferred by the version ordering; unmatched batch ids are
+    inserted and stored ids absent from the batch stay.  Both inputs hold
+    one row per id, so this is one union and one aggregate, and applying
+    the same batch again changes nothing.
+    """
+    return latest_posts(stored.select(*LATEST_COLUMNS).unionByName(batch.select(*LATEST_COLUMNS)))
+
+
 def filter_keyword(posts: DataFrame, term: str) -> DataFrame:
     """Posts whose text contains ``term``, both lower-cased; null never matches."""
     return posts.where(F.lower(F.col("text")).contains(term.lower()))

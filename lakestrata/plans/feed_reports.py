@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestrata import sinks
-from lakestrata.functions.dates import iso_bounds_text
-from lakestrata.operators import accounts, chains, engagement, objects, posts
+from lakestrata.functions.dates import created_date, iso_bounds_text
+from lakestrata.operators import accounts, chains, engagement, forecast, graph, langid, objects, posts, sketches
 from lakestrata.plans import posts as pipeline
 from lakestrata.schemas import LANDED_PAGE
 from lakestrata.session import read_table, scratch_path, table_path
@@ -286,3 +286,84 @@ def run_chain_health(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce("chain_pages", F.lit(0).cast("long")).alias("chain_pages"),
         F.coalesce("ends_cleanly", F.lit(False)).alias("ends_cleanly"),
     )
+
+
+# -- keyed silver table ---------------------------------------------------------
+
+
+def silver_posts_upsert(spark: SparkSession, tables_dir: str, split_date: str = "2024-03-01") -> DataFrame:
+    """Build the keyed post table from pages before ``split_date``, merge the rest twice.
+
+    Each version of the table is written to its own folder; the second merge
+    of the same batch leaves the rows unchanged.
+    """
+    root = scratch_path(spark, "silver-keyed")
+    pages = feed_pages(spark, tables_dir)
+    cut = F.lit(split_date).cast("date")
+    initial = posts.latest_posts(posts.post_elements(pages.where(F.col("extract_date") < cut)))
+    batch = posts.latest_posts(posts.post_elements(pages.where(F.col("extract_date") >= cut)))
+    sinks.overwrite(initial, f"{root}/v1")
+    sinks.overwrite(posts.merge_latest(spark.read.parquet(f"{root}/v1"), batch), f"{root}/v2")
+    sinks.overwrite(posts.merge_latest(spark.read.parquet(f"{root}/v2"), batch), f"{root}/v3")
+    return spark.read.parquet(f"{root}/v3").select(*posts.LATEST_COLUMNS)
+
+
+# -- approximate and sampled views -------------------------------------------------
+
+
+def approx_distinct_authors_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct authors per creation date (theta sketches)."""
+    silver, _ = pipeline.silver_tables(feed_pages(spark, tables_dir), RUN_DATE)
+    return sketches.approx_distinct_authors_daily(silver)
+
+
+def approx_engagement_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of likes per creation date."""
+    return sketches.like_quantiles_by_day(latest_versions(spark, tables_dir))
+
+
+def heavy_hitter_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Authors writing about 1% or more of all distinct posts."""
+    return sketches.heavy_hitters(latest_versions(spark, tables_dir), 0.01)
+
+
+def sample_posts(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """A repeatable hash-based sample of distinct posts."""
+    latest = latest_versions(spark, tables_dir)
+    return sketches.hash_sample(latest, "id", fraction, seed).select(
+        "id", "author_id", "created_at", "text", "like_count"
+    )
+
+
+# -- graph, language and forecast ----------------------------------------------------
+
+
+def reply_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts grouped into communities connected by replies."""
+    latest = latest_versions(spark, tables_dir)
+    nodes = latest.select(F.col("author_id").alias("node")).unionByName(
+        latest.select(F.col("in_reply_to_user_id").alias("node"))
+    ).where(F.col("node").isNotNull())
+    edges = latest.select(F.col("author_id").alias("u"), F.col("in_reply_to_user_id").alias("v")).where(
+        F.col("u").isNotNull() & F.col("v").isNotNull() & (F.col("u") != F.col("v"))
+    )
+    return graph.connected_components(nodes, edges)
+
+
+def lang_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts with their language filled in where missing or undetermined.
+
+    The model is trained on the distinct posts whose language is known.
+    """
+    latest = latest_versions(spark, tables_dir).select("id", "text", "lang")
+    model = langid.fit_language_model(latest)
+    return langid.fill_languages(latest, model)
+
+
+def daily_volume_forecast(spark: SparkSession, tables_dir: str, horizon: int = 7) -> DataFrame:
+    """Next days' post counts per search term from daily counts of distinct posts."""
+    latest = latest_versions(spark, tables_dir)
+    dated = latest.select("search_term", created_date("created_at").alias("day")).where(
+        F.col("day").isNotNull()
+    )
+    return forecast.forecast_counts(forecast.daily_counts(dated), horizon)
