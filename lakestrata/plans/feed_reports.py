@@ -71,6 +71,20 @@ def posts_daily_run(spark: SparkSession, tables_dir: str, run_date: str = "2024-
     return pipeline.posts_daily_run(spark, pages, root, run_date)
 
 
+def read_landed_pages(spark: SparkSession, tables_dir: str, process_date: str = RUN_DATE) -> DataFrame:
+    """Land every page as JSON lines under ``extract_date=``, read them back, flatten.
+
+    The bronze round trip of the daily pipeline: one page per line (never
+    back to back), dates recovered by partition discovery, the declared
+    schema on read.  The posts equal those of the silver job.
+    """
+    bronze = scratch_path(spark, "bronze-feed")
+    pipeline.land_pages(feed_pages(spark, tables_dir), bronze)
+    landed = pipeline.read_landed(spark, bronze)
+    posts_df, _ = pipeline.silver_tables(landed, process_date)
+    return posts_df
+
+
 def run_request_params(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Request bounds and landing object name of every (term, day) run."""
     runs = feed_pages(spark, tables_dir).select("search_term", "extract_date").distinct()

@@ -15,6 +15,7 @@ CASES = {
     "silver_to_gold": (feed_reports.silver_to_gold, sql.DAILY_ENGAGEMENT_SQL),
     "posts_daily_run": (feed_reports.posts_daily_run, sql.DAILY_ENGAGEMENT_RUN_0331_SQL),
     "run_request_params": (feed_reports.run_request_params, sql.RUN_REQUEST_PARAMS_SQL),
+    "read_landed_pages": (feed_reports.read_landed_pages, sql.SILVER_POSTS_SQL),
     "filter_keyword": (feed_reports.filter_keyword, sql.POSTS_MENTIONING_BUSIEST_TERM_SQL),
     "filter_time_window": (feed_reports.filter_time_window, sql.POSTS_IN_FIRST_FEBRUARY_WEEK_SQL),
     "validate_posts": (feed_reports.validate_posts, sql.QUARANTINED_POSTS_SQL),
