@@ -28,7 +28,7 @@ def daily_counts(dated: DataFrame) -> DataFrame:
     )
 
 
-def forecast_counts(history: DataFrame, horizon: int = 7, window: int = 28) -> DataFrame:
+def forecast_counts(history: DataFrame, horizon: int = 7, window: int = 56) -> DataFrame:
     """Forecast ``horizon`` days after each term's last day.
 
     ``history`` has ``search_term``, ``day`` and ``n``, one row per day.

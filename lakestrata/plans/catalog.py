@@ -300,7 +300,9 @@ def scan_one_partition(spark: SparkSession, tables_dir: str, date: str = "2024-0
     """
     root = scratch_path(spark, "silver-by-date")
     for run in ("2024-04-01", "2024-04-02"):
-        sinks.replace_partitions(_silver_posts_frame(spark, tables_dir, run), root, ["process_date"])
+        sinks.replace_partitions(
+            _silver_posts_frame(spark, tables_dir, run), root, ["process_date"], one_file_per_partition=False
+        )
     return (
         spark.read.schema(SILVER_POSTS)
         .parquet(root)

@@ -88,7 +88,12 @@ def land_pages(pages: DataFrame, bronze: str) -> None:
     """
     columns = [f.name for f in LANDED_PAGE.fields]
     sinks.replace_partitions(
-        pages.select(*columns), bronze, ["extract_date"], "json", timestampFormat=JSON_TIME_FORMAT
+        pages.select(*columns),
+        bronze,
+        ["extract_date"],
+        "json",
+        one_file_per_partition=False,
+        timestampFormat=JSON_TIME_FORMAT,
     )
 
 

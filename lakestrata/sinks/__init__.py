@@ -33,16 +33,25 @@ def replace_partitions(
     path: str,
     partition_cols: Sequence[str],
     fmt: str = "parquet",
+    one_file_per_partition: bool = True,
     **options: str,
 ) -> None:
     """Write rows under their partition folders, replacing only those partitions.
 
-    Rows are first clustered by the partition columns so each partition is
-    written by one task as one file; other partitions already landed stay.
+    With ``one_file_per_partition`` (for small outputs such as bars or
+    snapshot views) rows are first clustered by the partition columns into
+    a fixed number of tasks, several times the cluster's parallelism, so
+    each partition is one file and the many small files are written in
+    parallel rather than by the few tasks adaptive execution would merge
+    tiny shuffle partitions into.  Without it (for large outputs such as
+    landed pages) there is no shuffle: every task writes its own rows into
+    their partition folders.  Partitions not present in ``df`` stay.
     """
+    if one_file_per_partition:
+        tasks = 4 * df.sparkSession.sparkContext.defaultParallelism
+        df = df.repartition(tasks, *partition_cols)
     (
-        df.repartition(*partition_cols)
-        .write.format(fmt)
+        df.write.format(fmt)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**options)
