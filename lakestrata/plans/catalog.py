@@ -179,6 +179,12 @@ def declare_external_table(spark: SparkSession, name: str, location: str, fmt: s
     spark.sql(f"CREATE TABLE {_quote(name)} ({ddl}) USING {fmt} LOCATION '{location}'")
 
 
+def _sql_text(value: str) -> str:
+    """A Python string as the body of a single-quoted SQL literal."""
+    out = value.replace("\\", "\\\\").replace("'", "\\'")
+    return "".join(c if c >= " " else f"\\u{ord(c):04x}" for c in out)
+
+
 def _unique_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
 
@@ -236,8 +242,9 @@ EXTERNAL_FORMATS = ["csv", "json", "parquet", "orc", "text"]
 def external_table_formats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write silver posts in each format, declare an external table over each, compare.
 
-    Text holds one post id per line.  CSV is written and read with
-    multi-line quoting so texts with newlines, quotes and commas survive.
+    Text holds one post id per line.  CSV is written without trimming and
+    read with multi-line quoting and an explicit null marker, so texts with
+    newlines, quotes, commas, edge white space and empty strings survive.
     """
     posts = _silver_posts_frame(spark, tables_dir)
     root = scratch_path(spark, "formats")
@@ -254,10 +261,13 @@ def external_table_formats(spark: SparkSession, tables_dir: str) -> DataFrame:
             written = posts
             writer = written.write.format(fmt)
             if fmt == "csv":
-                writer = writer.option("header", "false").option("escape", '"')
+                writer = writer.options(header="false", **sinks.CSV_WRITE_OPTIONS)
             writer.save(location)
             ddl = SILVER_DDL
-            props = " OPTIONS (multiLine 'true', escape '\"')" if fmt == "csv" else ""
+            props = ""
+            if fmt == "csv":
+                opts = ", ".join(f"{k} '{_sql_text(v)}'" for k, v in sinks.CSV_READ_OPTIONS.items())
+                props = f" OPTIONS ({opts})"
         spark.sql(f"CREATE TABLE {_quote(name)} ({ddl}) USING {fmt}{props} LOCATION '{location}'")
         try:
             read = spark.table(name)

@@ -13,6 +13,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 
+# CSV options that keep text exactly: quotes are doubled, white space is not
+# trimmed, a null is an empty unquoted field and an empty string is "".
+CSV_WRITE_OPTIONS = {
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+# Reading back: quoted fields may span lines, and the null marker is a text
+# that written data never holds, so an unquoted empty field is the only null.
+CSV_READ_OPTIONS = dict(CSV_WRITE_OPTIONS, multiLine="true", nullValue="\u0000null\u0000", emptyValue="")
+
+
 def overwrite(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replace a whole path table."""
     df.write.format(fmt).mode("overwrite").save(path)
