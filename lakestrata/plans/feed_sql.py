@@ -378,3 +378,116 @@ SELECT l.id, l.author_id, a.username, a.followers_count, a.verified,
 FROM latest l LEFT JOIN feed_accounts a ON a.id = l.author_id
 """
 )
+
+# -- cursor chains ---------------------------------------------------------------------
+
+# One node per (run, page token): the latest fetched row; the start page is the
+# latest first page (null token) of the run.
+_NODES = """
+nodes AS (
+    SELECT search_term, extract_date, page_token, next_token, has_meta, result_count, post_ids
+    FROM (
+        SELECT search_term, extract_date, page_token, meta.next_token AS next_token,
+               meta IS NOT NULL AS has_meta, meta.result_count AS result_count,
+               list_transform(data, lambda x: x.id) AS post_ids,
+               row_number() OVER (
+                   PARTITION BY search_term, extract_date, page_token
+                   ORDER BY fetched_at DESC, meta.next_token DESC NULLS LAST,
+                            meta.result_count DESC NULLS LAST
+               ) AS rn
+        FROM feed_pages
+    ) WHERE rn = 1
+)"""
+
+
+def _chain(max_pages: int) -> str:
+    return (
+        "WITH RECURSIVE "
+        + _NODES
+        + f""", chain AS (
+    SELECT search_term, extract_date, page_token, next_token, has_meta, result_count, post_ids,
+           1 AS page_no, [page_token] AS seen
+    FROM nodes WHERE page_token IS NULL
+    UNION ALL
+    SELECT n.search_term, n.extract_date, n.page_token, n.next_token, n.has_meta, n.result_count,
+           n.post_ids, c.page_no + 1, list_append(c.seen, n.page_token)
+    FROM chain c JOIN nodes n
+      ON n.search_term = c.search_term AND n.extract_date = c.extract_date AND n.page_token = c.next_token
+    WHERE c.has_meta AND c.page_no < {max_pages} AND NOT list_contains(c.seen, n.page_token)
+)"""
+    )
+
+
+REPLAY_FIRST_100_PAGES_SQL = (
+    _chain(100)
+    + """, last AS (SELECT search_term, extract_date, max(page_no) AS last_no FROM chain GROUP BY ALL)
+SELECT c.search_term, c.extract_date, CAST(c.page_no AS INTEGER) AS page_no, c.page_token, c.result_count,
+       (c.page_no = l.last_no AND c.next_token IS NOT NULL) AS truncated
+FROM chain c JOIN last l USING (search_term, extract_date)
+"""
+)
+
+POSTS_ON_FIRST_3_PAGES_SQL = (
+    _chain(3)
+    + """
+SELECT search_term, extract_date, CAST(page_no AS INTEGER) AS page_no, unnest(post_ids) AS id FROM chain
+"""
+)
+
+RUN_CHAIN_HEALTH_SQL = (
+    _chain(1000000)
+    + """, last AS (
+    SELECT search_term, extract_date, max(page_no) AS chain_pages,
+           arg_max(has_meta AND next_token IS NULL, page_no) AS ends_cleanly
+    FROM chain GROUP BY ALL
+), runs AS (
+    SELECT search_term, extract_date, count(*) AS n_page_rows,
+           count(DISTINCT fetched_at) FILTER (WHERE page_token IS NULL) AS n_fetches
+    FROM feed_pages GROUP BY ALL
+)
+SELECT r.search_term, r.extract_date, r.n_page_rows, r.n_fetches,
+       CAST(coalesce(l.chain_pages, 0) AS BIGINT) AS chain_pages, coalesce(l.ends_cleanly, false) AS ends_cleanly
+FROM runs r LEFT JOIN last l USING (search_term, extract_date)
+"""
+)
+
+# -- first arrival of each post ----------------------------------------------------------------
+
+FIRST_ARRIVAL_POSTS_SQL = (
+    "WITH "
+    + _POSTS
+    + """
+SELECT id, author_id, created_at, like_count, fetched_at FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY id
+        ORDER BY fetched_at ASC, search_term ASC, like_count ASC NULLS FIRST,
+                 author_id ASC NULLS FIRST, created_at ASC NULLS FIRST
+    ) AS rn
+    FROM posts WHERE id IS NOT NULL
+) WHERE rn = 1
+"""
+)
+
+# -- reply graph ---------------------------------------------------------------------------------
+
+REPLY_COMPONENTS_SQL = (
+    "WITH RECURSIVE "
+    + _LATEST
+    + """, edges AS (
+    SELECT author_id AS u, in_reply_to_user_id AS v FROM latest
+    WHERE author_id IS NOT NULL AND in_reply_to_user_id IS NOT NULL AND author_id <> in_reply_to_user_id
+    UNION
+    SELECT in_reply_to_user_id, author_id FROM latest
+    WHERE author_id IS NOT NULL AND in_reply_to_user_id IS NOT NULL AND author_id <> in_reply_to_user_id
+), nodes AS (
+    SELECT author_id AS node FROM latest WHERE author_id IS NOT NULL
+    UNION
+    SELECT in_reply_to_user_id FROM latest WHERE in_reply_to_user_id IS NOT NULL
+), reach(node, member) AS (
+    SELECT node, node FROM nodes
+    UNION
+    SELECT r.node, e.v FROM reach r JOIN edges e ON e.u = r.member
+)
+SELECT node AS account_id, min(member) AS component FROM reach GROUP BY node
+"""
+)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from lakestrata.plans import catalog, feed_reports
+from lakestrata.plans import catalog_sql as csql
 from lakestrata.plans import feed_sql as sql
 from tests.oracle import assert_matches_sql
 
@@ -40,6 +41,14 @@ CASES = {
     "convert_format": (catalog.convert_format, sql.SILVER_POSTS_SQL),
     "table_append": (catalog.table_append, sql.SILVER_POSTS_TWO_RUNS_SQL),
     "scan_one_partition": (catalog.scan_one_partition, sql.SILVER_POSTS_RUN_0402_SQL),
+    "replay_paged_search": (feed_reports.replay_paged_search, sql.REPLAY_FIRST_100_PAGES_SQL),
+    "cap_pages": (feed_reports.cap_pages, sql.POSTS_ON_FIRST_3_PAGES_SQL),
+    "run_chain_health": (feed_reports.run_chain_health, sql.RUN_CHAIN_HEALTH_SQL),
+    "reply_graph_components": (feed_reports.reply_graph_components, sql.REPLY_COMPONENTS_SQL),
+    "insert_values": (catalog.insert_values, csql.LABELS_WITH_INSTRUMENTS_SQL),
+    "drop_table": (catalog.drop_table, csql.DROPPED_EXTERNAL_TABLE_SQL),
+    "external_table_formats": (catalog.external_table_formats, csql.FORMAT_ROUND_TRIPS_SQL),
+    "layer_schemas": (catalog.layer_schemas, csql.LAYER_SCHEMA_COMMENTS_SQL),
 }
 
 
