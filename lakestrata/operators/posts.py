@@ -64,6 +64,32 @@ def post_elements(pages: DataFrame, page_cols: Sequence[str] = PAGE_KEYS) -> Dat
     )
 
 
+# Where each post column lives inside a ``data`` element.
+ELEMENT_PATHS = {
+    "id": "id",
+    "author_id": "author_id",
+    "conversation_id": "conversation_id",
+    "created_at": "created_at",
+    "in_reply_to_user_id": "in_reply_to_user_id",
+    "lang": "lang",
+    "text": "text",
+    **{c: f"public_metrics.{c}" for c in COUNTERS},
+}
+
+
+def slim_elements(pages: DataFrame, fields: Sequence[str], page_cols: Sequence[str] = ()) -> DataFrame:
+    """Post elements reduced to ``fields``, reading only those fields from storage.
+
+    Each field is taken from the whole ``data`` array first (``data.author_id``
+    is an array of author ids), which Spark prunes down to the scan, and the
+    arrays are zipped back into rows.  Exploding ``data`` itself would make the
+    scan read every post field, long texts included.  One row per element,
+    as with ``explode``; null or empty ``data`` gives none.
+    """
+    zipped = F.arrays_zip(*[F.col(f"data.{ELEMENT_PATHS[f]}").alias(f) for f in fields])
+    return pages.select(*page_cols, F.inline(zipped))
+
+
 def user_elements(pages: DataFrame) -> DataFrame:
     """Every ``includes.users`` element with its page's fetch time."""
     return pages.select("fetched_at", F.inline("includes.users"))

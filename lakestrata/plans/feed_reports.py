@@ -14,7 +14,7 @@ from lakestrata import sinks
 from lakestrata.functions.dates import created_date, iso_bounds_text
 from lakestrata.operators import accounts, chains, engagement, forecast, graph, langid, objects, posts, sketches
 from lakestrata.plans import posts as pipeline
-from lakestrata.schemas import LANDED_PAGE
+from lakestrata.schemas import COUNTERS, LANDED_PAGE
 from lakestrata.session import read_table, scratch_path, table_path
 
 RUN_DATE = "2024-04-01"
@@ -34,9 +34,12 @@ def latest_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_engagement(spark: SparkSession, tables_dir: str, process_date: str = RUN_DATE) -> DataFrame:
-    """Gold: per creation date, distinct authors and engagement totals."""
-    silver, _ = pipeline.silver_tables(feed_pages(spark, tables_dir), process_date)
-    return engagement.daily_engagement(silver, process_date)
+    """Gold: per creation date, distinct authors and engagement totals.
+
+    Reads only the author, creation time and counters of each post.
+    """
+    slim = posts.slim_elements(feed_pages(spark, tables_dir), ["author_id", "created_at", *COUNTERS])
+    return engagement.daily_engagement(slim, process_date)
 
 
 def bronze_to_silver(spark: SparkSession, tables_dir: str, process_date: str = RUN_DATE) -> DataFrame:
@@ -132,8 +135,8 @@ def busiest_term(spark: SparkSession, tables_dir: str) -> str:
 def filter_keyword(spark: SparkSession, tables_dir: str, term: str | None = None) -> DataFrame:
     """Posts whose text mentions a term, case-insensitively (default: busiest term)."""
     term = term if term is not None else busiest_term(spark, tables_dir)
-    elements = posts.post_elements(feed_pages(spark, tables_dir), [])
-    return posts.filter_keyword(elements, term).select("id", "author_id", "created_at", "text")
+    elements = posts.slim_elements(feed_pages(spark, tables_dir), ["id", "author_id", "created_at", "text"])
+    return posts.filter_keyword(elements, term)
 
 
 def filter_time_window(
@@ -143,8 +146,8 @@ def filter_time_window(
     end: str = "2024-02-08T00:00:00Z",
 ) -> DataFrame:
     """Posts created in a half-open window of instants."""
-    elements = posts.post_elements(feed_pages(spark, tables_dir), [])
-    return posts.filter_time_window(elements, start, end).select("id", "author_id", "created_at", "created_ts")
+    elements = posts.slim_elements(feed_pages(spark, tables_dir), ["id", "author_id", "created_at"])
+    return posts.filter_time_window(elements, start, end)
 
 
 def validate_posts(spark: SparkSession, tables_dir: str, dest: str | None = None) -> DataFrame:
@@ -237,7 +240,7 @@ def account_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def expand_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each page with the directory records of its distinct authors."""
-    elements = posts.post_elements(feed_pages(spark, tables_dir))
+    elements = posts.slim_elements(feed_pages(spark, tables_dir), ["author_id"], posts.PAGE_KEYS)
     return accounts.expand_authors(elements, read_table(spark, tables_dir, "feed_accounts"))
 
 
@@ -327,8 +330,8 @@ def silver_posts_upsert(spark: SparkSession, tables_dir: str, split_date: str =
 
 def approx_distinct_authors_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct authors per creation date (theta sketches)."""
-    silver, _ = pipeline.silver_tables(feed_pages(spark, tables_dir), RUN_DATE)
-    return sketches.approx_distinct_authors_daily(silver)
+    slim = posts.slim_elements(feed_pages(spark, tables_dir), ["author_id", "created_at"])
+    return sketches.approx_distinct_authors_daily(slim)
 
 
 def approx_engagement_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

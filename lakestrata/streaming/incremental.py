@@ -22,7 +22,7 @@ from lakestrata import sinks
 from lakestrata.functions.dates import created_date, lit_date, utc_day, weekday_label
 from lakestrata.operators import bars, posts
 from lakestrata.plans.posts import silver_tables
-from lakestrata.schemas import GOLD_DAILY, LANDED_PAGE, SILVER_POSTS, SILVER_USERS
+from lakestrata.schemas import COUNTERS, GOLD_DAILY, LANDED_PAGE, SILVER_POSTS, SILVER_USERS
 
 BATCH = "batch_id"
 
@@ -100,7 +100,7 @@ def incremental_gold(spark: SparkSession, source: str, root: str, checkpoint: st
     day = lit_date(process_date)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        flat = posts.flatten_posts(batch)
+        flat = posts.slim_elements(batch, ["author_id", "created_at", *COUNTERS])
         partial = flat.groupBy(created_date("created_at").alias("created_date"), "author_id").agg(
             *[F.sum(c).alias(c) for c in ("like_count", "quote_count", "reply_count", "retweet_count")]
         )
