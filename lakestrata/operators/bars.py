@@ -47,17 +47,14 @@ def checked_ticks(ticks: DataFrame, instruments: DataFrame) -> DataFrame:
 def valid_trades(ticks: DataFrame, instruments: DataFrame) -> DataFrame:
     """Valid trades, one row per trade id, with the instruments symbol spelling.
 
-    Copies of a trade are identical, so one per id is kept by a hash
-    aggregate on the id (combined map-side).
+    Rows equal in trade id are identical copies, so grouping on all trade
+    columns keeps one per id; it is a hash aggregate on the grouping keys,
+    combined map-side, and the shuffle spreads by trade id, not by symbol.
     """
     ok = checked_ticks(ticks, instruments).where(F.col("reason").isNull())
-    return ok.groupBy("trade_id").agg(
-        F.first("known_symbol").alias("symbol"),
-        F.first("asset_class").alias("asset_class"),
-        F.first("ts").alias("ts"),
-        F.first("price").alias("price"),
-        F.first("size").alias("size"),
-    )
+    return ok.select(
+        "trade_id", F.col("known_symbol").alias("symbol"), "asset_class", "ts", "price", "size"
+    ).distinct()
 
 
 def _ohlc() -> list:

@@ -34,10 +34,8 @@ def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 def _norm(value):
     if isinstance(value, dt.datetime):
         return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    if isinstance(value, float):
-        if math.isnan(value):
-            return "nan"
-        return float(f"{value:.9g}")
+    if isinstance(value, float) and math.isnan(value):
+        return "nan"
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     if isinstance(value, dict):
@@ -47,18 +45,45 @@ def _norm(value):
     return value
 
 
-def normalized(rows) -> list[tuple]:
-    out = [tuple(_norm(v) for v in row) for row in rows]
-    return sorted(out, key=repr)
+def _exact_part(row: tuple) -> tuple:
+    return tuple(None if isinstance(v, float) else v for v in row)
+
+
+def _close(a: tuple, b: tuple) -> bool:
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-12):
+                return False
+        elif x != y:
+            return False
+    return True
+
+
+def _groups(rows) -> dict:
+    out: dict = {}
+    for row in rows:
+        norm = tuple(_norm(v) for v in row)
+        out.setdefault(repr(_exact_part(norm)), []).append(norm)
+    return out
 
 
 def assert_matches_sql(df, tables_dir: str, sql: str) -> int:
-    """Assert the DataFrame equals the SQL result as a multiset; return row count."""
+    """Assert the DataFrame equals the SQL result as a multiset; return row count.
+
+    Floating-point values may differ in summation order, so they are compared
+    with a relative tolerance of 1e-9 among rows that agree on all other columns.
+    """
     cols, expected = duckdb_rows(tables_dir, sql)
     assert df.columns == cols, (df.columns, cols)
-    got = normalized(df.collect())
-    want = normalized(expected)
-    assert len(got) == len(want), (len(got), len(want))
-    for g, w in zip(got, want):
-        assert g == w, (g, w)
-    return len(got)
+    got_rows = df.collect()
+    assert len(got_rows) == len(expected), (len(got_rows), len(expected))
+    got, want = _groups(got_rows), _groups(expected)
+    assert set(got) == set(want), sorted(set(got) ^ set(want))[:3]
+    for key, rows in got.items():
+        pending = list(want[key])
+        assert len(rows) == len(pending), key
+        for row in rows:
+            match = next((i for i, w in enumerate(pending) if _close(row, w)), None)
+            assert match is not None, (row, pending[:3])
+            pending.pop(match)
+    return len(got_rows)
