@@ -161,47 +161,42 @@ def engagement_by_language(latest: DataFrame) -> DataFrame:
 def engagement_rolling_7d(latest: DataFrame) -> DataFrame:
     """Trailing seven-day posts, likes and distinct authors per term and day.
 
-    Each daily row and each distinct (term, day, author) is spread to the
-    seven days whose window covers it, then summed or counted per day: an
-    exact distinct count with no per-term sort and no all-pairs join.  Days
-    without posts come from a per-term calendar between the term's first
-    and last dates.
+    The posts are first reduced to one row per (term, day, author) with its
+    post count and likes; that small table is checkpointed and used twice.
+    Each of its rows is spread to the seven days whose window covers it and
+    summed or counted per day: an exact distinct count with no per-term sort
+    and no all-pairs join.  Days without posts come from a per-term calendar
+    between the term's first and last dates.
     """
     dated = latest.select(
         "search_term", "author_id", "like_count", created_date("created_at").alias("d")
     ).where(F.col("d").isNotNull())
-    spread = F.explode(F.sequence(F.col("d"), F.date_add(F.col("d"), 6))).alias("day")
-    daily = dated.groupBy("search_term", "d").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("like_count").alias("likes")
-    )
-    sums = (
-        daily.select("search_term", "n", "likes", spread)
-        .groupBy("search_term", "day")
-        .agg(F.sum("n").alias("posts_7d"), F.sum("likes").alias("likes_7d"))
+    per_author = (
+        dated.groupBy("search_term", "d", "author_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("like_count").alias("likes"))
+        .checkpoint()
     )
-    authors = (
-        dated.where(F.col("author_id").isNotNull())
-        .select("search_term", "d", "author_id")
-        .distinct()
-        .select("search_term", "author_id", spread)
+    spread = F.explode(F.sequence(F.col("d"), F.date_add(F.col("d"), 6))).alias("day")
+    windows = (
+        per_author.select("search_term", "author_id", "n", "likes", spread)
         .groupBy("search_term", "day")
-        .agg(F.count_distinct("author_id").alias("authors_7d"))
+        .agg(
+            F.sum("n").alias("posts_7d"),
+            F.sum("likes").alias("likes_7d"),
+            F.count_distinct("author_id").alias("authors_7d"),
+        )
     )
     calendar = (
-        daily.groupBy("search_term")
+        per_author.groupBy("search_term")
         .agg(F.min("d").alias("lo"), F.max("d").alias("hi"))
         .select("search_term", F.explode(F.sequence("lo", "hi")).alias("day"))
     )
-    return (
-        calendar.join(sums, ["search_term", "day"], "left")
-        .join(authors, ["search_term", "day"], "left")
-        .select(
-            "search_term",
-            "day",
-            F.coalesce("posts_7d", F.lit(0).cast("long")).alias("posts_7d"),
-            F.coalesce("likes_7d", F.lit(0).cast("long")).alias("likes_7d"),
-            F.coalesce("authors_7d", F.lit(0).cast("long")).alias("authors_7d"),
-        )
+    return calendar.join(windows, ["search_term", "day"], "left").select(
+        "search_term",
+        "day",
+        F.coalesce("posts_7d", F.lit(0).cast("long")).alias("posts_7d"),
+        F.coalesce("likes_7d", F.lit(0).cast("long")).alias("likes_7d"),
+        F.coalesce("authors_7d", F.lit(0).cast("long")).alias("authors_7d"),
     )
 
 
@@ -214,32 +209,43 @@ def _dated_authors(latest: DataFrame) -> DataFrame:
 
 
 def new_authors_per_day(latest: DataFrame) -> DataFrame:
-    """Per creation date: authors posting and authors posting for the first time."""
+    """Per creation date: authors posting and authors posting for the first time.
+
+    One pass: distinct (author, date) pairs, each author's first date by a
+    window over that author's dates (at most one row per day), then one
+    aggregate per date.
+    """
     pairs = _dated_authors(latest)
-    per_day = pairs.groupBy("d").agg(F.count(F.lit(1)).alias("n_authors"))
-    first = pairs.groupBy("author_id").agg(F.min("d").alias("d")).groupBy("d").agg(
-        F.count(F.lit(1)).alias("n_new")
-    )
-    return per_day.join(first, "d", "left").select(
-        F.col("d").alias("created_date"),
-        "n_authors",
-        F.coalesce("n_new", F.lit(0).cast("long")).alias("n_new"),
+    first = F.min("d").over(Window.partitionBy("author_id"))
+    return (
+        pairs.withColumn("first_d", first)
+        .groupBy(F.col("d").alias("created_date"))
+        .agg(
+            F.count(F.lit(1)).alias("n_authors"),
+            F.count(F.when(F.col("d") == F.col("first_d"), 1)).alias("n_new"),
+        )
     )
 
 
 def author_weekly_retention(latest: DataFrame) -> DataFrame:
-    """Weekly cohorts by first post week and their activity in later weeks."""
+    """Weekly cohorts by first post week and their activity in later weeks.
+
+    One pass: distinct (author, week) pairs, the cohort week by a window per
+    author (one row per active week), one aggregate per (cohort, offset),
+    and the cohort size from the offset-0 row by a window over that small
+    result.
+    """
     weeks = _dated_authors(latest).select(
         "author_id", F.date_trunc("week", "d").cast("date").alias("week")
     ).distinct()
-    cohorts = weeks.groupBy("author_id").agg(F.min("week").alias("cohort_week"))
+    cohort = F.min("week").over(Window.partitionBy("author_id"))
     active = (
-        weeks.join(cohorts, "author_id")
+        weeks.withColumn("cohort_week", cohort)
         .withColumn("week_offset", (F.datediff("week", "cohort_week") / 7).cast("int"))
         .groupBy("cohort_week", "week_offset")
         .agg(F.count(F.lit(1)).alias("n_active"))
     )
-    sizes = cohorts.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_size"))
-    return active.join(sizes, "cohort_week").select(
+    size = F.max(F.when(F.col("week_offset") == 0, F.col("n_active"))).over(Window.partitionBy("cohort_week"))
+    return active.withColumn("cohort_size", size).select(
         "cohort_week", "week_offset", "cohort_size", "n_active"
     )

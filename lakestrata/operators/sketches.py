@@ -55,13 +55,19 @@ def heavy_hitters(latest: DataFrame, share: float = 0.01) -> DataFrame:
 
     Per-author counts are a hash aggregate combined map-side, so the shuffle
     carries one row per author and partition; a hot author costs no more
-    than any other.  Authors at or above three quarters of the share are
+    than any other.  The counts are checkpointed and summed for the total.  Authors at or above three quarters of the share are
     returned, so every author above the share is included and none below
     half of it.
     """
-    authored = latest.where(F.col("author_id").isNotNull())
-    total = authored.count()
-    counts = authored.groupBy("author_id").agg(F.count(F.lit(1)).alias("est_posts"))
+    counts = (
+        latest.where(F.col("author_id").isNotNull())
+        .groupBy("author_id")
+        .agg(F.count(F.lit(1)).alias("est_posts"))
+        .checkpoint()
+    )
+    # The total comes from the checkpointed per-author counts, not a second
+    # pass over the posts.
+    total = counts.agg(F.sum("est_posts")).first()[0] or 0
     return counts.where(F.col("est_posts") >= F.lit(total * share * 0.75))
 
 

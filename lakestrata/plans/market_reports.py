@@ -148,15 +148,14 @@ def symbol_interval_grid(spark: SparkSession, tables_dir: str, plan=STOCKS) -> D
 
 
 def missing_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(symbol, run date) pairs of both schedules with no valid trade to land."""
-    instruments = _instruments(spark, tables_dir)
-    trades = bars.valid_trades(_ticks(spark, tables_dir), instruments)
+    """(symbol, run date) pairs of both schedules with no valid trade to land.
+
+    The grid of both schedules comes from one generator over the instrument
+    rows (each class with its own range and weekdays), so valid trades are
+    read and reduced to (symbol, run date) pairs once and removed by one
+    anti-join.
+    """
+    grid = schedule.multi_schedule_grid(_instruments(spark, tables_dir), [STOCKS, CRYPTO])
+    trades = bars.valid_trades(_ticks(spark, tables_dir), _instruments(spark, tables_dir))
     have = schedule.with_run_date(trades, "ts").select("symbol", "ds").distinct()
-    out = None
-    for plan in (STOCKS, CRYPTO):
-        asset_class, weekdays, start, end = plan
-        grid = schedule.symbol_interval_grid(instruments, asset_class, weekdays, start, end).select(
-            "symbol", "ds", F.lit(asset_class).alias("asset_class")
-        )
-        out = grid if out is None else out.unionByName(grid)
-    return out.join(have, ["symbol", "ds"], "left_anti")
+    return grid.join(have, ["symbol", "ds"], "left_anti")
