@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType, StructType
 from lakestrata import sinks
 from lakestrata.plans import feed_reports
 from lakestrata.plans import posts as pipeline
-from lakestrata.schemas import SILVER_POSTS
+from lakestrata.schemas import LANDED_PAGE, SILVER_POSTS
 from lakestrata.session import read_table, scratch_path
 
 # Comments stored on the three layer schemas.
@@ -161,6 +161,29 @@ def _nested_paths(dtype, path: str, depth: int):
             yield from _nested_paths(inner, f"{path}[]", depth)
 
 
+def landed_json_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Field paths of landed JSON pages as inferred, next to the declared schema.
+
+    Pages are landed as JSON lines under ``extract_date`` and read back with
+    schema inference (one extra pass, as a first read of unknown provider
+    data would do).  One row per path found in either schema: the inferred
+    and declared type strings (null where absent) and whether they agree.
+    JSON inference leaves times as text, so ``fetched_at`` shows up as a
+    string; new provider fields show up with no declared type.
+    """
+    bronze = scratch_path(spark, "bronze-infer")
+    pipeline.land_pages(feed_reports.feed_pages(spark, tables_dir), bronze)
+    inferred = {p: t for p, t, _, _ in _field_paths(spark.read.json(bronze).schema, "", 0)}
+    declared = {p: t for p, t, _, _ in _field_paths(LANDED_PAGE, "", 0)}
+    rows = [
+        (path, inferred.get(path), declared.get(path), inferred.get(path) == declared.get(path))
+        for path in sorted(set(inferred) | set(declared))
+    ]
+    return spark.createDataFrame(
+        rows, "path string, inferred_type string, declared_type string, matches boolean"
+    )
+
+
 def layer_schemas(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Create the layer schemas with comments; report each with its stored comment."""
     created = create_layer_schemas(spark)

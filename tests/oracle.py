@@ -6,20 +6,10 @@ import datetime as dt
 import glob
 import math
 import os
-from importlib import resources
 
 import duckdb
 
 
-def reference_sql(name: str) -> str:
-    """Text of a reference SQL file shipped beside the query code."""
-    for package in ("lakestrata.plans",):
-        candidate = resources.files(package) / f"{name}.sql"
-        if candidate.is_file():
-            return candidate.read_text()
-    raise FileNotFoundError(name)
-
-
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

@@ -140,3 +140,14 @@ def test_results_do_not_depend_on_session_zone(spark, odd_dir):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert shifted == base
+
+
+def test_landed_json_schema_agrees_except_times(spark, tiny_dir):
+    rows = {r["path"]: r for r in catalog.landed_json_schema(spark, tiny_dir).collect()}
+    assert len(rows) == 28
+    assert rows["fetched_at"]["inferred_type"] == "string" and not rows["fetched_at"]["matches"]
+    assert rows["data[].public_metrics.like_count"]["matches"]
+    assert rows["extract_date"]["inferred_type"] == "date"
+    # Containers holding a time field differ as a whole; all plain fields but the time agree.
+    plain = [r for p, r in rows.items() if "<" not in (r["declared_type"] or "") and p != "fetched_at"]
+    assert all(r["matches"] for r in plain)
