@@ -41,19 +41,27 @@ def _existing_schemas(spark: SparkSession) -> set[str]:
     return {row[0].lower() for row in spark.sql("SHOW SCHEMAS").collect()}
 
 
-def create_layer_schemas(spark: SparkSession, comments: dict[str, str] = LAYER_COMMENTS) -> list[str]:
+def create_layer_schemas(
+    spark: SparkSession, comments: dict[str, str] = LAYER_COMMENTS, location: str | None = None
+) -> list[str]:
     """Create the layer schemas that are absent, with their comments.
 
-    Returns the schemas this call created; existing ones are left unchanged,
-    so a second run changes nothing.
+    Each new schema gets its own folder below ``location`` (by default a new
+    folder below the work root), so its managed tables never land in a
+    folder left over from an earlier session.  Returns the schemas this call
+    created; existing ones are left unchanged, so a second run changes
+    nothing.
     """
     before = _existing_schemas(spark)
     created = []
     for name, comment in comments.items():
         if name.lower() in before:
             continue
-        escaped = comment.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quote(name)} COMMENT '{escaped}'")
+        root = location or scratch_path(spark, "schemas")
+        spark.sql(
+            f"CREATE SCHEMA IF NOT EXISTS {_quote(name)} COMMENT '{_sql_text(comment)}' "
+            f"LOCATION '{_sql_text(root.rstrip('/') + '/' + name + '.db')}'"
+        )
         created.append(name)
     return created
 
@@ -316,13 +324,19 @@ def convert_format(spark: SparkSession, tables_dir: str, target_format: str = "o
 
 
 def table_append(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append two runs' silver posts to a new catalog table, matching columns by name."""
+    """Append two runs' silver posts to a new catalog table, matching columns by name.
+
+    The first append creates the table (at a new location below the work
+    root); the second, with its columns in reverse order, lands each value
+    in the column of the same name.
+    """
     name = _unique_name("silver_posts_appended")
+    location = scratch_path(spark, "appended")
     first = _silver_posts_frame(spark, tables_dir, "2024-04-01")
     second = _silver_posts_frame(spark, tables_dir, "2024-04-02")
     second = second.select(*reversed(second.columns))
-    first.write.mode("append").saveAsTable(name)
-    second.write.mode("append").saveAsTable(name)
+    first.write.mode("append").option("path", location).saveAsTable(name)
+    second.write.mode("append").option("path", location).saveAsTable(name)
     return spark.table(name)
 
 
