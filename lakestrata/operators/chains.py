@@ -68,7 +68,7 @@ def replay_chain(spark: SparkSession, pages: DataFrame, max_pages: int | None =
     ).select(*[F.col(f"u.{c}") for c in RUN], F.col("u.tok").alias("tok"), F.col("v.t").alias("jump"))
     jump = succ.checkpoint()
 
-    reached = nodes.where(F.col("tok").isNull()).select(*RUN, "tok", F.lit(1).alias("pos")).checkpoint()
+    reached = nodes.where(F.col("tok").isNull()).select(*RUN, "tok", F.lit(1).alias("pos"))
     step = 1
     while step < limit:
         moved = reached.alias("r").join(
