@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakestrata.functions.dates import created_ts, lit_date, lit_instant
+from lakestrata.functions.dates import created_date, created_ts, lit_date, lit_instant
 from lakestrata.schemas import COUNTERS
 
 PAGE_KEYS = ["search_term", "extract_date", "page_token", "fetched_at"]
@@ -219,3 +219,38 @@ def post_failure_reason(elements: DataFrame) -> Column:
         .when(any_negative, "negative_metric")
         .when(F.col("text").isNull(), "missing_text")
     )
+
+
+def late_posts_by_run(elements: DataFrame) -> DataFrame:
+    """Per run day: posts, posts created before that day, and the largest lag in days.
+
+    ``elements`` holds post elements with their page's ``extract_date``.
+    A post is late when its written creation date is before the run day;
+    posts without a valid date are counted apart.
+    """
+    d = created_date("created_at")
+    lag = F.datediff(F.col("extract_date"), d)
+    return elements.groupBy("extract_date").agg(
+        F.count(F.lit(1)).alias("n_posts"),
+        F.count(F.when(lag > 0, 1)).alias("n_late"),
+        F.count(F.when(d.isNull(), 1)).alias("n_undated"),
+        F.max(F.when(lag > 0, lag)).alias("max_lag_days"),
+    )
+
+
+def page_count_mismatches(pages: DataFrame) -> DataFrame:
+    """Pages whose ``meta.result_count`` differs from the number of posts they carry.
+
+    Pages without meta are left out; a null or missing ``data`` counts as
+    zero posts.
+    """
+    n = F.coalesce(F.size("data"), F.lit(0)).cast("long")
+    size = F.when(F.col("data").isNull(), F.lit(0).cast("long")).otherwise(n)
+    return pages.where(F.col("meta").isNotNull()).select(
+        "search_term",
+        "extract_date",
+        "page_token",
+        "fetched_at",
+        F.col("meta.result_count").alias("result_count"),
+        size.alias("n_posts"),
+    ).where(~F.col("result_count").eqNullSafe(F.col("n_posts")))

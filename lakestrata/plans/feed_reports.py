@@ -167,6 +167,17 @@ def validate_posts(spark: SparkSession, tables_dir: str, dest: str | None = None
     return spark.read.parquet(f"{dest}/quarantine")
 
 
+def late_posts_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late posts arrive: per run day, late posts and the largest lag in days."""
+    elements = posts.slim_elements(feed_pages(spark, tables_dir), ["created_at"], ["extract_date"])
+    return posts.late_posts_by_run(elements)
+
+
+def page_count_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed pages whose declared result count differs from their posts."""
+    return posts.page_count_mismatches(feed_pages(spark, tables_dir))
+
+
 # -- latest post versions -----------------------------------------------------
 
 

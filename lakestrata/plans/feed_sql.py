@@ -491,3 +491,22 @@ REPLY_COMPONENTS_SQL = (
 SELECT node AS account_id, min(member) AS component FROM reach GROUP BY node
 """
 )
+
+LATE_POSTS_BY_RUN_SQL = (
+    "WITH "
+    + _POSTS
+    + f""", dated AS (SELECT extract_date, {created_date_sql()} AS d FROM posts)
+SELECT extract_date, count(*) AS n_posts,
+       count(*) FILTER (WHERE d < extract_date) AS n_late,
+       count(*) FILTER (WHERE d IS NULL) AS n_undated,
+       CAST(max(extract_date - d) FILTER (WHERE d < extract_date) AS INTEGER) AS max_lag_days
+FROM dated GROUP BY extract_date
+"""
+)
+
+PAGE_COUNT_MISMATCHES_SQL = """
+SELECT search_term, extract_date, page_token, fetched_at, meta.result_count AS result_count,
+       CAST(coalesce(len(data), 0) AS BIGINT) AS n_posts
+FROM feed_pages
+WHERE meta IS NOT NULL AND meta.result_count IS DISTINCT FROM CAST(coalesce(len(data), 0) AS BIGINT)
+"""
