@@ -6,8 +6,9 @@ package on ``--py-files``):
 * ``daily_run --tables DIR --root ROOT --run_date D``: land that day's pages
   under ``ROOT/bronze/feed``, rebuild ``ROOT/silver`` and ``ROOT/gold``.
 * ``backfill --tables DIR --dest ROOT --asset_class stock|crypto
-  [--start D --end D]``: land hourly bars as one CSV per (symbol, run date),
-  skipping pairs already landed.
+  [--start D --end D] [--rerun]``: land hourly bars as one CSV per
+  (symbol, run date), skipping pairs already landed unless ``--rerun``; a
+  rerun replaces only the partitions of its range.
 * ``weather_snapshots --tables DIR --dest ROOT [--first D --last D]``: land
   the weekly raw, temperature and condition views.
 
@@ -43,6 +44,9 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--asset_class", choices=sorted(_PLANS), required=True)
     backfill.add_argument("--start")
     backfill.add_argument("--end")
+    backfill.add_argument(
+        "--rerun", action="store_true", help="land every pair in range again, even if already landed"
+    )
 
     weather = jobs.add_parser("weather_snapshots", help="land weekly weather views")
     weather.add_argument("--tables", required=True)
@@ -60,7 +64,8 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
     elif args.job == "backfill":
         asset_class, weekdays, start, end = _PLANS[args.asset_class]
         plan = (asset_class, weekdays, args.start or start, args.end or end)
-        schedule.land_by_symbol_day(spark, market_reports.scheduled_bars(spark, args.tables, plan), args.dest)
+        rows = market_reports.scheduled_bars(spark, args.tables, plan)
+        schedule.land_by_symbol_day(spark, rows, args.dest, catch_up=not args.rerun)
     else:
         snap = weather_reports.snapshots(spark, args.tables, args.first, args.last)
         weather_reports.land_snapshot_views(snap, args.dest)

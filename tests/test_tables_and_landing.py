@@ -151,3 +151,25 @@ def test_landed_json_schema_agrees_except_times(spark, tiny_dir):
     # Containers holding a time field differ as a whole; all plain fields but the time agree.
     plain = [r for p, r in rows.items() if "<" not in (r["declared_type"] or "") and p != "fetched_at"]
     assert all(r["matches"] for r in plain)
+
+
+def test_backfill_rerun_replaces_only_its_dates(spark, tiny_dir, scratch_dir):
+    from lakestrata.plans import jobs
+
+    root = os.path.join(scratch_dir, "crypto")
+    base = ["backfill", "--tables", tiny_dir, "--dest", root, "--asset_class", "crypto"]
+    jobs.run(spark, jobs._parser().parse_args(base + ["--start", "2024-01-02", "--end", "2024-01-06"]))
+    folders = {}
+    for sym in os.listdir(root):
+        if sym.startswith("symbol="):
+            for ds in os.listdir(os.path.join(root, sym)):
+                folders[(sym, ds)] = os.path.getmtime(os.path.join(root, sym, ds))
+    jobs.run(spark, jobs._parser().parse_args(base + ["--start", "2024-01-04", "--end", "2024-01-04", "--rerun"]))
+    for (sym, ds), stamp in folders.items():
+        now = os.path.getmtime(os.path.join(root, sym, ds))
+        if ds != "ds=2024-01-04":
+            assert now == stamp, (sym, ds)
+    landed = market_reports.read_landed_bars(spark, root)
+    plan = ("crypto", schedule.EVERY_DAY, "2024-01-02", "2024-01-06")
+    assert landed.exceptAll(market_reports.scheduled_bars(spark, tiny_dir, plan)).count() == 0
+    assert landed.count() == market_reports.scheduled_bars(spark, tiny_dir, plan).count()
