@@ -152,3 +152,23 @@ def test_forecast_shape(spark, small_dir):
     terms = feed_reports.feed_pages(spark, small_dir).select("search_term").distinct().count()
     assert out.count() == 7 * terms
     assert out.where(F.col("forecast") < 0).count() == 0
+
+
+def test_trade_size_quantiles_have_close_ranks(spark, tables):
+    from lakestrata.plans import market_reports
+
+    sizes = {}
+    for r in market_reports.valid_trades(spark, tables).select("symbol", "size").collect():
+        sizes.setdefault(r["symbol"], []).append(r["size"])
+    rows = market_reports.approx_trade_size_quantiles(spark, tables).collect()
+    assert {r["symbol"] for r in rows} == set(sizes)
+    for r in rows:
+        vals = sorted(sizes[r["symbol"]])
+        n = len(vals)
+        assert r["n_trades"] == n
+        slack = max(1, math.ceil(0.01 * n))
+        for q, got in ((0.5, r["p50"]), (0.99, r["p99"])):
+            assert got in vals
+            lo = vals.index(got) + 1
+            hi = n - vals[::-1].index(got)
+            assert lo - slack <= q * n + 1 and hi + slack >= q * n
