@@ -173,3 +173,27 @@ def test_backfill_rerun_replaces_only_its_dates(spark, tiny_dir, scratch_dir):
     plan = ("crypto", schedule.EVERY_DAY, "2024-01-02", "2024-01-06")
     assert landed.exceptAll(market_reports.scheduled_bars(spark, tiny_dir, plan)).count() == 0
     assert landed.count() == market_reports.scheduled_bars(spark, tiny_dir, plan).count()
+
+
+def test_daily_run_twice_gives_same_landing_and_gold(spark, tiny_dir, scratch_dir):
+    from lakestrata.plans import jobs
+
+    root = os.path.join(scratch_dir, "lake")
+    pages = feed_reports.feed_pages(spark, tiny_dir)
+    days = sorted(r[0] for r in pages.select("extract_date").distinct().collect())
+    args = ["daily_run", "--tables", tiny_dir, "--root", root]
+    # Earlier days are already landed; the chain then runs for the last day.
+    earlier = pages.where(F.col("extract_date") < F.lit(days[-1]))
+    pipeline.land_pages(earlier, os.path.join(root, "bronze", "feed"))
+    last = ["--run_date", str(days[-1])]
+    jobs.run(spark, jobs._parser().parse_args(args + last))
+    landed_once = pipeline.read_landed(spark, os.path.join(root, "bronze", "feed")).collect()
+    gold_once = spark.read.parquet(os.path.join(root, "gold", "tweets")).collect()
+    jobs.run(spark, jobs._parser().parse_args(args + last))
+    landed_twice = pipeline.read_landed(spark, os.path.join(root, "bronze", "feed")).collect()
+    gold_twice = spark.read.parquet(os.path.join(root, "gold", "tweets")).collect()
+    assert sorted(map(repr, landed_once)) == sorted(map(repr, landed_twice))
+    assert sorted(map(repr, gold_once)) == sorted(map(repr, gold_twice))
+    assert len(landed_once) == pages.count()
+    expected = feed_reports.daily_engagement(spark, tiny_dir, str(days[-1])).collect()
+    assert sorted(map(repr, gold_once)) == sorted(map(repr, expected))
