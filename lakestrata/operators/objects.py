@@ -7,6 +7,9 @@ small Arrow-batched helper walks each body with the JSON decoder and
 returns the text of every complete object; Spark then parses each object
 with ``from_json`` against the declared page schema, decoding escapes in
 the JVM.  Bodies are independent, so the work is parallel across objects.
+An Arrow batch holds ``spark.sql.execution.arrow.maxRecordsPerBatch``
+bodies; where single bodies are very large, lower that setting to bound
+the memory of a Python worker.
 """
 
 from __future__ import annotations

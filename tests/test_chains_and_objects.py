@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
 from lakestrata.operators.objects import split_concatenated
 from lakestrata.plans import feed_reports
 
@@ -94,13 +96,17 @@ def test_split_keeps_braces_inside_text():
     assert split_concatenated(None) == ([], False)
 
 
-def test_recovered_posts_equal_elements_of_complete_objects(spark, small_dir):
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_recovered_posts_equal_elements_of_complete_objects(spark, small_dir, odd_dir, which):
     from lakestrata.session import read_table
 
-    bodies = read_table(spark, small_dir, "feed_objects").select("object_key", "body").collect()
+    tables = small_dir if which == "small" else odd_dir
+    bodies = read_table(spark, tables, "feed_objects").select("object_key", "body").collect()
     want = 0
     for row in bodies:
         objects, _ = split_concatenated(row["body"])
         want += sum(len(json.loads(o).get("data") or []) for o in objects)
-    got = feed_reports.recover_concatenated_pages(spark, small_dir)
+    got = feed_reports.recover_concatenated_pages(spark, tables)
     assert got.count() == want
+    truncated = {r["object_key"] for r in got.where("truncated").select("object_key").distinct().collect()}
+    assert truncated <= {r["object_key"] for r in bodies if split_concatenated(r["body"])[1]}
