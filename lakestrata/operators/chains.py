@@ -54,8 +54,9 @@ def replay_chain(spark: SparkSession, pages: DataFrame, max_pages: int | None =
 
     Stops at a missing meta or cursor, a cursor that matches no page, a page
     already taken (a cycle), or after ``max_pages`` pages.  Returns the node
-    columns of :func:`chain_nodes` plus ``page_no`` and ``is_last``.  The
-    jump tables and reached set are checkpointed each round to cut lineage.
+    columns of :func:`chain_nodes` plus ``page_no`` and ``is_last``.  Each
+    jump table is checkpointed (it joins with itself); the reached set is
+    extended by one join per round and checkpointed once at the end.
     """
     nodes = chain_nodes(pages).checkpoint()
     longest = nodes.groupBy(*RUN).count().agg(F.max("count")).first()[0] or 0
@@ -66,30 +67,47 @@ def replay_chain(spark: SparkSession, pages: DataFrame, max_pages: int | None =
         nodes.where(F.col("tok").isNotNull()).select(*RUN, F.col("tok").alias("t")).alias("v"),
         [F.col(f"u.{c}") == F.col(f"v.{c}") for c in RUN] + [F.col("u.next_token") == F.col("v.t")],
     ).select(*[F.col(f"u.{c}") for c in RUN], F.col("u.tok").alias("tok"), F.col("v.t").alias("jump"))
-    jump = succ.checkpoint()
-
-    reached = nodes.where(F.col("tok").isNull()).select(*RUN, "tok", F.lit(1).alias("pos"))
-    step = 1
-    while step < limit:
-        moved = reached.alias("r").join(
-            jump.alias("j"),
-            [F.col(f"r.{c}") == F.col(f"j.{c}") for c in RUN] + [F.col("r.tok").eqNullSafe(F.col("j.tok"))],
-        ).select(*[F.col(f"r.{c}") for c in RUN], F.col("j.jump").alias("tok"), (F.col("r.pos") + step).alias("pos"))
-        reached = reached.unionByName(moved).where(F.col("pos") <= limit).checkpoint()
-        step *= 2
-        if step >= limit:
-            break
-        jump = (
-            jump.alias("a")
+    jumps = [succ.checkpoint()]
+    # J_{k+1}(u) = J_k(J_k(u)): a self-join, checkpointed because it uses J_k twice.
+    while 2 ** len(jumps) < limit:
+        last = jumps[-1]
+        doubled = (
+            last.alias("a")
             .join(
-                jump.alias("b"),
+                last.alias("b"),
                 [F.col(f"a.{c}") == F.col(f"b.{c}") for c in RUN] + [F.col("a.jump") == F.col("b.tok")],
             )
             .select(*[F.col(f"a.{c}") for c in RUN], F.col("a.tok").alias("tok"), F.col("b.jump").alias("jump"))
             .checkpoint()
         )
-        if jump.isEmpty():
+        if doubled.isEmpty():
             break
+        jumps.append(doubled)
+
+    # Reached pages: round k adds, for every page reached so far at position p,
+    # the page 2**k steps further at p + 2**k.  A left join and an explode keep
+    # one reference to the previous round, so the plan grows linearly.
+    reached = nodes.where(F.col("tok").isNull()).select(*RUN, "tok", F.lit(1).alias("pos"))
+    for k, jump in enumerate(jumps):
+        stepped = reached.alias("r").join(
+            jump.alias("j"),
+            [F.col(f"r.{c}") == F.col(f"j.{c}") for c in RUN] + [F.col("r.tok").eqNullSafe(F.col("j.tok"))],
+            "left",
+        )
+        here = F.struct(F.col("r.tok").alias("tok"), F.col("r.pos").alias("pos"))
+        ahead = F.when(
+            F.col("j.jump").isNotNull(),
+            F.struct(F.col("j.jump").alias("tok"), (F.col("r.pos") + F.lit(2**k)).alias("pos")),
+        )
+        both = F.filter(F.array(here, ahead), lambda x: x.isNotNull())
+        reached = (
+            stepped.select(*[F.col(f"r.{c}") for c in RUN], F.explode(both).alias("p"))
+            .select(*RUN, "p.tok", "p.pos")
+            .where(F.col("pos") <= limit)
+        )
+
+    # Computed once here; the steps below read it three times.
+    reached = reached.checkpoint()
 
     # A page reached twice means a cycle: keep positions before the first repeat.
     repeats = _first_repeat(reached)
