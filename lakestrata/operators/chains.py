@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakestrata.session import checkpoint
+
 RUN = ["search_term", "extract_date"]
 
 
@@ -58,7 +60,7 @@ def replay_chain(spark: SparkSession, pages: DataFrame, max_pages: int | None =
     jump table is checkpointed (it joins with itself); the reached set is
     extended by one join per round and checkpointed once at the end.
     """
-    nodes = chain_nodes(pages).checkpoint()
+    nodes = checkpoint(chain_nodes(pages))
     longest = nodes.groupBy(*RUN).count().agg(F.max("count")).first()[0] or 0
     limit = longest if max_pages is None else min(longest, max_pages)
 
@@ -67,18 +69,17 @@ def replay_chain(spark: SparkSession, pages: DataFrame, max_pages: int | None =
         nodes.where(F.col("tok").isNotNull()).select(*RUN, F.col("tok").alias("t")).alias("v"),
         [F.col(f"u.{c}") == F.col(f"v.{c}") for c in RUN] + [F.col("u.next_token") == F.col("v.t")],
     ).select(*[F.col(f"u.{c}") for c in RUN], F.col("u.tok").alias("tok"), F.col("v.t").alias("jump"))
-    jumps = [succ.checkpoint()]
+    jumps = [checkpoint(succ)]
     # J_{k+1}(u) = J_k(J_k(u)): a self-join, checkpointed because it uses J_k twice.
     while 2 ** len(jumps) < limit:
         last = jumps[-1]
-        doubled = (
+        doubled = checkpoint(
             last.alias("a")
             .join(
                 last.alias("b"),
                 [F.col(f"a.{c}") == F.col(f"b.{c}") for c in RUN] + [F.col("a.jump") == F.col("b.tok")],
             )
             .select(*[F.col(f"a.{c}") for c in RUN], F.col("a.tok").alias("tok"), F.col("b.jump").alias("jump"))
-            .checkpoint()
         )
         if doubled.isEmpty():
             break
@@ -107,7 +108,7 @@ def replay_chain(spark: SparkSession, pages: DataFrame, max_pages: int | None =
         )
 
     # Computed once here; the steps below read it three times.
-    reached = reached.checkpoint()
+    reached = checkpoint(reached)
 
     # A page reached twice means a cycle: keep positions before the first repeat.
     repeats = _first_repeat(reached)

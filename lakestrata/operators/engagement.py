@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakestrata.session import checkpoint
+
 from lakestrata.functions.dates import created_date, created_ts, lit_date, utc_hour_of_day, weekday_label
 from lakestrata.schemas import COUNTERS
 
@@ -171,10 +173,10 @@ def engagement_rolling_7d(latest: DataFrame) -> DataFrame:
     dated = latest.select(
         "search_term", "author_id", "like_count", created_date("created_at").alias("d")
     ).where(F.col("d").isNotNull())
-    per_author = (
-        dated.groupBy("search_term", "d", "author_id")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("like_count").alias("likes"))
-        .checkpoint()
+    per_author = checkpoint(
+        dated.groupBy("search_term", "d", "author_id").agg(
+            F.count(F.lit(1)).alias("n"), F.sum("like_count").alias("likes")
+        )
     )
     spread = F.explode(F.sequence(F.col("d"), F.date_add(F.col("d"), 6))).alias("day")
     windows = (

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakestrata.session import checkpoint
+
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
@@ -54,9 +56,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     ``nodes`` has column ``node``; ``edges`` has columns ``u`` and ``v``.
     Unconnected nodes are their own component.
     """
-    current = _normalized(edges).checkpoint()
+    current = checkpoint(_normalized(edges))
     for _ in range(max_rounds):
-        after = _normalized(_small_star(_large_star(current))).checkpoint()
+        after = checkpoint(_normalized(_small_star(_large_star(current))))
         changed = after.exceptAll(current).limit(1).count() + current.exceptAll(after).limit(1).count()
         current = after
         if changed == 0:

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakestrata.session import checkpoint
+
 from lakestrata.functions.dates import created_date
 
 # Theta sketches keep up to 2**14 hashes: exact below that many distinct
@@ -55,15 +57,14 @@ def heavy_hitters(latest: DataFrame, share: float = 0.01) -> DataFrame:
 
     Per-author counts are a hash aggregate combined map-side, so the shuffle
     carries one row per author and partition; a hot author costs no more
-    than any other.  The counts are checkpointed and summed for the total.  Authors at or above three quarters of the share are
-    returned, so every author above the share is included and none below
-    half of it.
+    than any other.  The counts are checkpointed and summed for the total.
+    Authors at or above three quarters of the share are returned, so every
+    author above the share is included and none below half of it.
     """
-    counts = (
-        latest.where(F.col("author_id").isNotNull())
-        .groupBy("author_id")
-        .agg(F.count(F.lit(1)).alias("est_posts"))
-        .checkpoint()
+    counts = checkpoint(
+        latest.where(F.col("author_id").isNotNull()).groupBy("author_id").agg(
+            F.count(F.lit(1)).alias("est_posts")
+        )
     )
     # The total comes from the checkpointed per-author counts, not a second
     # pass over the posts.

@@ -42,3 +42,14 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str):
     """Read one named Parquet table from a folder of tables."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def checkpoint(df):
+    """Cut a frame's lineage with a reliable checkpoint in the shared folder.
+
+    Makes sure the session has its checkpoint folder first (see
+    :func:`work_root`), then checkpoints eagerly; the data survives the
+    loss of any executor.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint()
