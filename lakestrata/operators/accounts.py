@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakestrata.functions.dates import created_date, leading_date10, utc_day
+from lakestrata.functions.dates import created_date, leading_date10, utc_hour_start
 
 
 def latest_account_profiles(users: DataFrame) -> DataFrame:
@@ -44,36 +44,36 @@ def account_name_history(users: DataFrame) -> DataFrame:
     Observations are ordered per id by fetch time, then name.  A version is
     a maximal run of consecutive observations with the same name.  Runs are
     found in two levels so a very active account is never sorted whole in
-    one task: first within each (id, UTC day of the fetch), then across the
-    days of an id using one summary row per day.
+    one task: first within each (id, UTC hour of the fetch), then across the
+    hours of an id using one summary row per hour.
     """
     obs = (
         users.where(F.col("id").isNotNull())
         .select("id", "name", "fetched_at")
         .distinct()
-        .withColumn("day", utc_day("fetched_at"))
+        .withColumn("hour", utc_hour_start("fetched_at"))
     )
-    in_day = Window.partitionBy("id", "day").orderBy("fetched_at", "name")
-    obs = obs.withColumn("prev_in_day", F.lag("name").over(in_day)).withColumn(
-        "pos", F.row_number().over(in_day)
+    in_hour = Window.partitionBy("id", "hour").orderBy("fetched_at", "name")
+    obs = obs.withColumn("prev_in_hour", F.lag("name").over(in_hour)).withColumn(
+        "pos", F.row_number().over(in_hour)
     )
-    # Last name of each (id, day), then the last name of the previous day with data.
-    day_last = obs.groupBy("id", "day").agg(
+    # Last name of each (id, hour), then the last name of the previous hour with data.
+    hour_last = obs.groupBy("id", "hour").agg(
         F.max_by("name", F.struct("fetched_at", "name")).alias("last_name")
     )
-    by_day = Window.partitionBy("id").orderBy("day")
-    day_last = day_last.withColumn("prev_day_last", F.lag("last_name").over(by_day)).withColumn(
-        "has_prev_day", F.lag("day").over(by_day).isNotNull()
+    by_hour = Window.partitionBy("id").orderBy("hour")
+    hour_last = hour_last.withColumn("prev_hour_last", F.lag("last_name").over(by_hour)).withColumn(
+        "has_prev_hour", F.lag("hour").over(by_hour).isNotNull()
     )
     starts = (
-        obs.join(day_last.select("id", "day", "prev_day_last", "has_prev_day"), ["id", "day"])
+        obs.join(hour_last.select("id", "hour", "prev_hour_last", "has_prev_hour"), ["id", "hour"])
         .withColumn(
             "prev_name",
-            F.when(F.col("pos") == 1, F.col("prev_day_last")).otherwise(F.col("prev_in_day")),
+            F.when(F.col("pos") == 1, F.col("prev_hour_last")).otherwise(F.col("prev_in_hour")),
         )
         .withColumn(
             "has_prev",
-            F.when(F.col("pos") == 1, F.col("has_prev_day")).otherwise(F.lit(True)),
+            F.when(F.col("pos") == 1, F.col("has_prev_hour")).otherwise(F.lit(True)),
         )
         .where(~F.col("has_prev") | ~F.col("prev_name").eqNullSafe(F.col("name")))
         .select("id", "name", F.col("fetched_at").alias("valid_from"))
