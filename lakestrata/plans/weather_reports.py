@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StructField, StructType
 
 from lakestrata import sinks
 from lakestrata.functions.dates import lit_date
@@ -73,6 +74,32 @@ def weather_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snap.select(*SNAPSHOT_COLUMNS)
 
 
+TEMPERATURE_VIEW = StructType(
+    [
+        StructField("location_id", LongType()),
+        StructField("snapshot_date", DateType()),
+        StructField("datetime", DateType()),
+        StructField("row_index", IntegerType()),
+        StructField("tempmin", DoubleType()),
+        StructField("temp", DoubleType()),
+        StructField("tempmax", DoubleType()),
+    ]
+)
+
+
+def read_temperature_view(spark: SparkSession, root: str) -> DataFrame:
+    """Read the landed temperature view back; ``snapshot_date`` comes from the folders."""
+    raw = spark.read.option("header", "true").option("inferSchema", "true").csv(f"{root.rstrip('/')}/temperatures")
+    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in TEMPERATURE_VIEW.fields])
+
+
+def read_weather_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the weekly views, then read the temperature view back from its CSV folders."""
+    root = scratch_path(spark, "weather")
+    land_snapshot_views(snapshots(spark, tables_dir), root)
+    return read_temperature_view(spark, root)
+
+
 def forecast_range(spark: SparkSession, tables_dir: str, location_id: int | None = None, d: str = "2024-02-05"):
     """One location's current rows from ``d`` through ``d + 7``.
 

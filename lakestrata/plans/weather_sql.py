@@ -111,3 +111,8 @@ SELECT s.location_id, s.datetime, s.n_versions, s.first_fetch, s.last_fetch,
 FROM stats s JOIN current_rows c USING (location_id, datetime)
 """
 )
+
+TEMPERATURE_VIEW_ROWS_SQL = f"""
+SELECT location_id, snapshot_date, datetime, row_index, tempmin, temp, tempmax
+FROM ({WEEKLY_SNAPSHOTS_SQL})
+"""

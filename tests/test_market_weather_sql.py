@@ -24,6 +24,7 @@ CASES = {
     "symbol_interval_grid": (market_reports.symbol_interval_grid, msql.STOCK_RUN_GRID_SQL),
     "missing_partitions": (market_reports.missing_partitions, msql.MISSING_RUN_PARTITIONS_SQL),
     "weather_snapshots": (weather_reports.weather_snapshots, wsql.WEEKLY_SNAPSHOTS_SQL),
+    "read_weather_views": (weather_reports.read_weather_views, wsql.TEMPERATURE_VIEW_ROWS_SQL),
     "forecast_range": (weather_reports.forecast_range, wsql.FIRST_LOCATION_WEEK_FROM_0205_SQL),
     "assign_intervals": (weather_reports.assign_intervals, wsql.ROWS_BY_SNAPSHOT_WINDOW_SQL),
     "interval_calendar": (weather_reports.interval_calendar, wsql.MONDAY_CALENDAR_SQL),
