@@ -74,6 +74,18 @@ def posts_daily_run(spark: SparkSession, tables_dir: str, run_date: str = "2024-
     return pipeline.posts_daily_run(spark, pages, root, run_date)
 
 
+def land_search_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land every page as JSON lines under ``extract_date=`` and return the landed rows.
+
+    One page per line (never back to back); fetch times keep their
+    microseconds; the rows read back equal the pages, nested fields included.
+    """
+    bronze = scratch_path(spark, "bronze-feed")
+    pipeline.land_pages(feed_pages(spark, tables_dir), bronze)
+    landed = pipeline.read_landed(spark, bronze)
+    return landed.select(*[f.name for f in LANDED_PAGE.fields])
+
+
 def read_landed_pages(spark: SparkSession, tables_dir: str, process_date: str = RUN_DATE) -> DataFrame:
     """Land every page as JSON lines under ``extract_date=``, read them back, flatten.
 

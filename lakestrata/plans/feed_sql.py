@@ -510,3 +510,7 @@ SELECT search_term, extract_date, page_token, fetched_at, meta.result_count AS r
 FROM feed_pages
 WHERE meta IS NOT NULL AND meta.result_count IS DISTINCT FROM CAST(coalesce(len(data), 0) AS BIGINT)
 """
+
+LANDED_PAGES_SQL = """
+SELECT extract_date, search_term, page_token, fetched_at, data, includes, meta FROM feed_pages
+"""

@@ -26,12 +26,13 @@ def _norm(value):
         return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(value, float) and math.isnan(value):
         return "nan"
+    # A Spark Row is a tuple too; compare it by field name, like a struct.
+    if hasattr(value, "asDict"):
+        return _norm(value.asDict(recursive=True))
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     if isinstance(value, dict):
         return tuple(sorted((k, _norm(v)) for k, v in value.items()))
-    if hasattr(value, "asDict"):
-        return _norm(value.asDict(recursive=True))
     return value
 
 

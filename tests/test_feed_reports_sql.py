@@ -17,6 +17,7 @@ CASES = {
     "posts_daily_run": (feed_reports.posts_daily_run, sql.DAILY_ENGAGEMENT_RUN_0331_SQL),
     "run_request_params": (feed_reports.run_request_params, sql.RUN_REQUEST_PARAMS_SQL),
     "read_landed_pages": (feed_reports.read_landed_pages, sql.SILVER_POSTS_SQL),
+    "land_search_pages": (feed_reports.land_search_pages, sql.LANDED_PAGES_SQL),
     "late_posts_by_run": (feed_reports.late_posts_by_run, sql.LATE_POSTS_BY_RUN_SQL),
     "page_count_mismatches": (feed_reports.page_count_mismatches, sql.PAGE_COUNT_MISMATCHES_SQL),
     "filter_keyword": (feed_reports.filter_keyword, sql.POSTS_MENTIONING_BUSIEST_TERM_SQL),
