@@ -9,14 +9,19 @@ from __future__ import annotations
 import hashlib
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakestrata.llm import bpe, contamination, exact_copies
+from lakestrata.llm import bpe, contamination, exact_copies, language, page_text, toxicity
 from lakestrata.llm.batches import slices, texts_of
 from lakestrata.session import read_table
 
 
+def held_out() -> Column:
+    """A quarter of the documents, by a checksum of their id, is never learned from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+
+
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every text, decode the ids again, and report both as digests.
 
@@ -59,3 +64,28 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         contamination.is_contaminated(F.col("n_words"), F.col("n_hit")).alias("contaminated"),
     )
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from the labelled ones that are not held out."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = language.learn_languages(docs.where(~held_out()))
+    found = language.identify_languages(docs, model)
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity of every document, learned from the labelled ones that are not held out."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic").where("toxic IS NOT NULL")
+    lexicon = toxicity.learn_lexicon(docs.join(labels.where(~held_out()), "doc_id"))
+    found = toxicity.score_toxicity(docs, lexicon)
+    predicted = (F.col("score") >= toxicity.CUT).cast("int")
+    return found.select("doc_id", held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    found = page_text.extract_main_text(pages)
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
