@@ -7,14 +7,15 @@ Each takes a session and a folder that holds ``documents``, ``labels``,
 from __future__ import annotations
 
 import hashlib
+import zlib
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakestrata.llm import bpe, contamination, exact_copies, language, page_text, toxicity
+from lakestrata.llm import bpe, contamination, exact_copies, language, near_copies, page_text, token_files, toxicity
 from lakestrata.llm.batches import slices, texts_of
-from lakestrata.session import read_table
+from lakestrata.session import read_table, scratch_path
 
 
 def held_out() -> Column:
@@ -77,8 +78,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The toxicity of every document, learned from the labelled ones that are not held out."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic").where("toxic IS NOT NULL")
-    lexicon = toxicity.learn_lexicon(docs.join(labels.where(~held_out()), "doc_id"))
+    lexicon = toxicity.learn_lexicon(docs, read_table(spark, tables_dir, "labels").where(~held_out()))
     found = toxicity.score_toxicity(docs, lexicon)
     predicted = (F.col("score") >= toxicity.CUT).cast("int")
     return found.select("doc_id", held_out().alias("held_out"), "score", predicted.alias("predicted"))
@@ -89,3 +89,21 @@ def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
     found = page_text.extract_main_text(pages)
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint and near-copy group of every document: 4-word shingles, at most 4 different bits."""
+    found = near_copies.near_copy_groups(read_table(spark, tables_dir, "documents"), shingle=4, distance=4)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def token_file_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the token ids of every document to binary shards and report what the files hold.
+
+    ``start`` counts the ids of all documents before, ``ids_crc32`` is the
+    checksum of the ids as little-endian 32-bit numbers.
+    """
+    path = scratch_path(spark, "token-files")
+    token_files.write_token_files(read_table(spark, tables_dir, "documents"), path)
+    found = token_files.read_token_files(spark, path, lambda ids: (zlib.crc32(ids.astype("<u4").tobytes()),), "ids_crc32 long")
+    return found.withColumnRenamed("key", "doc_id")

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakestrata.llm.batches import slices, texts_of
+from lakestrata.llm.batches import slices, stored, texts_of
 
 # Letters of other scripts that look like Latin ones, and digits and signs
 # that stand for letters.
@@ -139,19 +139,29 @@ def _counts(rows: DataFrame, extract) -> DataFrame:
 
 
 def learn_lexicon(
-    labelled: DataFrame, max_rows: int = 30_000, max_entries: int = 5_000, least_evidence: float = 18.0, least_weight: float = 3.5
+    docs: DataFrame,
+    labels: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    max_rows: int = 20_000,
+    max_entries: int = 5_000,
+    least_evidence: float = 18.0,
+    least_weight: float = 3.5,
 ) -> Lexicon:
-    """Learn a lexicon from rows with ``text`` and ``toxic`` (1, or 0).
+    """Learn a lexicon from documents and ``labels`` (their id, and ``toxic``: 1 or 0).
 
-    At most about ``max_rows`` rows, chosen by a hash of their text, are used.
-    ``least_evidence`` is the least log-likelihood ratio of an entry,
-    ``least_weight`` its least log-odds.  Without toxic or without other texts
-    the lexicon is empty and every score is 0.
+    About ``max_rows`` labels, chosen by a hash of the id, are used; so few ids
+    are broadcast, and the sampled texts are stored once.  ``least_evidence``
+    is the least log-likelihood ratio of an entry, ``least_weight`` its least
+    log-odds.  Without toxic or without other texts the lexicon is empty and
+    every score is 0.
     """
-    labelled = labelled.select("text", "toxic").where("text IS NOT NULL AND toxic IS NOT NULL")
-    total = labelled.count()
-    share = min(1.0, max_rows / max(total, 1))
-    rows = labelled.where((F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)) | F.lit(share == 1.0))
+    labels = labels.select(F.col(id_col).alias("id"), "toxic").where("id IS NOT NULL AND toxic IS NOT NULL")
+    spread = 1_000_000
+    share = math.ceil(spread * min(1.0, max_rows / max(labels.count(), 1)))
+    chosen = labels.where(F.pmod(F.xxhash64("id"), F.lit(spread)) < share).limit(2 * max_rows)
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text IS NOT NULL")
+    rows = stored(texts.join(F.broadcast(chosen), "id").select("text", "toxic"), "labelled-texts")
     sizes = {r["toxic"]: r["count"] for r in rows.groupBy((F.col("toxic") > 0).alias("toxic")).count().collect()}
     n_toxic, n_other = sizes.get(True, 0), sizes.get(False, 0)
     if not n_toxic or not n_other:
