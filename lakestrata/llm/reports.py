@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakestrata.llm import bpe, contamination, exact_copies, language, near_copies, page_text, token_files, toxicity
+from lakestrata.llm import bpe, contamination, exact_copies, language, near_copies, page_text, repeated_words, token_files, toxicity
 from lakestrata.llm.batches import slices, texts_of
 from lakestrata.session import read_table, scratch_path
 
@@ -107,3 +107,9 @@ def token_file_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
     token_files.write_token_files(read_table(spark, tables_dir, "documents"), path)
     found = token_files.read_token_files(spark, path, lambda ids: (zlib.crc32(ids.astype("<u4").tobytes()),), "ids_crc32 long")
     return found.withColumnRenamed("key", "doc_id")
+
+
+def repeated_word_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without its words that repeat 20-word windows of earlier text."""
+    found = repeated_words.remove_repeated_words(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
