@@ -14,7 +14,6 @@ row by row.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -69,14 +68,17 @@ def grouped(keys: np.ndarray, *orders: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return order, heads, np.diff(heads, append=len(keys))
 
 
-def _anchor_rows(docs: DataFrame, window: int) -> DataFrame:
-    """One row for each different anchor of a batch, with all its documents."""
+def anchor_rows(docs: DataFrame, window: int, layout: type = Words, limit: int = SLICE) -> DataFrame:
+    """One row for each different anchor of a batch, with all its documents.
+
+    ``layout`` lays out the texts of a batch and chooses their anchors.
+    """
 
     def found(batches) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, limit=SLICE):
-            words = Words(bytes_of(batch))
-            at, anchors = words.anchors(window)
-            ids = batch.column("doc").to_numpy()[words.text[at]]
+        for batch in slices(batches, limit=limit):
+            texts = layout(bytes_of(batch))
+            at, anchors = texts.anchors(window)
+            ids = batch.column("doc").to_numpy()[texts.text[at]]
             order, heads, sizes = grouped(anchors)
             others = np.ones(len(order), bool)
             others[heads] = False
@@ -107,7 +109,7 @@ def in_runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[pa.Re
         yield waiting, np.array([waiting.column(key)[0].as_py() == before]), np.array([False])
 
 
-def _repeated_anchors(rows: DataFrame) -> DataFrame:
+def repeated_anchors(rows: DataFrame) -> DataFrame:
     """``doc`` and its ``anchors`` that occur again anywhere."""
 
     def repeated(batches) -> Iterator[pa.RecordBatch]:
@@ -205,7 +207,7 @@ def remove_repeated_words(docs: DataFrame, id_col: str = "doc_id", text_col: str
         raise ValueError(f"a window has at least {PERIOD} words")
     smallest = F.lit(-(1 << 63)).cast("long")
     rows = docs.select(F.coalesce(F.col(id_col).cast("long"), smallest).alias("doc"), F.col(text_col).alias("text"))
-    anchors = _repeated_anchors(_anchor_rows(rows, window))
+    anchors = repeated_anchors(anchor_rows(rows, window))
     removed = _later_windows(_window_rows(rows.join(anchors, "doc"), window))
 
     def kept(batches) -> Iterator[pa.RecordBatch]:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakestrata.llm import bpe, contamination, exact_copies, language, near_copies, page_text, repeated_words, token_files, toxicity
+from lakestrata.llm import bpe, contamination, exact_copies, language, near_copies, page_text, repeated_bytes, repeated_words, token_files, toxicity
 from lakestrata.llm.batches import slices, texts_of
 from lakestrata.session import read_table, scratch_path
 
@@ -113,3 +113,9 @@ def repeated_word_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without its words that repeat 20-word windows of earlier text."""
     found = repeated_words.remove_repeated_words(read_table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def repeated_byte_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the bytes of 200-byte strings that occur more than once."""
+    found = repeated_bytes.remove_repeated_bytes(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
