@@ -102,7 +102,7 @@ def pack(shard: int, part: int, keys: np.ndarray, lengths: np.ndarray, ids: byte
         "keys": keys.astype("<i8").tobytes(), "ends": np.cumsum(lengths).astype("<i8").tobytes(),
         "levels": index.levels, "bits": np.packbits(index.bits).tobytes(),
         "prints": prints.tobytes(), "slots": documents.tobytes(), "payload": ids,
-    }
+    }
 
 
 class Shard:
@@ -121,7 +121,7 @@ class Shard:
         slots = self.index.slots(keys)
         known = slots >= 0
         known[known] = self.prints[slots[known]] == mixed(keys[known], 99) >> np.uint64(32)
-        return np.where(known, self.documents[slots] if len(self.documents) else -1, -1).astype(np.int64)
+        return np.where(known, self.documents.astype(np.int64)[slots] if len(self.documents) else -1, -1)
 
     def ids(self, document: int) -> np.ndarray:
         """The ids of a document, by its number in the shard."""
