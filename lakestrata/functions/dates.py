@@ -17,8 +17,8 @@ MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
 
 # Post and account creation times are written like 2024-01-05T13:45:10.123456+0000.
-_LEADING_DATE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(T| |$)"
-_INSTANT_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{6}[+-][0-9]{4}$"
+_LEADING_DATE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(T| |\z)"
+_INSTANT_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{6}[+-][0-9]{4}\z"
 _INSTANT_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSZ"
 
 
@@ -44,7 +44,7 @@ def leading_date10(text) -> Column:
     text = _col(text)
     head = F.substring(text, 1, 10)
     return F.when(
-        head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(head, "yyyy-MM-dd")
+        head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(head, "yyyy-MM-dd")
     )
 
 

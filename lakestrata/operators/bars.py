@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakestrata.functions.dates import MICROS_PER_HOUR, utc_day, utc_hour_start
-from lakestrata.operators.joins import broadcast_if_small
 
 TICK_RULES = ["unknown_symbol", "missing_price", "bad_price", "missing_size", "bad_size"]
 
@@ -26,11 +25,9 @@ def checked_ticks(ticks: DataFrame, instruments: DataFrame) -> DataFrame:
     """Trades with the instruments spelling of their symbol and the first failed rule.
 
     ``reason`` is null for a trade that passes every rule.  The instrument
-    list is joined on the normalized symbol (broadcast when proven small).
+    list is joined on the normalized symbol.
     """
-    dim = broadcast_if_small(
-        instruments.select(F.col("symbol").alias("known_symbol"), "asset_class")
-    )
+    dim = instruments.select(F.col("symbol").alias("known_symbol"), "asset_class")
     joined = ticks.withColumn("_sym", normalized_symbol()).join(
         dim, F.col("_sym") == F.col("known_symbol"), "left"
     )

@@ -1,10 +1,10 @@
 """Seven-day forecast of daily post counts per search term.
 
-The model per term is a least-squares linear trend over the last
-``window`` days of history multiplied by a weekday index (the ratio of
-each weekday's mean count to the overall mean over the same days).  Both
-are plain aggregates per term, so thousands of terms are fitted in one
-job with no per-term Python.
+The model per term is a least-squares linear trend over its whole history
+multiplied by a weekday index (the ratio of each weekday's mean count to the
+overall mean).  Days weigh less the older they are, by half every
+``half_life`` days.  All parts are plain aggregates per term, so thousands of
+terms are fitted in one job with no per-term Python.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ def daily_counts(dated: DataFrame) -> DataFrame:
     )
 
 
-def forecast_counts(history: DataFrame, horizon: int = 7, window: int = 56) -> DataFrame:
+def forecast_counts(history: DataFrame, horizon: int = 7, half_life: float = 21.0) -> DataFrame:
     """Forecast ``horizon`` days after each term's last day.
 
     ``history`` has ``search_term``, ``day`` and ``n``, one row per day.
@@ -36,16 +36,19 @@ def forecast_counts(history: DataFrame, horizon: int = 7, window: int = 56) -> D
     fitted_days.
     """
     last = history.groupBy("search_term").agg(F.max("day").alias("last_day"))
-    recent = history.join(last, "search_term").where(
-        F.col("day") > F.date_sub("last_day", window)
-    ).withColumn("t", F.datediff("day", "last_day").cast("double"))
-    trend = recent.groupBy("search_term", "last_day").agg(
-        F.avg("n").alias("mean_n"),
-        F.avg("t").alias("mean_t"),
-        F.coalesce(F.covar_pop("t", "n") / F.nullif(F.var_pop("t"), F.lit(0.0)), F.lit(0.0)).alias("slope"),
+    aged = history.join(last, "search_term").withColumn("t", F.datediff("day", "last_day").cast("double"))
+    weighed = aged.withColumn("w", F.pow(F.lit(0.5), -F.col("t") / half_life))
+    w, t, n = F.col("w"), F.col("t"), F.col("n")
+    mean_t, mean_n = F.sum(w * t) / F.sum(w), F.sum(w * n) / F.sum(w)
+    spread = F.sum(w * t * t) / F.sum(w) - mean_t * mean_t
+    together = F.sum(w * t * n) / F.sum(w) - mean_t * mean_n
+    trend = weighed.groupBy("search_term", "last_day").agg(
+        mean_n.alias("mean_n"),
+        mean_t.alias("mean_t"),
+        F.when(spread > 1e-9, together / spread).otherwise(0.0).alias("slope"),
         F.count(F.lit(1)).alias("fitted_days"),
     )
-    weekday = recent.groupBy("search_term", F.dayofweek("day").alias("dow")).agg(F.avg("n").alias("dow_mean"))
+    weekday = weighed.groupBy("search_term", F.dayofweek("day").alias("dow")).agg(mean_n.alias("dow_mean"))
     season = weekday.join(trend.select("search_term", "mean_n"), "search_term").select(
         "search_term",
         "dow",

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import argparse
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,10 +99,19 @@ def land_pages(pages: DataFrame, bronze: str) -> None:
     )
 
 
-def land_run_date(pages: DataFrame, bronze: str, run_date) -> None:
-    """Land one run date's pages; a rerun replaces only that date's folder."""
+def land_run_date(pages: DataFrame, bronze: str, run_date, search_terms: Sequence[str] | None = None) -> None:
+    """Land one run date's pages, of all or of some search terms.
+
+    The date's folder is replaced as a whole, so a rerun that finds no pages
+    leaves none; other dates stay untouched.
+    """
     day = as_date(run_date)
-    land_pages(pages.where(F.col("extract_date") == F.lit(day)), bronze)
+    found = pages.where(F.col("extract_date") == F.lit(day))
+    if search_terms is not None:
+        found = found.where(F.col("search_term").isin(list(search_terms)))
+    columns = [f.name for f in LANDED_PAGE.fields if f.name != "extract_date"]
+    folder = f"{bronze.rstrip('/')}/extract_date={day}"
+    found.select(*columns).write.mode("overwrite").option("timestampFormat", JSON_TIME_FORMAT).json(folder)
 
 
 def read_landed(spark: SparkSession, bronze: str) -> DataFrame:
@@ -114,10 +125,14 @@ def posts_daily_run(
     root: str,
     run_date,
     table_format: str = "parquet",
+    search_terms: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Land a run date's pages, rebuild silver from all landed days, rebuild gold."""
+    """Land a run date's pages, rebuild silver from all landed days, rebuild gold.
+
+    ``search_terms`` limits the landed pages to some terms (default: all).
+    """
     root = root.rstrip("/")
-    land_run_date(pages, f"{root}/bronze/feed", run_date)
+    land_run_date(pages, f"{root}/bronze/feed", run_date, search_terms)
     silver = bronze_to_silver(spark, f"{root}/bronze/feed", f"{root}/silver", run_date, "json", table_format)
     gold = silver_to_gold(spark, silver["posts"], f"{root}/gold", run_date, table_format)
     return spark.read.format(table_format).load(gold)

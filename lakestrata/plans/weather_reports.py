@@ -61,7 +61,7 @@ def land_snapshot_views(snap: DataFrame, root: str) -> None:
         for name, cols in views.items():
             frame = snap.select("snapshot_date", "location_id", "row_index", *cols)
             sinks.replace_partitions(
-                frame, f"{root.rstrip('/')}/{name}", ["snapshot_date"], "csv", header="true"
+                frame, f"{root.rstrip('/')}/{name}", ["snapshot_date"], "csv", header="true", **sinks.CSV_WRITE_OPTIONS
             )
     finally:
         snap.unpersist()

@@ -3,9 +3,8 @@
 Jobs that need to store an intermediate table (to cut lineage, to read a
 table back in the format written, or to keep streaming progress) put it
 under the cluster's shared checkpoint folder, ``spark.checkpoint.dir``.
-When a session has none (a local test session), one is set up under the
-session's warehouse folder so that nothing lands in a machine-local
-temporary directory on a real cluster.
+A local session that has none gets one under its warehouse folder; on a
+cluster that folder may be on one machine's disk, so it is refused there.
 """
 
 from __future__ import annotations
@@ -23,6 +22,8 @@ def work_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
