@@ -177,3 +177,61 @@ def duplicate_and_failed_ticks(ticks: DataFrame, instruments: DataFrame) -> tupl
         "trade_id", "symbol", F.coalesce("reason", F.lit("duplicate")).alias("reason")
     )
     return clean, rejected
+
+
+def price_outliers(trades: DataFrame, factor: float = 10.0) -> DataFrame:
+    """Valid trades priced over ``factor`` times, or under a ``factor``-th of, the usual price.
+
+    The usual price is the exact median of the symbol's trades in the UTC
+    month.  Trades are first counted by price, so the median's state holds
+    each different price of a symbol and month once.
+    """
+    dated = trades.withColumn("month", F.trunc(utc_day("ts"), "month"))
+    counts = dated.groupBy("symbol", "month", "price").agg(F.count(F.lit(1)).alias("n"))
+    usual = counts.groupBy("symbol", "month").agg(F.percentile("price", 0.5, "n").alias("usual_price"))
+    far = (F.col("price") > F.col("usual_price") * factor) | (F.col("price") < F.col("usual_price") / factor)
+    return dated.join(usual, ["symbol", "month"]).where(far).select("trade_id", "symbol", "ts", "price", "usual_price")
+
+
+def return_correlations(daily: DataFrame) -> DataFrame:
+    """Correlation of log returns of each pair of symbols over the days on which both have a bar.
+
+    ``daily`` has one row per symbol and day, so a day meets each pair of
+    symbols once, as the result does.
+    """
+    closes = daily.select("day", "symbol", "close")
+    a = closes.select("day", F.col("symbol").alias("symbol_a"), F.col("close").alias("close_a"))
+    b = closes.select("day", F.col("symbol").alias("symbol_b"), F.col("close").alias("close_b"))
+    by_day = Window.partitionBy("symbol_a", "symbol_b").orderBy("day")
+    returns = (
+        a.join(b, "day")
+        .where("symbol_a < symbol_b")
+        .select("symbol_a", "symbol_b", *[
+            F.ln(F.col(c) / F.lag(c).over(by_day)).alias(r) for c, r in (("close_a", "ret_a"), ("close_b", "ret_b"))
+        ])
+        .where("ret_a IS NOT NULL")
+    )
+    varied = (F.min("ret_a") < F.max("ret_a")) & (F.min("ret_b") < F.max("ret_b"))
+    return returns.groupBy("symbol_a", "symbol_b").agg(
+        F.count(F.lit(1)).alias("n_returns"), F.when(varied, F.corr("ret_a", "ret_b")).alias("correlation")
+    )
+
+
+def daily_market_summary(hourly: DataFrame) -> DataFrame:
+    """Per asset class and UTC day: symbols, how many rose or fell, their mean return and trades.
+
+    A symbol's return compares its last close of the day with that of its
+    previous day with bars.
+    """
+    days = hourly.groupBy("asset_class", "symbol", utc_day("bar_start").alias("day")).agg(
+        F.max_by("close", "bar_start").alias("close"), F.sum("n_trades").alias("n_trades")
+    )
+    by_day = Window.partitionBy("symbol").orderBy("day")
+    returned = days.withColumn("ret", F.col("close") / F.lag("close").over(by_day) - 1)
+    return returned.groupBy("asset_class", "day").agg(
+        F.count(F.lit(1)).alias("n_symbols"),
+        F.count(F.when(F.col("ret") > 0, 1)).alias("n_up"),
+        F.count(F.when(F.col("ret") < 0, 1)).alias("n_down"),
+        F.avg("ret").alias("avg_return"),
+        F.sum("n_trades").alias("n_trades"),
+    )

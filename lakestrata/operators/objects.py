@@ -15,9 +15,10 @@ the memory of a Python worker.
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
@@ -64,15 +65,17 @@ def split_bodies(bodies: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"objects": [p[0] for p in parts], "truncated": [p[1] for p in parts]})
 
 
-def recovered_pages(objects: DataFrame) -> DataFrame:
-    """One row per complete page object: object key, 1-based index, parsed page."""
-    split = objects.select("object_key", split_bodies(F.col("body")).alias("s"))
+def recovered_pages(objects: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per complete page object: object key, ``keep``, 1-based index, parsed page."""
+    split = objects.select("object_key", *keep, split_bodies(F.col("body")).alias("s"))
     return split.select(
         "object_key",
+        *keep,
         F.col("s.truncated").alias("truncated"),
         F.posexplode("s.objects").alias("pos", "raw"),
     ).select(
         "object_key",
+        *keep,
         (F.col("pos") + 1).cast("int").alias("page_index"),
         F.from_json("raw", PAGE_BODY).alias("page"),
         "truncated",
@@ -105,3 +108,25 @@ def page_tokens(objects: DataFrame) -> DataFrame:
         F.col("page.meta.result_count").alias("result_count"),
         F.col("page.meta.next_token").alias("next_token"),
     )
+
+
+def landed_rows(objects: DataFrame) -> DataFrame:
+    """Recovered pages as landed page rows, with a ``truncated`` flag and the ``object_key``.
+
+    The search term is the folder above ``extract_date=`` in the key, a page's
+    token is the cursor of the page before it, and the fetch time is when the
+    object was stored.
+    """
+    pages = recovered_pages(objects, ["extract_date", "last_modified"])
+    in_order = Window.partitionBy("object_key").orderBy("page_index")
+    return pages.select(
+        "extract_date",
+        F.regexp_extract("object_key", "([^/]+)/extract_date=", 1).alias("search_term"),
+        F.lag("page.meta.next_token").over(in_order).alias("page_token"),
+        F.col("last_modified").alias("fetched_at"),
+        "page.data",
+        "page.includes",
+        "page.meta",
+        "object_key",
+        "truncated",
+    )

@@ -1,21 +1,22 @@
 """Flattening, filtering and version selection of posts on landed pages.
 
 Flattening is a generator plus a projection: no shuffle, one whole-stage
-code-generated unit.  Picking the latest version of each post is a hash
-aggregate with ``max_by`` over an ordering struct, so it is combined
-map-side before the shuffle and a post id seen on many pages never lands
-whole in one task.
+code-generated unit.  Picking the latest version of each post is combined
+map-side before the shuffle, so a post id seen on many pages never lands
+whole in one task.  Reports that need a few fields use ``latest_fields``,
+which leaves the long texts unread.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakestrata.functions.dates import created_date, created_ts, lit_date, lit_instant
 from lakestrata.schemas import COUNTERS
+from lakestrata.session import checkpoint
 
 PAGE_KEYS = ["search_term", "extract_date", "page_token", "fetched_at"]
 
@@ -150,6 +151,26 @@ def latest_posts(elements: DataFrame) -> DataFrame:
     return picked.select("id", *[F.col("v")[c].alias(c) for c in rest])
 
 
+def latest_fields(pages: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The latest version of each post reduced to ``id``, counters, search term, fetch time and ``fields``.
+
+    Equal to those columns of :func:`latest_posts`.  Equal rows are dropped
+    first and versions are ranked without texts.  Only where the best
+    versions of an id still differ in these columns are the whole elements
+    of those ids read, for the text to settle the tie.
+    """
+    wanted = ["id", *COUNTERS, *[c for c in fields if c not in COUNTERS]]
+    seen = slim_elements(pages, wanted, ["search_term", "fetched_at"]).where(F.col("id").isNotNull()).distinct()
+    counters = [F.col(c).desc_nulls_last() for c in ("like_count", "retweet_count", "reply_count", "quote_count")]
+    best = Window.partitionBy("id").orderBy(F.col("fetched_at").desc_nulls_first(), *counters, "search_term")
+    top = checkpoint(seen.withColumn("_rank", F.rank().over(best)).where("_rank = 1").drop("_rank"))
+    tied = top.groupBy("id").count().where("count > 1").select("id")
+    if tied.isEmpty():
+        return top
+    settled = latest_posts(post_elements(pages).join(tied, "id", "left_semi"))
+    return top.join(tied, "id", "left_anti").unionByName(settled.select(*top.columns))
+
+
 def merge_latest(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge a batch of latest versions into a table keyed by post id.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakestrata.functions.dates import lit_date, week_monday
+from lakestrata.functions.dates import lit_date, utc_midnight, week_monday
 
 WEATHER_RULES = ["missing_temp", "min_above_max", "mean_outside"]
 
@@ -127,3 +127,29 @@ def forecast_revisions(weather: DataFrame) -> DataFrame:
         "last_fetch",
         (F.col("current_temp") - F.col("first_temp")).alias("temp_change"),
     )
+
+
+def forecast_error_by_lead(weather: DataFrame, first_monday, last_monday) -> DataFrame:
+    """Per location and days ahead: how far the mean temperature known on each Monday was off.
+
+    The forecast of a snapshot is the current version among the rows fetched
+    before the end of its Monday (UTC); the final value is the current
+    version of all rows.  Cases that lack either temperature are left out.
+    """
+    order = F.struct("fetched_at", "tempmax", "tempmin", "temp", "description")
+    temp = F.max_by("temp", order)
+    final = weather.groupBy("location_id", "datetime").agg(temp.alias("final"))
+    known = assign_snapshots(weather, first_monday, last_monday).where(
+        F.col("fetched_at") < utc_midnight(F.date_add("snapshot_date", 1))
+    )
+    forecast = known.groupBy("location_id", "datetime", "snapshot_date").agg(temp.alias("forecast"))
+    error = F.abs(F.col("forecast") - F.col("final"))
+    cases = forecast.join(final, ["location_id", "datetime"]).select(
+        "location_id", F.datediff("datetime", "snapshot_date").alias("lead_days"), error.alias("error")
+    )
+    return cases.where("error IS NOT NULL").groupBy("location_id", "lead_days").agg(
+        F.count(F.lit(1)).alias("n_cases"),
+        F.count(F.when(F.col("error") > 0, 1)).alias("n_changed"),
+        F.avg("error").alias("mean_abs_error"),
+        F.max("error").alias("max_abs_error"),
+    )

@@ -13,6 +13,7 @@ from __future__ import annotations
 import contextlib
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -21,7 +22,7 @@ from lakestrata import sinks
 from lakestrata.plans import feed_reports
 from lakestrata.plans import posts as pipeline
 from lakestrata.schemas import LANDED_PAGE, SILVER_POSTS
-from lakestrata.session import read_table, scratch_path
+from lakestrata.session import read_table, scratch_path, table_path
 
 # Comments stored on the three layer schemas.
 LAYER_COMMENTS = {
@@ -102,6 +103,12 @@ def _stored_silver(spark: SparkSession, tables_dir: str, process_date: str = fee
     return location
 
 
+def declare_feed_pages(spark: SparkSession, tables_dir: str) -> None:
+    """Declare ``bronze.feed_pages`` over the stored pages, without copying them."""
+    location = _sql_text(table_path(tables_dir, "feed_pages"))
+    spark.sql(f"CREATE TABLE `bronze`.`feed_pages` USING parquet LOCATION '{location}'")
+
+
 # -- listing ------------------------------------------------------------------
 
 
@@ -109,7 +116,7 @@ def show_catalogs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalogs registered in the session, with the pages saved as ``bronze.feed_pages``."""
     with layer_catalog(spark) as created:
         if "bronze" in created:
-            feed_reports.feed_pages(spark, tables_dir).write.saveAsTable("bronze.feed_pages")
+            declare_feed_pages(spark, tables_dir)
         listing = spark.createDataFrame(spark.sql("SHOW CATALOGS").collect(), "catalog string")
     return listing
 
@@ -118,7 +125,7 @@ def show_schemas(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Schemas of the current catalog, with the layer schemas present."""
     with layer_catalog(spark) as created:
         if "bronze" in created:
-            feed_reports.feed_pages(spark, tables_dir).write.saveAsTable("bronze.feed_pages")
+            declare_feed_pages(spark, tables_dir)
         listing = spark.createDataFrame(spark.sql("SHOW SCHEMAS").collect(), "namespace string")
     return listing
 
@@ -193,21 +200,49 @@ def landed_json_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def layer_schemas(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Create the layer schemas with comments; report each with its stored comment."""
-    created = create_layer_schemas(spark)
-    try:
+    """Create the layer schemas with comments and report them; drop them again, pages included.
+
+    With the landed pages declared in ``bronze``, a plain drop of that schema
+    fails; the final drop asks for its tables to go too.
+    """
+    with layer_catalog(spark) as created:
         rows = [(name, schema_comment(spark, name)) for name in LAYER_COMMENTS]
-    finally:
-        drop_schemas(spark, created, cascade=True)
+        if "bronze" in created:
+            declare_feed_pages(spark, tables_dir)
+            try:
+                drop_schemas(spark, ["bronze"])
+            except AnalysisException as error:
+                if "SCHEMA_NOT_EMPTY" not in str(error):
+                    raise
+            else:
+                raise RuntimeError("a schema that holds tables was dropped without cascade")
     return spark.createDataFrame(rows, "namespace string, comment string")
 
 
+def set_schema_comment(spark: SparkSession, name: str, comment: str) -> None:
+    """Change the comment of an existing schema; fails for one that does not exist."""
+    spark.sql(f"COMMENT ON SCHEMA {_quote(name)} IS '{_sql_text(comment)}'")
+
+
+def change_schema_comment(
+    spark: SparkSession, tables_dir: str, schema: str = "bronze", comment: str = "the feed's \"raw\" pages, città \\ day"
+) -> DataFrame:
+    """Change a layer schema's comment; report both comments and the rows its page table still has."""
+    with layer_catalog(spark) as created:
+        if "bronze" in created:
+            declare_feed_pages(spark, tables_dir)
+        old = schema_comment(spark, schema)
+        set_schema_comment(spark, schema, comment)
+        row = (schema.lower(), old, schema_comment(spark, schema), spark.table("bronze.feed_pages").count())
+    return spark.createDataFrame([row], "namespace string, old_comment string, new_comment string, n_rows bigint")
+
+
 # -- external tables -----------------------------------------------------------
 
 
 def declare_external_table(spark: SparkSession, name: str, location: str, fmt: str = "parquet", ddl: str = SILVER_DDL):
     """Declare a typed table over existing files; files are neither copied nor moved."""
-    spark.sql(f"CREATE TABLE {_quote(name)} ({ddl}) USING {fmt} LOCATION '{location}'")
+    spark.sql(f"CREATE TABLE {_quote(name)} ({ddl}) USING {fmt} LOCATION '{_sql_text(location)}'")
 
 
 def _sql_text(value: str) -> str:

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from lakestrata import sinks
 from lakestrata.functions.dates import created_date, iso_bounds_text
-from lakestrata.operators import accounts, chains, engagement, forecast, graph, langid, objects, posts, sketches
+from lakestrata.operators import accounts, chains, engagement, forecast, graph, langid, objects, posts, sketches, trends
 from lakestrata.plans import posts as pipeline
-from lakestrata.schemas import COUNTERS, LANDED_PAGE
-from lakestrata.session import read_table, scratch_path, table_path
+from lakestrata.schemas import COUNTERS, LANDED_PAGE, SILVER_POSTS
+from lakestrata.session import checkpoint, read_table, scratch_path, table_path
 
 RUN_DATE = "2024-04-01"
 
@@ -30,6 +30,11 @@ def latest_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return posts.latest_posts(posts.post_elements(feed_pages(spark, tables_dir)))
 
 
+def latest_fields(spark: SparkSession, tables_dir: str, *fields: str) -> DataFrame:
+    """Latest version of each post id with its counters, search term and ``fields``; no texts are read."""
+    return posts.latest_fields(feed_pages(spark, tables_dir), fields)
+
+
 # -- the layered pipeline ----------------------------------------------------
 
 
@@ -190,6 +195,70 @@ def page_count_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return posts.page_count_mismatches(feed_pages(spark, tables_dir))
 
 
+# -- care of the layer tables --------------------------------------------------
+
+
+def _rebuild(spark: SparkSession, root: str, process_date: str) -> DataFrame:
+    """Rebuild silver and gold from the pages landed below ``root``; return the stored gold."""
+    silver = pipeline.bronze_to_silver(spark, f"{root}/bronze/feed", f"{root}/silver", process_date)
+    return spark.read.parquet(pipeline.silver_to_gold(spark, silver["posts"], f"{root}/gold", process_date))
+
+
+def posts_backfill(spark: SparkSession, tables_dir: str, landed_before: str = "2024-02-15", **options) -> DataFrame:
+    """Catch up on missed days where only pages before ``landed_before`` are landed; one row per term and date."""
+    root = scratch_path(spark, "posts-backfill")
+    pages = feed_pages(spark, tables_dir)
+    pipeline.land_pages(pages.where(F.col("extract_date") < F.lit(landed_before).cast("date")), f"{root}/bronze/feed")
+    return pipeline.catch_up(spark, pages, root, **options)
+
+
+def migrate_old_objects(spark: SparkSession, tables_dir: str, process_date: str = RUN_DATE) -> DataFrame:
+    """Land the pages of old-layout objects beside today's pages and rebuild; return gold over both.
+
+    Objects that end in a cut-off page are listed in the table ``cut_off_objects``.
+    """
+    root = scratch_path(spark, "migration")
+    old = read_table(spark, tables_dir, "feed_objects")
+    recovered = objects.landed_rows(old)
+    columns = [f.name for f in LANDED_PAGE.fields]
+    pages = feed_pages(spark, tables_dir).select(*columns).unionByName(recovered.select(*columns))
+    pipeline.land_pages(pages, f"{root}/bronze/feed")
+    cut_off = old.select("object_key", objects.split_bodies(F.col("body"))["truncated"].alias("cut_off")).where("cut_off")
+    sinks.overwrite(cut_off.select("object_key"), f"{root}/cut_off_objects")
+    return _rebuild(spark, root, process_date)
+
+
+def purge_deleted_accounts(spark: SparkSession, tables_dir: str, process_date: str = RUN_DATE) -> DataFrame:
+    """Remove all that accounts missing from the directory wrote from every layer; return the new gold."""
+    root = scratch_path(spark, "purge")
+    pipeline.land_pages(feed_pages(spark, tables_dir), f"{root}/bronze/feed")
+    pipeline.purge_accounts(spark, f"{root}/bronze/feed", read_table(spark, tables_dir, "feed_accounts"), f"{root}/purge")
+    return _rebuild(spark, root, process_date)
+
+
+def compact_silver_posts(spark: SparkSession, tables_dir: str, target_bytes: int = 128 << 20) -> DataFrame:
+    """Merge the small files of a silver post table that holds one file per run date; return its rows."""
+    root = scratch_path(spark, "compaction")
+    columns = [f.name for f in SILVER_POSTS.fields if f.name != "process_date"]
+    daily = posts.post_elements(feed_pages(spark, tables_dir), ["extract_date"])
+    by_date = daily.select(*columns, F.col("extract_date").alias("process_date")).repartition(100, "process_date")
+    sinks.overwrite(by_date, f"{root}/posts")
+    pipeline.compact(spark, f"{root}/posts", f"{root}/posts-compacted", target_bytes)
+    return spark.read.parquet(f"{root}/posts-compacted")
+
+
+def profile_layers(spark: SparkSession, tables_dir: str, process_date: str = RUN_DATE) -> DataFrame:
+    """Type, nulls, distinct values and range of every column of the stored silver and gold tables."""
+    root = scratch_path(spark, "profile")
+    silver = pipeline.bronze_to_silver(spark, table_path(tables_dir, "feed_pages"), f"{root}/silver", process_date, "parquet")
+    gold = pipeline.silver_to_gold(spark, silver["posts"], f"{root}/gold", process_date)
+    profiles = [
+        pipeline.profile_columns(spark.read.parquet(path), name)
+        for name, path in (("silver.posts", silver["posts"]), ("silver.users", silver["users"]), ("gold.posts", gold))
+    ]
+    return profiles[0].unionByName(profiles[1]).unionByName(profiles[2])
+
+
 # -- latest post versions -----------------------------------------------------
 
 
@@ -200,52 +269,52 @@ def distinct_posts_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def engagement_by_term_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per term and creation date, from the latest version of each post."""
-    return engagement.engagement_by_term_day(latest_versions(spark, tables_dir))
+    return engagement.engagement_by_term_day(latest_fields(spark, tables_dir, "author_id", "created_at"))
 
 
 def top_posts_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three most engaging posts of each creation date."""
-    return engagement.top_posts_per_day(latest_versions(spark, tables_dir), 3)
+    return engagement.top_posts_per_day(latest_fields(spark, tables_dir, "author_id", "created_at"), 3)
 
 
 def top_authors_per_term(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five most prolific authors of each search term."""
-    return engagement.top_authors_per_term(latest_versions(spark, tables_dir), 5)
+    return engagement.top_authors_per_term(latest_fields(spark, tables_dir, "author_id"), 5)
 
 
 def conversation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per conversation thread: size, authors, replies, span and root presence."""
-    return engagement.conversation_summary(latest_versions(spark, tables_dir))
+    return engagement.conversation_summary(latest_fields(spark, tables_dir, "author_id", "conversation_id", "created_at", "in_reply_to_user_id"))
 
 
 def hourly_post_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posting activity by UTC hour of day."""
-    return engagement.hourly_post_activity(latest_versions(spark, tables_dir))
+    return engagement.hourly_post_activity(latest_fields(spark, tables_dir, "author_id", "created_at"))
 
 
 def weekday_engagement_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Average daily posts and likes per post by weekday."""
-    return engagement.weekday_engagement_profile(latest_versions(spark, tables_dir))
+    return engagement.weekday_engagement_profile(latest_fields(spark, tables_dir, "created_at"))
 
 
 def engagement_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts, authors and likes per language value."""
-    return engagement.engagement_by_language(latest_versions(spark, tables_dir))
+    return engagement.engagement_by_language(latest_fields(spark, tables_dir, "author_id", "lang"))
 
 
 def engagement_rolling_7d(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trailing seven-day posts, likes and authors per term, every calendar day."""
-    return engagement.engagement_rolling_7d(latest_versions(spark, tables_dir))
+    return engagement.engagement_rolling_7d(latest_fields(spark, tables_dir, "author_id", "created_at"))
 
 
 def new_authors_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per creation date: posting authors and first-time authors."""
-    return engagement.new_authors_per_day(latest_versions(spark, tables_dir))
+    return engagement.new_authors_per_day(latest_fields(spark, tables_dir, "author_id", "created_at"))
 
 
 def author_weekly_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly author cohorts and their activity in later weeks."""
-    return engagement.author_weekly_retention(latest_versions(spark, tables_dir))
+    return engagement.author_weekly_retention(latest_fields(spark, tables_dir, "author_id", "created_at"))
 
 
 # -- accounts -----------------------------------------------------------------
@@ -270,7 +339,7 @@ def expand_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def posts_with_author_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct post with its author's profile and account age."""
     return accounts.posts_with_author_profile(
-        latest_versions(spark, tables_dir), read_table(spark, tables_dir, "feed_accounts")
+        latest_fields(spark, tables_dir, "author_id", "created_at"), read_table(spark, tables_dir, "feed_accounts")
     )
 
 
@@ -359,12 +428,12 @@ def approx_distinct_authors_daily(spark: SparkSession, tables_dir: str) -> DataF
 
 def approx_engagement_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of likes per creation date."""
-    return sketches.like_quantiles_by_day(latest_versions(spark, tables_dir))
+    return sketches.like_quantiles_by_day(latest_fields(spark, tables_dir, "created_at"))
 
 
 def heavy_hitter_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Authors writing about 1% or more of all distinct posts."""
-    return sketches.heavy_hitters(latest_versions(spark, tables_dir), 0.01)
+    return sketches.heavy_hitters(latest_fields(spark, tables_dir, "author_id"), 0.01)
 
 
 def sample_posts(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
@@ -378,16 +447,31 @@ def sample_posts(spark: SparkSession, tables_dir: str, fraction: float = 0.01, s
 # -- graph, language and forecast ----------------------------------------------------
 
 
+def _reply_graph(latest: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Accounts that wrote or were replied to, and (replier, author) pairs of different accounts."""
+    nodes = latest.select(F.explode(F.array("author_id", "in_reply_to_user_id")).alias("node")).where("node IS NOT NULL")
+    edges = latest.select(F.col("author_id").alias("u"), F.col("in_reply_to_user_id").alias("v")).where("u != v")
+    return nodes, edges
+
+
 def reply_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accounts grouped into communities connected by replies."""
-    latest = latest_versions(spark, tables_dir)
-    nodes = latest.select(F.col("author_id").alias("node")).unionByName(
-        latest.select(F.col("in_reply_to_user_id").alias("node"))
-    ).where(F.col("node").isNotNull())
-    edges = latest.select(F.col("author_id").alias("u"), F.col("in_reply_to_user_id").alias("v")).where(
-        F.col("u").isNotNull() & F.col("v").isNotNull() & (F.col("u") != F.col("v"))
+    return graph.connected_components(*_reply_graph(latest_fields(spark, tables_dir, "author_id", "in_reply_to_user_id")))
+
+
+def influential_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score accounts by replies, a reply from an influential account counting for more."""
+    nodes, edges = _reply_graph(latest_fields(spark, tables_dir, "author_id", "in_reply_to_user_id"))
+    links = checkpoint(edges.distinct())
+    repliers = links.groupBy(F.col("v").alias("node")).agg(F.count(F.lit(1)).alias("n_repliers"))
+    return trends.influence_scores(nodes.distinct(), links).join(repliers, "node", "left").select(
+        F.col("node").alias("account_id"), "score", F.coalesce("n_repliers", F.lit(0).cast("long")).alias("n_repliers")
     )
-    return graph.connected_components(nodes, edges)
+
+
+def weekly_tag_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hashtags and mentions per week with the change from the week before."""
+    return trends.weekly_tag_trends(latest_versions(spark, tables_dir))
 
 
 def lang_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -402,7 +486,7 @@ def lang_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_volume_forecast(spark: SparkSession, tables_dir: str, horizon: int = 7) -> DataFrame:
     """Next days' post counts per search term from daily counts of distinct posts."""
-    latest = latest_versions(spark, tables_dir)
+    latest = latest_fields(spark, tables_dir, "created_at")
     dated = latest.select("search_term", created_date("created_at").alias("day")).where(
         F.col("day").isNotNull()
     )

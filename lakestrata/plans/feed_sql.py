@@ -514,3 +514,16 @@ WHERE meta IS NOT NULL AND meta.result_count IS DISTINCT FROM CAST(coalesce(len(
 LANDED_PAGES_SQL = """
 SELECT extract_date, search_term, page_token, fetched_at, data, includes, meta FROM feed_pages
 """
+
+BACKFILL_STATUS_SQL = """
+WITH pairs AS (
+    SELECT search_term, extract_date, count(*) AS n_pages, CAST(sum(coalesce(len(data), 0)) AS BIGINT) AS n_posts
+    FROM feed_pages GROUP BY ALL
+), dates AS (
+    SELECT CAST(unnest(generate_series(min(extract_date), max(extract_date), INTERVAL 1 DAY)) AS DATE) AS run_date FROM feed_pages
+)
+SELECT t.search_term, d.run_date, coalesce(n_pages, 0) AS n_pages, coalesce(n_posts, 0) AS n_posts,
+       CASE WHEN n_pages IS NULL THEN 'no_pages' WHEN d.run_date < DATE '2024-02-15' THEN 'already_landed' ELSE 'landed' END AS status
+FROM (SELECT DISTINCT search_term FROM feed_pages) t CROSS JOIN dates d
+LEFT JOIN pairs p ON p.search_term = t.search_term AND p.extract_date = d.run_date
+"""

@@ -15,7 +15,7 @@ from lakestrata import sinks
 from lakestrata.functions.dates import lit_date, utc_midnight
 from lakestrata.operators import bars, schedule
 from lakestrata.schemas import LANDED_BAR
-from lakestrata.session import read_table, scratch_path
+from lakestrata.session import checkpoint, read_table, scratch_path
 
 STOCKS = ("stock", schedule.STOCK_RUN_DAYS, "2024-01-02", "2024-03-30")
 CRYPTO = ("crypto", schedule.EVERY_DAY, "2024-01-02", "2024-04-01")
@@ -79,10 +79,15 @@ def validate_ticks(spark: SparkSession, tables_dir: str, dest: str | None = None
     return spark.read.parquet(f"{dest}/quarantine")
 
 
-def scheduled_bars(spark: SparkSession, tables_dir: str, plan=STOCKS) -> DataFrame:
-    """Hourly bars of a schedule's symbols, tagged with the run date that lands them."""
+def scheduled_bars(spark: SparkSession, tables_dir: str, plan=STOCKS, received_within: str | None = None) -> DataFrame:
+    """Hourly bars of a schedule's symbols, tagged with the run date that lands them.
+
+    ``received_within`` (such as ``1 hour``) leaves out trades that arrived later.
+    """
     asset_class, weekdays, start, end = plan
     ticks = schedule.ticks_for_runs(_ticks(spark, tables_dir), start, end)
+    if received_within:
+        ticks = ticks.where(F.col("received_at") <= F.col("ts") + F.expr(f"INTERVAL {received_within}"))
     instruments = _instruments(spark, tables_dir).where(F.col("asset_class") == F.lit(asset_class))
     hourly = bars.hourly_bars(bars.valid_trades(ticks, instruments))
     tagged = schedule.with_run_date(hourly, "bar_start")
@@ -156,6 +161,40 @@ def missing_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     anti-join.
     """
     grid = schedule.multi_schedule_grid(_instruments(spark, tables_dir), [STOCKS, CRYPTO])
-    trades = bars.valid_trades(_ticks(spark, tables_dir), _instruments(spark, tables_dir))
+    first, last = min(STOCKS[2], CRYPTO[2]), max(STOCKS[3], CRYPTO[3])
+    ticks = schedule.ticks_for_runs(_ticks(spark, tables_dir), first, last)
+    trades = bars.valid_trades(ticks, _instruments(spark, tables_dir))
     have = schedule.with_run_date(trades, "ts").select("symbol", "ds").distinct()
     return grid.join(have, ["symbol", "ds"], "left_anti")
+
+
+def backfill_rerun_one_date(spark: SparkSession, tables_dir: str, ds: str = "2024-02-02") -> DataFrame:
+    """Land the stock backfill from trades that came in time, then one run date again from all trades."""
+    root = scratch_path(spark, "stocks-rerun")
+    schedule.land_by_symbol_day(spark, scheduled_bars(spark, tables_dir, STOCKS, "1 hour"), root)
+    asset_class, weekdays, _, _ = STOCKS
+    schedule.replace_run_date(spark, scheduled_bars(spark, tables_dir, (asset_class, weekdays, ds, ds)), root, ds)
+    return read_landed_bars(spark, root)
+
+
+def market_bronze_to_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gather the landed bars of both schedules in a silver table; return the stored daily summary."""
+    root = scratch_path(spark, "market")
+    landed = backfill(spark, tables_dir, f"{root}/bronze/stocks", STOCKS).unionByName(
+        backfill(spark, tables_dir, f"{root}/bronze/crypto", CRYPTO)
+    )
+    classes = _instruments(spark, tables_dir).select("symbol", "asset_class")
+    sinks.overwrite(landed.join(classes, "symbol"), f"{root}/silver/bars")
+    summary = bars.daily_market_summary(spark.read.parquet(f"{root}/silver/bars"))
+    sinks.overwrite_single_file(summary, f"{root}/gold/market_days")
+    return spark.read.parquet(f"{root}/gold/market_days")
+
+
+def price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trades priced over ten times, or under a tenth of, the symbol's median of the month."""
+    return bars.price_outliers(valid_trades(spark, tables_dir))
+
+
+def return_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlation of daily log returns for each pair of instruments."""
+    return bars.return_correlations(checkpoint(daily_bars(spark, tables_dir)))

@@ -174,3 +174,51 @@ SELECT g.symbol, g.ds, g.asset_class FROM grid g
 WHERE NOT EXISTS (SELECT 1 FROM have h WHERE h.symbol = g.symbol AND h.ds = g.ds)
 """
 )
+
+PRICE_OUTLIERS_SQL = (
+    "WITH "
+    + _VALID
+    + """
+SELECT trade_id, symbol, ts, price, usual_price FROM (
+    SELECT *, median(price) OVER (PARTITION BY symbol, date_trunc('month', ts AT TIME ZONE 'UTC')) AS usual_price
+    FROM valid
+) WHERE price > 10 * usual_price OR price < usual_price / 10
+"""
+)
+
+RETURN_CORRELATIONS_SQL = (
+    "WITH "
+    + _DAILY
+    + """, returns AS (
+    SELECT a.symbol AS symbol_a, b.symbol AS symbol_b,
+           ln(a.close / lag(a.close) OVER w) AS ret_a, ln(b.close / lag(b.close) OVER w) AS ret_b
+    FROM daily a JOIN daily b ON a.day = b.day AND a.symbol < b.symbol
+    WINDOW w AS (PARTITION BY a.symbol, b.symbol ORDER BY a.day)
+)
+SELECT symbol_a, symbol_b, count(*) AS n_returns,
+       CASE WHEN min(ret_a) < max(ret_a) AND min(ret_b) < max(ret_b) THEN corr(ret_a, ret_b) END AS correlation
+FROM returns WHERE ret_a IS NOT NULL GROUP BY ALL
+"""
+)
+
+# Bars by asset class and run date of both schedules, reduced to one row per class and day.
+DAILY_MARKET_SUMMARY_SQL = (
+    "WITH "
+    + _HOURLY
+    + """, landed AS (
+    SELECT *, CAST(bar_start AT TIME ZONE 'UTC' AS DATE) AS day FROM hourly
+), scheduled AS (
+    SELECT * FROM landed
+    WHERE asset_class = 'stock' AND isodow(day + 1) BETWEEN 2 AND 6 AND day + 1 BETWEEN DATE '2024-01-02' AND DATE '2024-03-30'
+       OR asset_class = 'crypto' AND day + 1 BETWEEN DATE '2024-01-02' AND DATE '2024-04-01'
+), days AS (
+    SELECT asset_class, symbol, day, arg_max(close, bar_start) AS close, sum(n_trades) AS n_trades
+    FROM scheduled GROUP BY ALL
+), returns AS (
+    SELECT *, close / lag(close) OVER (PARTITION BY symbol ORDER BY day) - 1 AS ret FROM days
+)
+SELECT asset_class, day, count(*) AS n_symbols, count(*) FILTER (ret > 0) AS n_up, count(*) FILTER (ret < 0) AS n_down,
+       avg(ret) AS avg_return, CAST(sum(n_trades) AS BIGINT) AS n_trades
+FROM returns GROUP BY ALL
+"""
+)

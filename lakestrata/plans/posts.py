@@ -22,6 +22,7 @@ from lakestrata.functions.dates import as_date
 from lakestrata.operators.engagement import daily_engagement
 from lakestrata.operators.posts import flatten_posts, flatten_users, stamp_process_date
 from lakestrata.schemas import LANDED_PAGE, SILVER_POSTS
+from lakestrata.session import checkpoint
 from lakestrata.sources.pages import read_pages
 
 
@@ -87,10 +88,12 @@ def land_pages(pages: DataFrame, bronze: str) -> None:
     """Land pages as JSON lines under ``extract_date=<day>``, one page per line.
 
     Only the dates present in ``pages`` are replaced; other landed dates stay.
+    Rows are gathered by date first, a large date in several parts, so the
+    number of files follows the data and not the number of input splits.
     """
     columns = [f.name for f in LANDED_PAGE.fields]
     sinks.replace_partitions(
-        pages.select(*columns),
+        pages.select(*columns).hint("rebalance", F.col("extract_date")),
         bronze,
         ["extract_date"],
         "json",
@@ -138,6 +141,118 @@ def posts_daily_run(
     return spark.read.format(table_format).load(gold)
 
 
+def catch_up(
+    spark: SparkSession, pages: DataFrame, root: str, search_terms: Sequence[str] | None = None, start=None, end=None
+) -> DataFrame:
+    """Land every (search term, date) pair in range that has no landed page; rebuild silver and gold once.
+
+    Returns, for each term and calendar date in range, the pages and posts
+    of the pair and whether it was landed now, before, or has no pages.
+    """
+    root = root.rstrip("/")
+    bronze, pair = f"{root}/bronze/feed", ["search_term", "extract_date"]
+    if search_terms is not None:
+        pages = pages.where(F.col("search_term").isin(list(search_terms)))
+    first, last = pages.agg(F.min("extract_date"), F.max("extract_date")).first()
+    first, last = as_date(start) if start else first, as_date(end) if end else last
+    wanted = pages.where(F.col("extract_date").between(F.lit(first), F.lit(last)))
+
+    def append(rows: DataFrame) -> None:
+        rows = rows.select(*[f.name for f in LANDED_PAGE.fields]).hint("rebalance", F.col("extract_date"))
+        rows.write.mode("append").option("timestampFormat", JSON_TIME_FORMAT).partitionBy("extract_date").json(bronze)
+
+    append(pages.limit(0))  # so that the folder exists
+    done = checkpoint(read_landed(spark, bronze).select(*pair).distinct())
+    append(wanted.join(done, pair, "left_anti"))
+    if last is not None:
+        silver = bronze_to_silver(spark, bronze, f"{root}/silver", last)
+        silver_to_gold(spark, silver["posts"], f"{root}/gold", last)
+
+    n_posts = F.coalesce(F.greatest(F.size("data"), F.lit(0)), F.lit(0))
+    found = wanted.groupBy(*pair).agg(F.count(F.lit(1)).alias("n_pages"), F.sum(n_posts).alias("n_posts"))
+    dates = F.explode(F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"))).alias("extract_date")
+    grid = pages.select("search_term").distinct().select("search_term", dates)
+    status = F.when(F.col("n_pages").isNull(), "no_pages").when(F.col("before"), "already_landed").otherwise("landed")
+    return grid.join(found, pair, "left").join(done.withColumn("before", F.lit(True)), pair, "left").select(
+        "search_term",
+        F.col("extract_date").alias("run_date"),
+        F.coalesce("n_pages", F.lit(0).cast("long")).alias("n_pages"),
+        F.coalesce("n_posts", F.lit(0).cast("long")).alias("n_posts"),
+        status.alias("status"),
+    )
+
+
+def purge_accounts(spark: SparkSession, bronze: str, accounts: DataFrame, work: str) -> str:
+    """Remove the posts and user records of accounts missing from ``accounts`` from the landed pages.
+
+    Pages stay, as do posts without an author.  The purged pages are written
+    below ``work`` in full before they replace the landed dates.  Returns the
+    folder of the purge list: each account with its number of removed posts.
+    """
+    landed = read_landed(spark, bronze)
+    none = F.array().cast("array<string>")
+    authors, users = F.coalesce("data.author_id", none), F.coalesce("includes.users.id", none)
+    seen = landed.select(F.explode(authors).alias("id"), F.lit(1).alias("n")).unionAll(
+        landed.select(F.explode(users).alias("id"), F.lit(0).alias("n"))
+    )
+    counts = seen.where("id IS NOT NULL").groupBy("id").agg(F.sum("n").alias("n_posts"))
+    sinks.overwrite(counts.join(accounts.select("id"), "id", "left_anti"), f"{work}/purged_accounts")
+    gone = spark.read.parquet(f"{work}/purged_accounts").select("id")
+
+    # Pages are matched with deleted accounts by the set of ids that they hold.
+    keyed = landed.withColumn("_ids", F.array_distinct(F.concat(authors, users)))
+    on_pages = keyed.select("_ids").distinct().select("_ids", F.explode("_ids").alias("id"))
+    per_page = on_pages.join(gone, "id").groupBy("_ids").agg(F.collect_set("id").alias("_gone"))
+    deleted = F.coalesce("_gone", none)
+
+    def stays(owner):
+        return owner.isNull() | ~F.array_contains(deleted, owner)
+
+    purged = (
+        keyed.join(per_page, "_ids", "left")
+        .withColumn("data", F.filter("data", lambda post: stays(post["author_id"])))
+        .withColumn("includes", F.col("includes").withField("users", F.filter("includes.users", lambda user: stays(user["id"]))))
+    )
+    sinks.overwrite(purged.select(*landed.columns), f"{work}/purged_pages")
+    land_pages(spark.read.parquet(f"{work}/purged_pages"), bronze)
+    return f"{work}/purged_accounts"
+
+
+def compact(spark: SparkSession, source: str, dest: str, target_bytes: int = 128 << 20) -> tuple[int, int]:
+    """Rewrite a Parquet table into files of about ``target_bytes`` in a new folder.
+
+    The old files stay as they are.  Returns the number of files before and after.
+    """
+    table = spark.read.parquet(source)
+    files = table.select("_metadata.file_path", "_metadata.file_size").distinct()
+    n_files, size = files.agg(F.count(F.lit(1)), F.coalesce(F.sum("file_size"), F.lit(0))).first()
+    table.repartition(max(1, -(-size // target_bytes))).write.mode("errorifexists").parquet(dest)
+    return n_files, len(spark.read.parquet(dest).inputFiles())
+
+
+def profile_columns(table: DataFrame, name: str) -> DataFrame:
+    """One row per column: type, rows, nulls, estimated distinct values (standard error below 1%) and range as text."""
+
+    def distinct(column: str):
+        return F.hll_sketch_agg(F.col(column).cast("string"), 14)
+
+    measured = [
+        F.struct(
+            F.lit(name).alias("table_name"),
+            F.lit(position).alias("position"),
+            F.lit(field.name).alias("column_name"),
+            F.lit(field.dataType.simpleString()).alias("data_type"),
+            F.count(F.lit(1)).alias("n_rows"),
+            (F.count(F.lit(1)) - F.count(field.name)).alias("n_null"),
+            F.coalesce(F.hll_sketch_estimate(distinct(field.name)), F.lit(0).cast("long")).alias("n_distinct"),
+            F.min(field.name).cast("string").alias("min_value"),
+            F.max(field.name).cast("string").alias("max_value"),
+        )
+        for position, field in enumerate(table.schema.fields)
+    ]
+    return table.agg(F.array(*measured).alias("columns")).select(F.inline("columns"))
+
+
 def read_silver_posts(spark: SparkSession, path: str, table_format: str = "parquet") -> DataFrame:
     """Read a silver post table in the format it was written."""
     return spark.read.format(table_format).schema(SILVER_POSTS).load(path)

@@ -164,3 +164,8 @@ def condition_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 def weather_forecast_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days re-fetched with different values and the move of the mean temperature."""
     return weather.forecast_revisions(_weather(spark, tables_dir))
+
+
+def forecast_error_by_lead(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the week-ahead snapshots were off, per location and days ahead."""
+    return weather.forecast_error_by_lead(_weather(spark, tables_dir), FIRST_MONDAY, LAST_MONDAY)

@@ -116,3 +116,28 @@ TEMPERATURE_VIEW_ROWS_SQL = f"""
 SELECT location_id, snapshot_date, datetime, row_index, tempmin, temp, tempmax
 FROM ({WEEKLY_SNAPSHOTS_SQL})
 """
+
+FORECAST_ERROR_BY_LEAD_SQL = (
+    "WITH "
+    + _CURRENT
+    + ","
+    + _MONDAYS
+    + """, known AS (
+    SELECT w.location_id, w.datetime, m.snapshot_date, w.temp,
+           row_number() OVER (
+               PARTITION BY w.location_id, w.datetime, m.snapshot_date
+               ORDER BY w.fetched_at DESC, w.tempmax DESC NULLS LAST, w.tempmin DESC NULLS LAST,
+                        w.temp DESC NULLS LAST, w.description DESC NULLS LAST
+           ) AS rn
+    FROM weather_daily w JOIN mondays m ON w.datetime BETWEEN m.snapshot_date AND m.snapshot_date + 7
+    WHERE w.fetched_at AT TIME ZONE 'UTC' < m.snapshot_date + 1
+), cases AS (
+    SELECT location_id, CAST(datetime - snapshot_date AS INTEGER) AS lead_days, abs(k.temp - c.temp) AS error
+    FROM known k JOIN current_rows c USING (location_id, datetime)
+    WHERE k.rn = 1 AND k.temp IS NOT NULL AND c.temp IS NOT NULL
+)
+SELECT location_id, lead_days, count(*) AS n_cases, count(*) FILTER (error > 0) AS n_changed,
+       avg(error) AS mean_abs_error, max(error) AS max_abs_error
+FROM cases GROUP BY ALL
+"""
+)
