@@ -188,7 +188,7 @@ def price_outliers(trades: DataFrame, factor: float = 10.0) -> DataFrame:
     """
     dated = trades.withColumn("month", F.trunc(utc_day("ts"), "month"))
     counts = dated.groupBy("symbol", "month", "price").agg(F.count(F.lit(1)).alias("n"))
-    usual = counts.groupBy("symbol", "month").agg(F.percentile("price", 0.5, "n").alias("usual_price"))
+    usual = counts.groupBy("symbol", "month").agg(F.percentile("price", 0.5, F.col("n")).alias("usual_price"))
     far = (F.col("price") > F.col("usual_price") * factor) | (F.col("price") < F.col("usual_price") / factor)
     return dated.join(usual, ["symbol", "month"]).where(far).select("trade_id", "symbol", "ts", "price", "usual_price")
 
