@@ -13,7 +13,7 @@ def latest_account_profiles(users: DataFrame) -> DataFrame:
 
     ``users`` holds ``includes.users`` elements with their page's
     ``fetched_at``.  Ties on the fetch time go to the greatest name, then
-    username.  A hash aggregate, combined map-side, so an account that
+    username.  Combined map-side, so an account that
     appears on every page does not gather in one task.
     """
     order = F.struct("fetched_at", "name", "username", "created_at")

@@ -1,7 +1,7 @@
 """Price bars from raw trade messages.
 
 Raw trades are validated against the instrument list, copies of a trade
-are counted once, and bars are hash aggregates with ``min_by``/``max_by``
+are counted once, and bars are aggregates with ``min_by``/``max_by``
 for open and close.  Aggregates are combined map-side, so a hot coin with
 a large share of all trades does not gather in one task.
 """

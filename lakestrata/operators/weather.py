@@ -37,7 +37,7 @@ def current_versions(weather: DataFrame) -> DataFrame:
 
     Greatest fetch time wins; ties between differing rows go to the greatest
     tempmax, then tempmin, then temp (nulls lowest), then description; the
-    other columns only make the pick total.  A hash aggregate with
+    other columns only make the pick total.  An aggregate with
     ``max_by`` (combined map-side), not a window.
     """
     rest = [c for c in PROVIDER_COLUMNS if c not in ("location_id", "datetime")]

@@ -37,6 +37,7 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--root", required=True)
     daily.add_argument("--run_date", required=True)
     daily.add_argument("--format", default="parquet")
+    daily.add_argument("--search_terms", nargs="+", help="land only these terms (default: all)")
 
     backfill = jobs.add_parser("backfill", help="land hourly bars per symbol and run date")
     backfill.add_argument("--tables", required=True)
@@ -60,12 +61,15 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one parsed job in a session."""
     if args.job == "daily_run":
         pages = feed_reports.feed_pages(spark, args.tables)
-        pipeline.posts_daily_run(spark, pages, args.root, args.run_date, args.format)
+        pipeline.posts_daily_run(spark, pages, args.root, args.run_date, args.format, args.search_terms)
     elif args.job == "backfill":
         asset_class, weekdays, start, end = _PLANS[args.asset_class]
         plan = (asset_class, weekdays, args.start or start, args.end or end)
         rows = market_reports.scheduled_bars(spark, args.tables, plan)
-        schedule.land_by_symbol_day(spark, rows, args.dest, catch_up=not args.rerun)
+        if args.rerun:
+            schedule.replace_run_dates(spark, rows, args.dest, plan[2], plan[3])
+        else:
+            schedule.land_by_symbol_day(spark, rows, args.dest)
     else:
         snap = weather_reports.snapshots(spark, args.tables, args.first, args.last)
         weather_reports.land_snapshot_views(snap, args.dest)

@@ -173,7 +173,7 @@ def backfill_rerun_one_date(spark: SparkSession, tables_dir: str, ds: str = "202
     root = scratch_path(spark, "stocks-rerun")
     schedule.land_by_symbol_day(spark, scheduled_bars(spark, tables_dir, STOCKS, "1 hour"), root)
     asset_class, weekdays, _, _ = STOCKS
-    schedule.replace_run_date(spark, scheduled_bars(spark, tables_dir, (asset_class, weekdays, ds, ds)), root, ds)
+    schedule.replace_run_dates(spark, scheduled_bars(spark, tables_dir, (asset_class, weekdays, ds, ds)), root, ds, ds)
     return read_landed_bars(spark, root)
 
 

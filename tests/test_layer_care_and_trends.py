@@ -10,7 +10,7 @@ import unicodedata
 import pytest
 from pyspark.sql import functions as F
 
-from lakestrata.operators import posts, trends
+from lakestrata.operators import posts, schedule, trends
 from lakestrata.plans import catalog, feed_reports, feed_sql, market_reports, market_sql, weather_reports, weather_sql
 from tests.oracle import assert_matches_sql
 
@@ -98,6 +98,17 @@ def test_rerun_of_one_date_leaves_the_others(spark, odd_dir):
     assert rows(found, lambda ds: ds != day) == rows(in_time, lambda ds: ds != day)
 
 
+def test_rerun_clears_a_pair_that_lost_its_trades(spark, scratch_dir):
+    """Made-up bars: BBB has none on the second landing of its date."""
+    columns = "symbol string, ds date, close double"
+    day, other = dt.date(2024, 2, 2), dt.date(2024, 2, 3)
+    first = spark.createDataFrame([("AAA", day, 1.0), ("BBB", day, 2.0), ("BBB", other, 3.0)], columns)
+    schedule.land_by_symbol_day(spark, first, scratch_dir)
+    schedule.replace_run_dates(spark, spark.createDataFrame([("AAA", day, 5.0)], columns), scratch_dir, day, day)
+    found = spark.read.option("header", "true").csv(scratch_dir).select("symbol", "ds", "close").collect()
+    assert {(r["symbol"], str(r["ds"]), r["close"]) for r in found} == {("AAA", "2024-02-02", "5.0"), ("BBB", "2024-02-03", "3.0")}
+
+
 def test_purge_leaves_the_posts_of_known_accounts(spark, odd_dir):
     pages = feed_reports.feed_pages(spark, odd_dir)
     known = spark.read.parquet(f"{odd_dir}/feed_accounts.parquet").select(F.col("id").alias("author_id"))
