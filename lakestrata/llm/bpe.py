@@ -62,12 +62,12 @@ class PartCache(dict):
         """Ids of each text."""
         if len(self) > CACHED_PARTS:
             self.clear()
-        # A first part has no leading space; it is kept under a key no other part can have.
+        # A first part has no leading space; its key has a space before a non-space, as no other part.
         split = [self.parts(text) for text in texts]
         for parts in split:
-            parts[0] = "\0 " + parts[0]
+            parts[0] = " \0" + parts[0]
         new = list(set().union(*split).difference(self))
-        self.update(zip(new, self.encode_parts([p[2:] if p.startswith("\0 ") else " " + p for p in new])))
+        self.update(zip(new, self.encode_parts([p[2:] if p.startswith(" \0") else " " + p for p in new])))
         return [np.frombuffer(b"".join(map(self.__getitem__, parts)), np.int32) for parts in split]
 
 

@@ -76,6 +76,17 @@ def test_encoding_equals_the_tokenizers_library_and_decodes_back(docs, texts):
         assert found[i]["id"] == "x"
 
 
+@pytest.mark.parametrize("encoder", ["batched merges", "library"])
+def test_texts_of_odd_characters_encode_as_the_tokenizers_library_does(encoder):
+    path = bpe.vocabulary_path()
+    own = bpe.codec(path) if encoder == "batched merges" else token_files._tokenizer(path)[1]
+    rng = random.Random(3)
+    letters = ["a", "B", "é", "1", "²", " ", "  ", "\n", "\n\n", "\t", "'", "'s", "'ll", ".", "!?", "<|endoftext|>", "<|", "\xa0", "中", "🙂", "\u0301", "\0", "_"]
+    texts = ["".join(rng.choices(letters, k=rng.randint(0, 14))) for _ in range(20_000)] + ["a \0  x", "x"]
+    expected = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    assert [ids.tolist() for ids in own.encode(texts)] == [text.ids for text in expected]
+
+
 def test_merging_handles_runs_of_one_letter_and_no_words():
     codec = bpe.codec(bpe.vocabulary_path())
     tokenizer = Tokenizer.from_file(bpe.vocabulary_path())
