@@ -8,6 +8,8 @@ a large share of all trades does not gather in one task.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,7 +57,11 @@ def valid_trades(ticks: DataFrame, instruments: DataFrame) -> DataFrame:
 
 
 def _ohlc() -> list:
-    order = F.struct(F.col("ts"), F.col("trade_id"))
+    # Time, then trade id, in one number: unlike a struct it has a fixed width,
+    # which lets Spark aggregate by hashing without a sort.
+    number = lambda column: column.cast("decimal(38,0)")
+    place = number(F.coalesce(F.unix_micros("ts"), F.lit(0))) * F.lit(Decimal(2 * 10**19))
+    order = (place + number(F.coalesce("trade_id", F.lit(-(2**63))))).cast("decimal(38,0)")
     return [
         F.min_by("price", order).alias("open"),
         F.max("price").alias("high"),
@@ -157,26 +163,17 @@ def trade_size_quantiles(trades: DataFrame, accuracy: int = 10_000) -> DataFrame
     )
 
 
-def duplicate_and_failed_ticks(ticks: DataFrame, instruments: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw trades into clean trades (one per id) and rejected rows with a reason.
+def ticks_with_reasons(ticks: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Every raw trade with its ``clean_symbol`` and, if it is rejected, the ``reason``.
 
     Every copy of a failing trade fails alike; among passing copies of one
     id the first received is kept and each other copy is rejected as a
-    duplicate.  Clean plus rejected equals all rows.
+    duplicate.
     """
     checked = checked_ticks(ticks, instruments)
-    w = Window.partitionBy("trade_id").orderBy("received_at", "venue")
-    ranked = checked.withColumn(
-        "_copy", F.when(F.col("reason").isNull(), F.row_number().over(w))
-    )
-    clean = ranked.where(F.col("_copy") == 1).select(
-        "trade_id", F.col("known_symbol").alias("symbol"), "ts", "price", "size",
-        "conditions", "venue", "received_at",
-    )
-    rejected = ranked.where(F.col("_copy").isNull() | (F.col("_copy") > 1)).select(
-        "trade_id", "symbol", F.coalesce("reason", F.lit("duplicate")).alias("reason")
-    )
-    return clean, rejected
+    copies = Window.partitionBy("trade_id", "reason").orderBy("received_at", "venue")
+    extra = F.when(F.row_number().over(copies) > 1, "duplicate")
+    return checked.select(*ticks.columns, F.col("known_symbol").alias("clean_symbol"), F.coalesce("reason", extra).alias("reason"))
 
 
 def price_outliers(trades: DataFrame, factor: float = 10.0) -> DataFrame:

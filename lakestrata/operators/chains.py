@@ -22,33 +22,40 @@ from lakestrata.session import checkpoint
 RUN = ["search_term", "extract_date"]
 
 
+def _version():
+    """What tells the rows of one page apart, the deciding field first."""
+    return F.struct(
+        "fetched_at",
+        F.col("meta.next_token").alias("next_token"),
+        F.col("meta.result_count").alias("result_count"),
+        F.col("meta").isNotNull().alias("has_meta"),
+    )
+
+
 def chain_nodes(pages: DataFrame) -> DataFrame:
     """One node per (run, page_token), the start page per run, with cursor attributes.
 
     Exact copies of a page count once.  Among first pages (null token) the
     one with the greatest ``fetched_at`` starts the chain; when several
     distinct rows share a token, the latest fetched one is used.  Columns:
-    run keys, ``tok``, ``next_token``, ``has_meta``, ``result_count``,
-    ``post_ids``.
+    run keys, ``tok``, ``fetched_at``, ``next_token``, ``result_count`` and
+    ``has_meta``.  The posts of the pages are not read.
     """
-    attrs = F.struct(
-        F.col("meta.next_token").alias("next_token"),
-        F.col("meta").isNotNull().alias("has_meta"),
-        F.col("meta.result_count").alias("result_count"),
-        F.transform(F.col("data"), lambda x: x["id"]).alias("post_ids"),
-    )
-    order = F.struct(
-        "fetched_at",
-        F.col("meta.next_token"),
-        F.col("meta.result_count"),
-        F.transform(F.col("data"), lambda x: x["id"]),
-    )
-    picked = (
-        pages.select(*RUN, F.col("page_token").alias("tok"), attrs.alias("a"), order.alias("o"))
-        .groupBy(*RUN, "tok")
-        .agg(F.max_by("a", "o").alias("a"))
-    )
-    return picked.select(*RUN, "tok", "a.*")
+    rows = pages.select(*RUN, F.col("page_token").alias("tok"), _version().alias("v"))
+    return rows.groupBy(*RUN, "tok").agg(F.max("v").alias("v")).select(*RUN, "tok", "v.*")
+
+
+def posts_on_pages(pages: DataFrame, chain: DataFrame) -> DataFrame:
+    """The post ids on the pages of a replayed chain: run keys, ``page_no`` and ``id``.
+
+    Rows of ``pages`` that differ only in their posts count as one page, and
+    the greatest list of ids stands for it.
+    """
+    rows = pages.select(*RUN, "page_token", _version().alias("v"), F.col("data.id").alias("ids"))
+    taken = chain.select(*RUN, "page_token", "page_no", F.struct("fetched_at", "next_token", "result_count", "has_meta").alias("v"))
+    same = [F.col(f"r.{c}").eqNullSafe(F.col(f"t.{c}")) for c in [*RUN, "page_token", "v"]]
+    met = rows.alias("r").join(taken.alias("t"), same).groupBy(*[f"t.{c}" for c in RUN], "t.page_no").agg(F.max("r.ids").alias("ids"))
+    return met.select(*RUN, "page_no", F.explode("ids").alias("id"))
 
 
 def replay_chain(spark: SparkSession, pages: DataFrame, max_pages: int | None = None) -> DataFrame:
@@ -126,7 +133,7 @@ def replay_chain(spark: SparkSession, pages: DataFrame, max_pages: int | None =
         "n.next_token",
         "n.has_meta",
         "n.result_count",
-        "n.post_ids",
+        "n.fetched_at",
         (F.col("k.pos") == F.col("l.last_pos")).alias("is_last"),
     )
 

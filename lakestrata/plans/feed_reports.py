@@ -168,20 +168,17 @@ def filter_time_window(
 
 
 def validate_posts(spark: SparkSession, tables_dir: str, dest: str | None = None) -> DataFrame:
-    """Check every post; write valid ones to silver and failures to quarantine.
+    """Check every post once; write valid ones to silver and failures to quarantine.
 
-    Returns the quarantined posts with the first rule each one fails.
+    Both are partitions of one table, ``layer=silver`` and ``layer=quarantine``,
+    so a single pass writes them.  Returns the quarantined posts with the
+    first rule each one fails.
     """
     dest = dest or scratch_path(spark, "validated")
     checked = posts.post_elements(feed_pages(spark, tables_dir))
-    checked = checked.withColumn("reason", posts.post_failure_reason(checked))
-    valid = checked.where(F.col("reason").isNull()).drop("reason", "metrics_missing")
-    bad = checked.where(F.col("reason").isNotNull()).select(
-        "search_term", "extract_date", "fetched_at", "id", "reason"
-    )
-    sinks.overwrite(valid, f"{dest}/posts")
-    sinks.overwrite(bad, f"{dest}/quarantine")
-    return spark.read.parquet(f"{dest}/quarantine")
+    checked = checked.withColumn("reason", posts.post_failure_reason(checked)).drop("metrics_missing")
+    failed = sinks.split_by_reason(checked, dest)
+    return failed.select("search_term", "extract_date", "fetched_at", "id", "reason")
 
 
 def late_posts_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -371,8 +368,8 @@ def replay_paged_search(spark: SparkSession, tables_dir: str, max_pages: int = 1
 
 def cap_pages(spark: SparkSession, tables_dir: str, max_pages: int = 3) -> DataFrame:
     """Posts on the first ``max_pages`` pages of each run's cursor chain."""
-    chain = chains.replay_chain(spark, feed_pages(spark, tables_dir), max_pages)
-    return chain.select("search_term", "extract_date", "page_no", F.explode("post_ids").alias("id"))
+    pages = feed_pages(spark, tables_dir)
+    return chains.posts_on_pages(pages, chains.replay_chain(spark, pages, max_pages))
 
 
 def run_chain_health(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -71,12 +71,10 @@ def approx_trade_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def validate_ticks(spark: SparkSession, tables_dir: str, dest: str | None = None) -> DataFrame:
-    """Write clean trades and quarantined rows; return the quarantined rows."""
+    """Write clean trades and quarantined rows in one pass; return the quarantined rows."""
     dest = dest or scratch_path(spark, "ticks")
-    clean, rejected = bars.duplicate_and_failed_ticks(_ticks(spark, tables_dir), _instruments(spark, tables_dir))
-    sinks.overwrite(clean, f"{dest}/trades")
-    sinks.overwrite(rejected, f"{dest}/quarantine")
-    return spark.read.parquet(f"{dest}/quarantine")
+    checked = bars.ticks_with_reasons(_ticks(spark, tables_dir), _instruments(spark, tables_dir))
+    return sinks.split_by_reason(checked, dest).select("trade_id", "symbol", "reason")
 
 
 def scheduled_bars(spark: SparkSession, tables_dir: str, plan=STOCKS, received_within: str | None = None) -> DataFrame:

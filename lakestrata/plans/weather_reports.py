@@ -60,8 +60,15 @@ def land_snapshot_views(snap: DataFrame, root: str) -> None:
         }
         for name, cols in views.items():
             frame = snap.select("snapshot_date", "location_id", "row_index", *cols)
+            # Gathered by date, a date with many locations in several files.
             sinks.replace_partitions(
-                frame, f"{root.rstrip('/')}/{name}", ["snapshot_date"], "csv", header="true", **sinks.CSV_WRITE_OPTIONS
+                frame.hint("rebalance", F.col("snapshot_date")),
+                f"{root.rstrip('/')}/{name}",
+                ["snapshot_date"],
+                "csv",
+                one_file_per_partition=False,
+                header="true",
+                **sinks.CSV_WRITE_OPTIONS,
             )
     finally:
         snap.unpersist()

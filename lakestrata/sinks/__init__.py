@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 # CSV options that keep text exactly: quotes are doubled, white space is not
@@ -30,6 +31,19 @@ def overwrite(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.format(fmt).mode("overwrite").save(path)
 
 
+def split_by_reason(df: DataFrame, path: str) -> DataFrame:
+    """Write checked rows in one pass and return the stored rows that failed.
+
+    Rows without a ``reason`` go to the partition ``layer=silver``, the others
+    to ``layer=quarantine``.
+    """
+    layer = F.when(F.col("reason").isNull(), "silver").otherwise("quarantine")
+    stored = df.withColumn("layer", layer)
+    stored.write.mode("overwrite").partitionBy("layer").parquet(path)
+    # The declared schema lets an input without rows be read back too.
+    return df.sparkSession.read.schema(stored.schema).parquet(path).where(F.col("layer") == "quarantine")
+
+
 def overwrite_single_file(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replace a table with exactly one data file.
 

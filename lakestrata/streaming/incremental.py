@@ -15,6 +15,7 @@ rows always count, as in a full recomputation.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,18 +32,20 @@ def _batch_dir(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/{BATCH}={batch_id:012d}"
 
 
-def _earlier(spark: SparkSession, root: str, batch_id: int, schema=None) -> DataFrame | None:
-    """Rows written by batches before ``batch_id`` (partition-pruned), or None."""
+def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The rows of a partitioned folder, or None if no rows were written there."""
     try:
-        reader = spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        df = reader.parquet(root)
-    except Exception as exc:  # nothing written yet
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc) or "does not exist" in str(exc):
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
-    return df.where(F.col(BATCH) < F.lit(batch_id))
+
+
+def _earlier(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
+    """Rows written by batches before ``batch_id`` (partition-pruned), or None."""
+    rows = _stored(spark, root)
+    return None if rows is None else rows.where(F.col(BATCH) < F.lit(batch_id))
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -107,9 +110,10 @@ def incremental_gold(spark: SparkSession, source: str, root: str, checkpoint: st
         here = _batch_dir(state_root, batch_id)
         partial.write.mode("overwrite").partitionBy("created_date").parquet(here)
         # The touched dates are this batch's partition values: at most one per day.
-        touched = [r[0] for r in spark.read.parquet(here).select("created_date").distinct().collect()]
-        if not touched:
+        new = _stored(spark, here)
+        if new is None:
             return
+        touched = [r[0] for r in new.select("created_date").distinct().collect()]
         state = spark.read.parquet(state_root).where(F.col(BATCH) <= F.lit(batch_id))
         has_null = any(d is None for d in touched)
         dates = [d for d in touched if d is not None]
@@ -142,6 +146,15 @@ def read_incremental_gold(spark: SparkSession, root: str) -> DataFrame:
 # -- first-arrival de-duplication -------------------------------------------------------
 
 DEDUP_COLUMNS = ["id", "author_id", "created_at", "like_count", "fetched_at"]
+DEDUP_SCHEMA = "id string, author_id string, created_at string, like_count long, fetched_at timestamp"
+
+
+def _id_range(col="id"):
+    """Post ids grow with time: a range of 2**50 ids covers about three days.
+
+    Ids that are no number share the range -1.
+    """
+    return F.coalesce(F.shiftright(F.col(col).try_cast("long"), 50), F.lit(-1).cast("long"))
 
 
 def streaming_post_dedup(spark: SparkSession, source: str, root: str, checkpoint: str, fmt="parquet"):
@@ -149,7 +162,8 @@ def streaming_post_dedup(spark: SparkSession, source: str, root: str, checkpoint
 
     Within an arrival the version on the earliest fetched page wins (ties:
     smaller search term, then smaller like count, nulls lowest); ids already
-    emitted by earlier batches are skipped with an anti-join.
+    emitted by earlier batches are skipped with an anti-join.  Posts are
+    stored by id range, and only the ranges that an arrival holds are read.
     """
     out_root = f"{root.rstrip('/')}/posts"
 
@@ -161,17 +175,22 @@ def streaming_post_dedup(spark: SparkSession, source: str, root: str, checkpoint
         )
         first = elements.groupBy("id").agg(
             F.min_by(F.struct("author_id", "created_at", "like_count", "fetched_at"), order).alias("v")
-        ).select("id", "v.*")
+        ).select("id", "v.*", _id_range().alias("id_range"))
         before = _earlier(spark, out_root, batch_id)
         if before is not None:
+            ids = posts.slim_elements(batch, ["id"])
+            ranges = [r[0] for r in ids.select(_id_range()).distinct().collect()]  # at most 2**14
+            before = before.where(F.col("id_range").isin(ranges))
             first = first.join(before.select("id"), "id", "left_anti")
-        sinks.overwrite(first.select(*DEDUP_COLUMNS), _batch_dir(out_root, batch_id))
+        first.select(*DEDUP_COLUMNS, "id_range").write.mode("overwrite").partitionBy("id_range").parquet(
+            _batch_dir(out_root, batch_id)
+        )
 
     _run(page_stream(spark, source, fmt), handle, checkpoint)
 
 
 def read_dedup(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root.rstrip('/')}/posts").select(*DEDUP_COLUMNS)
+    return spark.read.schema(DEDUP_SCHEMA).parquet(f"{root.rstrip('/')}/posts").select(*DEDUP_COLUMNS)
 
 
 # -- hourly bars ---------------------------------------------------------------------------
@@ -198,15 +217,17 @@ def streaming_hourly_bars(
         fresh = bars.valid_trades(batch, instruments).withColumn("day", utc_day("ts"))
         before = _earlier(spark, trades_root, batch_id)
         if before is not None:
+            days = [r[0] for r in batch.select(utc_day("ts")).distinct().collect()]
+            before = before.where(F.col("day").isin(days))
             fresh = fresh.join(before.select("day", "trade_id"), ["day", "trade_id"], "left_anti")
         fresh.select("day", "trade_id", "symbol", "ts", "price", "size").write.mode("overwrite").partitionBy(
             "day"
         ).parquet(_batch_dir(trades_root, batch_id))
         # The touched days are this batch's partition values: at most one per day.
-        here = spark.read.parquet(_batch_dir(trades_root, batch_id))
-        touched_days = [r[0] for r in here.select("day").distinct().collect()]
-        if not touched_days:
+        new = _stored(spark, _batch_dir(trades_root, batch_id))
+        if new is None:
             return
+        touched_days = [r[0] for r in new.select("day").distinct().collect()]
         stored = spark.read.parquet(trades_root).where(
             (F.col(BATCH) <= F.lit(batch_id)) & F.col("day").isin(touched_days)
         )
