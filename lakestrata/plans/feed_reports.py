@@ -398,10 +398,10 @@ def run_chain_health(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def silver_posts_upsert(spark: SparkSession, tables_dir: str, split_date: str = "2024-03-01") -> DataFrame:
-    """Build the keyed post table from pages before ``split_date``, merge the rest twice.
+    """Build the keyed post table from pages before ``split_date`` and merge the rest into it.
 
-    Each version of the table is written to its own folder; the second merge
-    of the same batch leaves the rows unchanged.
+    Each version of the table is written to its own folder.  Merging the same
+    batch again leaves the rows unchanged.
     """
     root = scratch_path(spark, "silver-keyed")
     pages = feed_pages(spark, tables_dir)
@@ -410,8 +410,7 @@ def silver_posts_upsert(spark: SparkSession, tables_dir: str, split_date: str =
     batch = posts.latest_posts(posts.post_elements(pages.where(F.col("extract_date") >= cut)))
     sinks.overwrite(initial, f"{root}/v1")
     sinks.overwrite(posts.merge_latest(spark.read.parquet(f"{root}/v1"), batch), f"{root}/v2")
-    sinks.overwrite(posts.merge_latest(spark.read.parquet(f"{root}/v2"), batch), f"{root}/v3")
-    return spark.read.parquet(f"{root}/v3").select(*posts.LATEST_COLUMNS)
+    return spark.read.parquet(f"{root}/v2").select(*posts.LATEST_COLUMNS)
 
 
 # -- approximate and sampled views -------------------------------------------------

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from lakestrata.functions.dates import created_date
 from lakestrata.operators import forecast
-from lakestrata.plans import posts
+from lakestrata.operators.posts import latest_posts, merge_latest, post_elements
+from lakestrata.plans import feed_reports, posts
 from lakestrata.session import read_table, work_root
 
 
@@ -54,3 +55,11 @@ def test_a_cluster_needs_a_shared_work_folder():
     session = SimpleNamespace(sparkContext=context, conf=SimpleNamespace(get=lambda *names: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         work_root(session)
+
+
+def test_merging_the_same_posts_again_changes_nothing(spark, odd_dir):
+    merged = feed_reports.silver_posts_upsert(spark, odd_dir)
+    pages = feed_reports.feed_pages(spark, odd_dir).where("extract_date >= '2024-03-01'")
+    again = merge_latest(merged, latest_posts(post_elements(pages)))
+    assert again.count() == merged.count() > 0
+    assert again.select(*merged.columns).exceptAll(merged).isEmpty()
