@@ -6,11 +6,16 @@ in it), so strings that are equal have equal anchors.  Texts are cut into
 pieces whose strings share an anchor, only pieces with a repeated anchor move,
 and pieces with equal anchors meet in one task.
 
-There the different pieces are divided into shards.  Each shard is sorted once
-and keeps its Burrows-Wheeler transform; two transforms are merged by refining
-their interleaving, two bytes in each round, without sorting the suffixes
-again.  The rounds also show which suffixes still share all bytes so far:
-after 200 bytes these are the repeated strings.
+Where a shared passage ends, each document has a different piece at the same
+anchor.  Pieces of an anchor that occurs very often are therefore spread over
+tasks by their own content, where equal ones meet; of each different one, the
+single strings then go to tasks by the content of the string.
+
+At all other anchors the different pieces are divided into shards.  Each shard
+is sorted once and keeps its Burrows-Wheeler transform; two transforms are
+merged by refining their interleaving, two bytes in each round, without sorting
+the suffixes again.  The rounds also show which suffixes still share all bytes
+so far: after 200 bytes these are the repeated strings.
 """
 
 from __future__ import annotations
@@ -24,11 +29,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakestrata.llm.batches import bytes_of, slices
-from lakestrata.llm.repeated_words import anchor_rows, grouped, lists_of, repeated_anchors
+from lakestrata.llm.repeated_words import anchor_rows, grouped, lists_of
 from lakestrata.llm.running_hash import RunningHash
 
 SLICE = 1 << 20
 SHARD = 256 << 10
+CROWD = 256  # an anchor that occurs more often has its pieces spread over tasks
 
 
 class TextBytes:
@@ -150,24 +156,86 @@ def repeated_starts(pieces: list[bytes], window: int) -> np.ndarray:
     return again
 
 
+def counted_runs(batches: Iterator[pa.RecordBatch], keys: list[str], more: str, limit: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Batches sorted by ``keys``, with the number of occurrences of each row's keys.
+
+    A row is one occurrence and has others in its list ``more``.  Numbers above
+    ``limit`` are not exact, so only runs up to the limit wait for their end.
+    """
+    waiting, passed = None, None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        if waiting is not None:
+            batch = pa.Table.from_batches([waiting, batch]).combine_chunks().to_batches()[0]
+        columns = [batch.column(key).to_numpy() for key in keys]
+        new = np.ones(batch.num_rows, bool)
+        new[1:] = np.any([column[1:] != column[:-1] for column in columns], axis=0)
+        heads = np.flatnonzero(new)
+        totals = np.add.reduceat(1 + np.array(batch.column(more).value_lengths(), np.int64), heads)
+        if passed == [column[0] for column in columns]:
+            totals[0] = limit + 1
+        over = totals[-1] > limit
+        passed = [column[-1] for column in columns] if over else None
+        ready = batch.num_rows if over else int(heads[-1])
+        counts = np.repeat(totals, np.diff(heads, append=batch.num_rows))
+        if ready:
+            yield batch.slice(0, ready), counts[:ready]
+        waiting = None if over else batch.slice(ready)
+    if waiting is not None:
+        yield waiting, counts[ready:]
+
+
+def _repeated_anchors(rows: DataFrame) -> DataFrame:
+    """``doc``, its ``anchors`` that occur again anywhere, and the ``crowded`` ones of them."""
+    limit = CROWD
+
+    def repeated(batches) -> Iterator[pa.RecordBatch]:
+        for batch, counts in counted_runs(batches, ["anchor"], "more", limit):
+            again = counts > 1
+            batch, crowded = batch.filter(pa.array(again)), counts[again] > limit
+            anchors, more = batch.column("anchor").to_numpy(), batch.column("more")
+            sizes = np.array(more.value_lengths(), np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.concatenate((batch.column("doc").to_numpy(), more.flatten().to_numpy()))),
+                    pa.array(np.concatenate((anchors, np.repeat(anchors, sizes)))),
+                    pa.array(np.concatenate((crowded, np.repeat(crowded, sizes)))),
+                ],
+                ["doc", "anchor", "crowded"],
+            )
+
+    met = rows.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(repeated, "doc long, anchor long, crowded boolean")
+    crowded = F.collect_list(F.when(F.col("crowded"), F.col("anchor")))
+    return met.groupBy("doc").agg(F.collect_list("anchor").alias("anchors"), crowded.alias("crowded"))
+
+
 def _piece_rows(docs: DataFrame, window: int) -> DataFrame:
-    """Pieces whose windows share a repeated anchor: one row for each different one of a batch."""
+    """Pieces whose windows share a repeated anchor: one row for each different one of a batch.
+
+    ``part`` is a hash of the piece if its anchor is crowded, else 0.
+    """
+
+    def listed(lists: pa.ListArray, anchors: np.ndarray, text: np.ndarray) -> np.ndarray:
+        """Is the anchor in the list of its text?"""
+        known_text = np.repeat(np.arange(len(lists)), np.array(lists.value_lengths().fill_null(0)))
+        spread = np.int64(0x5851F42D4C957F2D)
+        return np.isin(anchors + text * spread, lists.flatten().to_numpy() + known_text * spread)
 
     def found(batches) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, limit=SLICE):
             texts = TextBytes(bytes_of(batch))
             starts, at, anchors = texts.choices(window)
-            known = batch.column("anchors")
-            known_text = np.repeat(np.arange(batch.num_rows), np.array(known.value_lengths().fill_null(0)))
-            spread = np.int64(0x5851F42D4C957F2D)
-            again = np.isin(anchors + texts.text[starts] * spread, known.flatten().to_numpy() + known_text * spread)
+            again = listed(batch.column("anchors"), anchors, texts.text[starts])
             starts, at, anchors = starts[again], at[again], anchors[again]
             new = np.concatenate((np.ones(min(1, len(at)), bool), (at[1:] != at[:-1]) | (starts[1:] != starts[:-1] + 1)))
             heads = np.flatnonzero(new)
             begins, ends = starts[heads], starts[np.append(heads[1:], len(at))[: len(heads)] - 1] + window
             ids = batch.column("doc").to_numpy()[texts.text[begins]]
             places = begins - texts.firsts[texts.text[begins]]
-            order, firsts, sizes = grouped(texts.hashes.of(begins, ends).view(np.int64) + (ends - begins))
+            hashes = texts.hashes.of(begins, ends).view(np.int64) + (ends - begins)
+            parts = np.where(listed(batch.column("crowded"), anchors[heads], texts.text[begins]), hashes | 1, 0)
+            order, firsts, sizes = grouped(hashes)
             others = np.ones(len(order), bool)
             others[firsts] = False
             one, rest = order[firsts], order[others]
@@ -175,16 +243,17 @@ def _piece_rows(docs: DataFrame, window: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(anchors[heads][one]),
+                    pa.array(parts[one]),
                     pa.array(pieces, pa.binary()),
                     pa.array(ids[one]),
                     pa.array(places[one]),
                     lists_of(ids[rest], sizes - 1),
                     lists_of(places[rest], sizes - 1),
                 ],
-                ["anchor", "piece", "doc", "place", "docs", "places"],
+                ["anchor", "part", "piece", "doc", "place", "docs", "places"],
             )
 
-    return docs.mapInArrow(found, "anchor long, piece binary, doc long, place long, docs array<long>, places array<long>")
+    return docs.mapInArrow(found, "anchor long, part long, piece binary, doc long, place long, docs array<long>, places array<long>")
 
 
 def _spans(pieces: dict[bytes, list[tuple[int, int]]], window: int) -> Iterator[tuple[int, int, int]]:
@@ -204,15 +273,42 @@ def _spans(pieces: dict[bytes, list[tuple[int, int]]], window: int) -> Iterator[
         yield from ((doc, place + a, place + b) for doc, place in found for a, b in stretches)
 
 
+STRETCHES = "window long, other long, known boolean, doc long, place long, size long, docs array<long>, places array<long>"
+
+
+def _known_stretches(spans: list[tuple[int, int, int]]) -> pa.RecordBatch:
+    """Stretches that are known to be repeated; document and place spread them over tasks."""
+    doc, start, end = (np.array(column, np.int64) for column in (zip(*spans) if spans else ((), (), ())))
+    none = lists_of(np.zeros(0, np.int64), np.zeros(len(doc), np.int64))
+    columns = [doc, start, np.ones(len(doc), bool), doc, start, end - start]
+    return pa.RecordBatch.from_arrays([*map(pa.array, columns), none, none], [part.split()[0] for part in STRETCHES.split(", ")])
+
+
+def _single_windows(pieces: list[tuple[bytes, int, int]], window: int) -> pa.RecordBatch:
+    """All windows of pieces with document and place: one row for each different one, under two hashes."""
+    texts = TextBytes([piece for piece, _, _ in pieces])
+    total = len(texts.data)
+    at = np.flatnonzero(np.arange(total) + window <= (texts.firsts + texts.counts)[texts.text])
+    hashes = texts.hashes.of(at, at + window).view(np.int64)
+    others = RunningHash(texts.data[::-1]).of(total - at - window, total - at).view(np.int64)
+    docs, places = (np.array(column, np.int64)[texts.text[at]] for column in list(zip(*pieces))[1:])
+    places += at - texts.firsts[texts.text[at]]
+    order = np.lexsort((others, hashes))
+    new = np.ones(len(order), bool)
+    new[1:] = (np.diff(hashes[order]) != 0) | (np.diff(others[order]) != 0)
+    one, rest, sizes = order[new], order[~new], np.diff(np.flatnonzero(new), append=len(order)) - 1
+    columns = [hashes[one], others[one], np.zeros(len(one), bool), docs[one], places[one], np.full(len(one), window)]
+    lists = [lists_of(docs[rest], sizes), lists_of(places[rest], sizes)]
+    return pa.RecordBatch.from_arrays([*map(pa.array, columns), *lists], [part.split()[0] for part in STRETCHES.split(", ")])
+
+
 def _repeated_spans(rows: DataFrame, window: int) -> DataFrame:
     """``doc`` and its repeated stretches, as lists of starts and ends."""
 
-    def batch_of(spans: list[tuple[int, int, int]]) -> pa.RecordBatch:
-        columns = zip(*spans) if spans else ([], [], [])
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc", "start", "end"])
-
-    def repeated(batches) -> Iterator[pa.RecordBatch]:
-        anchor, group, waiting, size, spans = None, {}, {}, 0, []
+    def compared(batches) -> Iterator[pa.RecordBatch]:
+        key, group, waiting, size, spans = None, {}, {}, 0, []
+        firsts: dict[bytes, tuple[int, int] | None] = {}  # crowded pieces of the running part; None: known as repeated
+        single, single_size = [], 0
 
         def close() -> None:
             """A group of one piece needs no comparison; others wait until they fill two shards."""
@@ -226,22 +322,52 @@ def _repeated_spans(rows: DataFrame, window: int) -> DataFrame:
                 size += sum(map(len, group))
 
         for batch in slices(batches, "piece"):
-            for row in zip(*(column.to_pylist() for column in batch.columns)):
-                if row[0] != anchor:
+            for anchor, part, piece, doc, place, docs, places in zip(*(column.to_pylist() for column in batch.columns)):
+                if (anchor, part) != key:
                     close()
-                    anchor, group = row[0], {}
+                    key, group, firsts = (anchor, part), {}, {}
                     if size >= 2 * SHARD:
                         spans.extend(_spans(waiting, window))
                         waiting, size = {}, 0
-                group.setdefault(row[1], []).extend([(row[2], row[3]), *zip(row[4], row[5])])
-            yield batch_of(spans)
+                found = [(doc, place), *zip(docs, places)]
+                if not part:
+                    group.setdefault(piece, []).extend(found)
+                    continue
+                if piece not in firsts:
+                    firsts[piece] = found[0]
+                    single.append((piece, doc, place))
+                    single_size += len(piece)
+                    if single_size >= SLICE:
+                        yield _single_windows(single, window)
+                        single, single_size = [], 0
+                first = firsts[piece]
+                if first is not None and any(other != first for other in found):
+                    found.append(first)
+                    first = firsts[piece] = None
+                if first is None:
+                    spans.extend((doc, place, place + len(piece)) for doc, place in found)
+            yield _known_stretches(spans)
             spans = []
         close()
         if waiting:
             spans.extend(_spans(waiting, window))
-        yield batch_of(spans)
+        yield _known_stretches(spans)
+        if single:
+            yield _single_windows(single, window)
 
-    met = rows.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(repeated, "doc long, start long, end long")
+    def repeated(batches) -> Iterator[pa.RecordBatch]:
+        for batch, counts in counted_runs(batches, ["window", "other"], "docs", 1):
+            batch = batch.filter(pa.array((counts > 1) | batch.column("known").to_numpy(zero_copy_only=False)))
+            more = np.array(batch.column("docs").value_lengths(), np.int64)
+            size = batch.column("size").to_numpy()
+            docs = np.concatenate((batch.column("doc").to_numpy(), batch.column("docs").flatten().to_numpy()))
+            starts = np.concatenate((batch.column("place").to_numpy(), batch.column("places").flatten().to_numpy()))
+            ends = starts + np.concatenate((size, np.repeat(size, more)))
+            yield pa.RecordBatch.from_arrays([pa.array(docs), pa.array(starts), pa.array(ends)], ["doc", "start", "end"])
+
+    by_content = ["anchor", "part"]
+    stretches = rows.repartition(*by_content).sortWithinPartitions(*by_content).mapInArrow(compared, STRETCHES)
+    met = stretches.repartition("window", "other").sortWithinPartitions("window", "other").mapInArrow(repeated, "doc long, start long, end long")
     return met.groupBy("doc").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
 
 
@@ -258,7 +384,7 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
         raise ValueError("a window has an even number of at least 16 bytes")
     smallest = F.lit(-(1 << 63)).cast("long")
     rows = docs.select(F.coalesce(F.col(id_col).cast("long"), smallest).alias("doc"), F.col(text_col).alias("text"))
-    anchors = repeated_anchors(anchor_rows(rows, window, TextBytes, SLICE))
+    anchors = _repeated_anchors(anchor_rows(rows, window, TextBytes, SLICE))
     spans = _repeated_spans(_piece_rows(rows.join(anchors, "doc"), window), window)
 
     def kept(batches) -> Iterator[pa.RecordBatch]:

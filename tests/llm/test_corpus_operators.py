@@ -204,6 +204,24 @@ def test_repeated_bytes(docs, texts):
     assert {i: (*row[:4], bytes(row[4])) for i, row in found.items()} == expected
 
 
+def test_a_passage_of_many_texts_does_not_gather_in_one_task(spark):
+    rng = random.Random(8)
+    letters = lambda n: bytes(rng.choices(b"abcdefgh ", k=n))
+    passage = letters(450)
+    contents = {i: letters(rng.randint(0, 300)) + passage + letters(rng.randint(0, 300)) for i in range(repeated_bytes.CROWD + 50)}
+    rows = spark.createDataFrame([(i, x.decode()) for i, x in contents.items()], "doc long, text string").repartition(3)
+    anchors = repeated_bytes._repeated_anchors(repeated_words.anchor_rows(rows, 200, repeated_bytes.TextBytes))
+    pieces = repeated_bytes._piece_rows(rows.join(anchors, "doc"), 200).select("anchor", "part", "piece").distinct().collect()
+    assert max(Counter(row["anchor"] for row in pieces).values()) > repeated_bytes.CROWD
+    assert max(Counter((row["anchor"], row["part"]) for row in pieces).values()) <= repeated_bytes.CROWD
+
+    counts = Counter(x[k : k + 200] for x in contents.values() for k in range(len(x) - 199))
+    found = by_id(repeated_bytes.remove_repeated_bytes(rows.withColumnRenamed("doc", "doc_id")))
+    for i, x in contents.items():
+        covered = {k + j for k in range(len(x) - 199) if counts[x[k : k + 200]] > 1 for j in range(200)}
+        assert bytes(found[i][4]) == bytes(c for k, c in enumerate(x) if k not in covered)
+
+
 def test_merged_transforms_find_repeats_over_many_shards(monkeypatch):
     monkeypatch.setattr(repeated_bytes, "SHARD", 100)
     rng = random.Random(2)
