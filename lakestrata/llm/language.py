@@ -160,11 +160,13 @@ class LanguageModel:
 def learn_languages(labelled: DataFrame, sample_rows: int = 200, sample_letters: int = 40_000) -> LanguageModel:
     """Learn from rows with ``text`` and ``lang``; rows where one is null are left out.
 
-    Of each language about ``sample_rows`` texts are read, chosen by a hash of
-    the text, and ``sample_letters`` letters of them make its automaton.
+    Of each language about ``sample_rows`` different texts are read, chosen by a
+    hash of the text, and ``sample_letters`` letters of them make its automaton.
     """
     rows = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
-    counts = {row["lang"]: row["count"] for row in rows.groupBy("lang").count().collect()}
+    # The hash takes or leaves all copies of a text together, so copies do not count.
+    different = rows.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts"))
+    counts = {row["lang"]: row["texts"] for row in different.collect()}
     if not counts:
         return LanguageModel({})
     spread = 1_000_000

@@ -267,6 +267,13 @@ def test_languages(spark, docs):
     assert language.keep_identified(docs, model).columns == docs.columns
 
 
+def test_a_language_of_few_texts_with_many_copies_is_learned(spark):
+    many = spark.range(9000).selectExpr("concat('gruz plent skorf drim ', id % 3) AS text", "'bb' AS lang")
+    others = spark.range(300).selectExpr("concat('lomi sato reku nami ', id) AS text", "'aa' AS lang")
+    model = language.learn_languages(many.unionByName(others))
+    assert model.predict(["skorf drim gruz plent", "reku nami lomi sato"])[0] == ["bb", "aa"]
+
+
 def test_suffix_automaton_cuts_longest_phrases():
     sample, text = "abracadabra", "cadabrabracab"
     model = language.LanguageModel({"x": sample})
