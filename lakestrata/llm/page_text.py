@@ -129,7 +129,7 @@ def decide(block: Block, has_main: bool) -> str:
     stop_words = sum(word.strip(".,;:!?\"'()") in STOP_WORDS for word in words) / len(words)
     if len(text) >= 70 and stop_words >= 0.2:
         return GOOD
-    if len(text) >= 200 and (has_main or stop_words >= 0.1):
+    if len(text) >= 200:  # in any language, also those without known stop words
         return GOOD
     return OPEN
 
@@ -137,9 +137,10 @@ def decide(block: Block, has_main: bool) -> str:
 def labels_of(blocks: list[Block]) -> list[str]:
     """Both passes: ``good`` or ``bad`` for each block.
 
-    An open block takes the label on which the nearest decided neighbours
-    agree; where they differ, or none is decided, it is good if it lies in the
-    page's article element, or if the closer neighbour is good.
+    An open block in the page's article element is good, and so is every open
+    block of a page where the first pass found nothing good.  Others take the
+    label on which the nearest decided neighbours agree, or that of the closer
+    one.  Navigation, footers and the like are no neighbours of the text.
     """
     has_main = any(block.main and not block.outside for block in blocks)
     first = [decide(block, has_main) for block in blocks]
@@ -147,14 +148,15 @@ def labels_of(blocks: list[Block]) -> list[str]:
     last = (OPEN, -1)
     for i, label in enumerate(first):
         before.append(last)
-        last = (label, i) if label != OPEN else last
+        last = (label, i) if label != OPEN and not blocks[i].outside else last
     labels, following = [""] * len(blocks), (OPEN, len(blocks))
     for i in range(len(blocks) - 1, -1, -1):
         if first[i] != OPEN:
-            labels[i], following = first[i], (first[i], i)
+            labels[i] = first[i]
+            following = following if blocks[i].outside else (first[i], i)
             continue
         (left, at), (right, to) = before[i], following
-        if has_main:  # other places were decided in the first pass
+        if has_main or GOOD not in first:  # with an article element, other places were decided in the first pass
             labels[i] = GOOD
         elif left == right:
             labels[i] = left if left != OPEN else GOOD

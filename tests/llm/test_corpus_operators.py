@@ -313,6 +313,16 @@ def test_page_text():
     assert page_text.main_text("") == ""
 
 
+def test_pages_without_article_element_or_known_stop_words_keep_their_text():
+    around = "<body><nav><a href='/'>Start</a> Menu</nav><div><a href='/a'>Nowe wpisy</a></div>{}<footer>Kontakt</footer></body>"
+    long = "Wczoraj nad jeziorem widzieliśmy trzy żurawie, które wracały z południa. " * 4
+    assert page_text.main_text(around.format(f"<p>{long}</p>")) == long.strip()
+    short = ["Żurawie wróciły.", "Jest ich trzy.", "Jutro idziemy znowu."]
+    paragraphs = "".join(f"<p>{text}</p>" for text in short)
+    assert page_text.main_text(around.format(paragraphs)) == " ".join(short)
+    assert page_text.main_text(around.format(f"<p>{long}</p>{paragraphs}")) == " ".join([long.strip(), *short])
+
+
 def test_page_table(spark):
     pages = spark.createDataFrame([(1, None, "a"), (2, "", "b"), (3, f"<p>{PROSE}", None)], "page_id long, html string, text string")
     assert by_id(page_text.extract_main_text(pages)) == {1: (1, ""), 2: (2, ""), 3: (3, PROSE)}
