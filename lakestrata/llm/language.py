@@ -47,6 +47,16 @@ def letters_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return letters[keep], np.concatenate(([0], np.cumsum(keep)))[ends]
 
 
+def symbols_of(letters: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One or two symbols for each letter, and how many symbols precede each letter and the end."""
+    first, second = numbers[0, letters].astype(np.int32), numbers[1, letters]
+    pairs = second > 0
+    before = np.concatenate(([0], np.cumsum(1 + pairs)))
+    symbols = np.repeat(first, 1 + pairs)
+    symbols[before[1:][pairs] - 1] = second[pairs]
+    return symbols, before
+
+
 class SuffixAutomaton:
     """All substrings of a sequence of letter numbers, as a table of moves.
 
@@ -108,11 +118,18 @@ class LanguageModel:
             sequences[lang] = letters_of([text])[0]
             for code, n in zip(*np.unique(sequences[lang], return_counts=True)):
                 counts[int(code)] += int(n)
-        common = sorted(counts, key=lambda code: (-counts[code], code))[:MAX_LETTERS]
-        numbers = np.zeros(0x110000, np.uint8)  # 0: a letter that no sample has
-        numbers[common] = np.arange(1, len(common) + 1)
-        automata = [SuffixAutomaton(numbers[seq].tolist(), len(common) + 1) for seq in sequences.values()]
-        bits = np.array([math.log2(max(2, len(seq))) for seq in sequences.values()])
+        codes = sorted(counts, key=lambda code: (-counts[code], code))
+        common, rare = codes[:MAX_LETTERS], codes[MAX_LETTERS:]
+        # A rare letter is a pair of symbols, so that the tables of moves stay narrow.
+        side = math.isqrt(max(0, len(rare) - 1)) + 1 if rare else 0
+        numbers = np.zeros((2, 0x110000), np.int16)  # 0: a letter that no sample has, or no second symbol
+        numbers[0, common] = np.arange(1, len(common) + 1)
+        if rare:
+            numbers[0, rare] = len(common) + 1 + np.arange(len(rare)) // side
+            numbers[1, rare] = len(common) + 1 + side + np.arange(len(rare)) % side
+        sequences = [symbols_of(letters, numbers)[0] for letters in sequences.values()]
+        automata = [SuffixAutomaton(seq.tolist(), len(common) + 1 + 2 * side) for seq in sequences]
+        bits = np.array([math.log2(max(2, len(seq))) for seq in sequences])
         self._built = numbers, automata, bits
 
     def phrases(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -122,6 +139,9 @@ class LanguageModel:
         numbers, automata, bits = self._built
         letters, ends = letters_of(texts)
         starts = np.concatenate(([0], ends[:-1])).astype(np.int64)
+        n_letters = np.add.reduceat(np.append(letters != ord(" "), False), starts) * (ends > starts)
+        symbols, before = symbols_of(letters, numbers)
+        starts, ends = before[starts], before[ends]
         sizes = ends - starts
         pieces = -(-sizes // STRETCH)
         text = np.repeat(np.arange(len(texts)), pieces)
@@ -131,7 +151,6 @@ class LanguageModel:
         by_size = np.argsort(-left, kind="stable")  # long stretches first: the active ones stay a prefix
         at, left, text = at[by_size], left[by_size], text[by_size]
         active = len(left) - np.searchsorted(left[::-1], np.arange(STRETCH), side="right")
-        symbols = numbers[letters].astype(np.int32)
         costs = np.zeros((len(texts), len(automata)))
         for k, automaton in enumerate(automata):
             state, count = np.zeros(len(at), np.int32), np.ones(len(at), np.int32)
@@ -141,7 +160,6 @@ class LanguageModel:
                 count[:n] += move & 1
                 state[:n] = move >> 1
             costs[:, k] = np.bincount(text, count, len(texts)) * bits[k]
-        n_letters = np.add.reduceat(np.append(letters != ord(" "), False), starts) * (sizes > 0)
         return costs, n_letters
 
     def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:

@@ -274,6 +274,18 @@ def test_a_language_of_few_texts_with_many_copies_is_learned(spark):
     assert model.predict(["skorf drim gruz plent", "reku nami lomi sato"])[0] == ["bb", "aa"]
 
 
+def test_languages_of_thousands_of_letters_differ_in_their_rare_ones():
+    rng = random.Random(6)
+    samples = {lang: "".join(chr(first + rng.randrange(1500)) for _ in range(6000)) for lang, first in (("aa", 0x4E00), ("bb", 0x6000))}
+    tests = [(lang, text[k : k + 6]) for lang, text in samples.items() for k in range(0, 3000, 50)]
+    model = language.LanguageModel(samples)
+    assert model.predict([text for _, text in tests])[0] == [lang for lang, _ in tests]
+    # Letters that no sample has match nothing: each is a phrase of its own.
+    costs, n_letters = model.phrases(["\u0431\u0434\u0436" * 5, "", samples["aa"][:300]])
+    assert n_letters.tolist() == [15, 0, 300]
+    assert costs[0].min() >= 15 * 12
+
+
 def test_suffix_automaton_cuts_longest_phrases():
     sample, text = "abracadabra", "cadabrabracab"
     model = language.LanguageModel({"x": sample})
