@@ -1,7 +1,7 @@
 """Reports of the corpus operators over a folder of tables.
 
 Each takes a session and a folder that holds ``documents``, ``labels``,
-``benchmark`` and ``pages`` as Parquet, and covers every row of its table.
+``benchmark``, ``pages`` and ``embeddings`` as Parquet, and covers every row of its table.
 """
 
 from __future__ import annotations
@@ -13,7 +13,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakestrata.llm import bpe, contamination, exact_copies, language, near_copies, page_text, repeated_bytes, repeated_words, token_files, toxicity
+from lakestrata.llm import (
+    bpe,
+    contamination,
+    exact_copies,
+    fill_in_middle,
+    language,
+    near_copies,
+    page_text,
+    repeated_bytes,
+    repeated_words,
+    resampling,
+    token_files,
+    toxicity,
+    vector_copies,
+)
 from lakestrata.llm.batches import slices, texts_of
 from lakestrata.session import read_table, scratch_path
 
@@ -119,3 +133,34 @@ def repeated_byte_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the bytes of 200-byte strings that occur more than once."""
     found = repeated_bytes.remove_repeated_bytes(read_table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings linked by cosines of at least 0.9; the smallest id of each is kept."""
+    found = vector_copies.vector_links(read_table(spark, tables_dir, "embeddings"), cosine=0.9)
+    return found.select("*", (F.col("vec_id") == F.col("component_id")).alias("kept"))
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document by its likeness to the benchmark texts, and draw a twentieth of those with 20 words."""
+    found = resampling.resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def fill_in_middle_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rearrange half of the documents for filling in the middle, and restore them again.
+
+    Both texts are reported as digests.
+    """
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = fill_in_middle.fill_in_middle(docs)
+    original = fill_in_middle.restored(F.col("rearranged"), F.col("form"))
+    return found.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("rearranged", 256).alias("output_sha256"),
+        F.sha2(original, 256).alias("restored_sha256"),
+    )
