@@ -25,7 +25,9 @@ from lakestrata.llm.batches import slices, texts_of
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY_FILE = "byte_bpe_50k.json"
 NO_RANK = np.iinfo(np.int32).max
-CACHED_PARTS = 600_000
+MARKS = frozenset('.,;:!?')
+CACHE_BYTES = 128 << 20
+ENTRY_BYTES = 250  # of Python objects, besides their content
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -33,7 +35,7 @@ def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The printable letter that stands for each byte in vocabulary files."""
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     hidden = [b for b in range(0x100) if b not in printable]
@@ -44,15 +46,27 @@ class PartCache(dict):
     """Encoded parts of texts (int32 ids as bytes), filled for many new parts at once.
 
     A text is cut before every space that a non-space follows.  No token
-    crosses such a cut, so parts can be encoded apart and reused.
+    crosses such a cut, so parts can be encoded apart and reused.  A key is a
+    part without the space that it begins with.  The first part of a text has
+    none; its key has a space before a non-space, as no other part.
     """
 
     CUT = regex.compile(r" (?=\S)")
     ODD = regex.compile(r" (?:\s|$)")
+    FIRST = " \0"
 
     def __init__(self, encode_parts):
         super().__init__()
-        self.encode_parts = encode_parts
+        self.encode_parts, self.held = encode_parts, 0
+
+    def key(self, part: str) -> str:
+        """The key of a part that is written out whole."""
+        return part[1:] if part.startswith(" ") else self.FIRST + part
+
+    def keep(self, keys: list[str], ids: list[bytes]) -> None:
+        """Add encoded parts, and their size to what is held."""
+        self.update(zip(keys, ids))
+        self.held += ENTRY_BYTES * len(keys) + 4 * sum(map(len, keys)) + sum(map(len, ids))
 
     def parts(self, text: str) -> list[str]:
         """The parts of a text, without the space that each but the first begins with."""
@@ -60,14 +74,14 @@ class PartCache(dict):
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text."""
-        if len(self) > CACHED_PARTS:
+        if self.held > CACHE_BYTES:
             self.clear()
-        # A first part has no leading space; its key has a space before a non-space, as no other part.
+            self.held = 0
         split = [self.parts(text) for text in texts]
         for parts in split:
-            parts[0] = " \0" + parts[0]
+            parts[0] = self.FIRST + parts[0]
         new = list(set().union(*split).difference(self))
-        self.update(zip(new, self.encode_parts([p[2:] if p.startswith(" \0") else " " + p for p in new])))
+        self.keep(new, self.encode_parts([p[2:] if p.startswith(self.FIRST) else " " + p for p in new]))
         return [np.frombuffer(b"".join(map(self.__getitem__, parts)), np.int32) for parts in split]
 
 
@@ -77,7 +91,7 @@ class BytePairCodec:
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             content = json.load(file)
-        letters = _byte_letters()
+        letters = byte_letters()
         vocab, merges = content["model"]["vocab"], content["model"]["merges"]
         special = {t["content"]: t["id"] for t in content["added_tokens"]}
         self.special = special
@@ -147,6 +161,15 @@ class BytePairCodec:
         ends = (4 * np.cumsum(np.bincount(word, minlength=len(words)))).tolist()
         return [flat[start:end] for start, end in zip([0, *ends], ends)]
 
+    def _split(self, part: str) -> list[str]:
+        """The words of a part; the pattern is slow, and most parts are letters with at most a mark behind them."""
+        letters = part.removeprefix(" ")
+        if letters.isalpha():
+            return [part]
+        if letters[-1:] in MARKS and letters[:-1].isalpha():
+            return [part[:-1], part[-1]]
+        return self.words.findall(part)
+
     def _words(self, part: str) -> list:
         """The words of a part, with the ids of special tokens between them."""
         pieces: list = []
@@ -155,14 +178,20 @@ class BytePairCodec:
         return pieces
 
     def _encode_parts(self, parts: list[str]) -> list[bytes]:
-        """Encode parts by their words; each different word is merged once."""
-        split = list(map(self.words.findall, parts))
+        """Encode parts by their words; a word that the cache holds, as a part or from one, is not merged again."""
+        split = list(map(self._split, parts))
         if self.specials and self.specials.search("\n".join(parts)):
             split = [self._words(part) if self.specials.search(part) else words for part, words in zip(parts, split)]
-        different = set(chain.from_iterable(split))
         ids: dict = {i: np.int32(i).tobytes() for i in self.special.values()}
-        words = list(different.difference(ids))
-        ids.update(zip(words, self.merge_words([word.encode() for word in words])))
+        words = list(set(chain.from_iterable(split)).difference(ids))
+        keys = list(map(self.cache.key, words))
+        ids.update(zip(words, map(self.cache.get, keys)))
+        new = [(word, key) for word, key in zip(words, keys) if ids[word] is None]
+        if new:
+            words, keys = map(list, zip(*new))
+            merged = self.merge_words([word.encode() for word in words])
+            ids.update(zip(words, merged))
+            self.cache.keep(keys, merged)
         find = ids.__getitem__
         return [find(pieces[0]) if len(pieces) == 1 else b"".join(map(find, pieces)) for pieces in split]
 

@@ -31,12 +31,11 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakestrata.llm.batches import slices, texts_of
-from lakestrata.llm.bpe import CACHED_PARTS, PartCache, vocabulary_path
+from lakestrata.llm.bpe import BytePairCodec, byte_letters, vocabulary_path
 
 NO_KEY = np.iinfo(np.int64).min
 DOCS_PER_SHARD = 2_000
@@ -131,39 +130,27 @@ class Shard:
         return self.payload[self.ends[document - 1] if document else 0 : self.ends[document]]
 
 
-# A letter or digit run ends every piece but the last: words are split there whatever follows.
-PIECES = regex.compile(r"[^\p{L}\p{N}]*[\p{L}\p{N}]+|[^\p{L}\p{N}]+")
+class LibraryCodec(BytePairCodec):
+    """Splits texts and keeps encoded words as its base does; the tokenizers library merges new words."""
 
+    def __init__(self, path: str):
+        super().__init__(path)
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+        from tokenizers import Tokenizer
 
-@cache
-def _tokenizer(path: str) -> tuple[int, PartCache]:
-    """Vocabulary size and encoder with the tokenizers library, kept for all tasks of a Python process.
+        self.model = Tokenizer.from_file(path).model
+        self.letters = {byte: letter for letter, byte in byte_letters().items()}
 
-    New parts of texts are cut into pieces, so that a word is encoded once
-    with and without the punctuation that follows it.
-    """
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    known: dict[str, bytes] = {}
-
-    def encode_parts(parts: list[str]) -> list[bytes]:
-        if len(known) > CACHED_PARTS:
-            known.clear()
-        split = [[part] if any(token in part for token in added) else PIECES.findall(part) for part in parts]
-        new = list(set().union(*split).difference(known))
-        for start in range(0, len(new), 20_000):
-            pieces = new[start : start + 20_000]
-            encoded = tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-            known.update(zip(pieces, (array("i", piece.ids).tobytes() for piece in encoded)))
-        find = known.__getitem__
-        return [find(pieces[0]) if len(pieces) == 1 else b"".join(map(find, pieces)) for pieces in split]
-
-    return tokenizer.get_vocab_size(with_added_tokens=True), PartCache(encode_parts)
+    def merge_words(self, words: list[bytes]) -> list[bytes]:
+        tokenize = self.model.tokenize
+        letters = (word.decode("latin-1").translate(self.letters) for word in words)
+        return [array("i", [token.id for token in tokenize(word)]).tobytes() for word in letters]
+
+
+@cache
+def library_codec(path: str) -> LibraryCodec:
+    """The codec of a vocabulary file, kept for all tasks of a Python process."""
+    return LibraryCodec(path)
 
 
 def write_token_files(
@@ -183,11 +170,11 @@ def write_token_files(
     bounds = np.array((cuts and rows.select(F.percentile_approx("key", cuts, accuracy)).first()[0]) or [], np.int64)
 
     def encoded(batches) -> Iterator[pa.RecordBatch]:
-        size, parts = _tokenizer(vocabulary_path(folder))
-        kind = "<u2" if max(size, end_id + 1) <= 1 << 16 else "<u4"
+        codec = library_codec(vocabulary_path(folder))
+        kind = "<u2" if max(codec.size, end_id + 1) <= 1 << 16 else "<u4"
         end = np.array([end_id], kind).tobytes()
         for batch in slices(batches):
-            ids = [found.astype(kind).tobytes() + end for found in parts.encode(texts_of(batch))]
+            ids = [found.astype(kind).tobytes() + end for found in codec.encode(texts_of(batch))]
             shards = np.searchsorted(bounds, batch.column("key").to_numpy(), side="left")
             width = np.full(len(ids), int(kind[-1]), np.int32)
             yield pa.RecordBatch.from_arrays(

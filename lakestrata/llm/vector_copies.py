@@ -39,9 +39,14 @@ SLACK = 1e-6  # distances are computed a little wrong
 ROUGH = 1e-4  # and cosines in single precision more so
 
 
-def unit_rows(batch_column: pa.Array, size: int) -> np.ndarray:
-    """Vectors of ``size`` numbers as rows of length 1."""
-    flat = batch_column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, size)
+def numbers_of(column: pa.Array) -> np.ndarray:
+    """All numbers of a column of vectors, one vector after the other; null becomes NaN."""
+    return column.flatten().to_numpy(zero_copy_only=False)
+
+
+def unit_rows(numbers: np.ndarray, size: int) -> np.ndarray:
+    """Vectors of ``size`` numbers as rows of length 1, in double precision."""
+    flat = numbers.astype(np.float64).reshape(-1, size)
     flat = flat / np.abs(flat).max(axis=1, keepdims=True)
     return flat / np.sqrt(np.einsum("ij,ij->i", flat, flat))[:, None]
 
@@ -52,7 +57,7 @@ def usable(column: pa.Array) -> np.ndarray:
     found = np.zeros(len(column), bool)
     filled = np.flatnonzero(sizes)
     if len(filled):
-        flat = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64)  # null becomes NaN
+        flat = numbers_of(column).astype(np.float64)
         starts = (np.cumsum(sizes) - sizes)[filled]
         largest = np.maximum.reduceat(np.abs(flat), starts)  # NaN if there is one
         found[filled] = np.isfinite(largest) & (largest > 0)
@@ -325,7 +330,7 @@ def _assigned(rows: DataFrame, centers: np.ndarray) -> DataFrame:
             cells, far = np.where(fit, -sizes, 0).astype(np.int64), np.full(len(fit), 2.0)
             own = np.flatnonzero(fit & (sizes == size))
             if len(own):
-                near = unit_rows(column.take(pa.array(own)), size) @ centers.T
+                near = unit_rows(numbers_of(column.take(pa.array(own))), size) @ centers.T
                 cells[own] = near.argmax(axis=1) + 1
                 far[own] = distances(near.max(axis=1))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cells, mask=~fit), pa.array(far)], names)
@@ -343,7 +348,7 @@ def _top_level(rows: DataFrame, n: int) -> np.ndarray:
         return np.ones((1, 1))
     sizes = np.asarray(column.value_lengths())
     size = int(np.bincount(sizes).argmax())
-    return farthest_first(unit_rows(column.filter(pa.array(sizes == size)), size), n)
+    return farthest_first(unit_rows(numbers_of(column.filter(pa.array(sizes == size))), size), n)
 
 
 def _meetings(cells: list, centers: np.ndarray, reach: float, block_rows: int) -> tuple[dict[int, tuple[int, int]], pa.Table]:
@@ -392,16 +397,18 @@ def vector_links(
     parts = F.create_map(*[F.lit(x) for cell, (_, n) in blocks.items() for x in (cell, n)])
     block = (firsts[F.col("cell")] + F.pmod(F.xxhash64("row"), parts[F.col("cell")])).cast("int")
 
+    single_or_double = np.float64 if kind == "double" else np.float32
+
     def planted(table: pa.Table) -> pa.Table:
         column = table.column("vector").combine_chunks()
-        size = len(column[0])
-        tree, order = Tree.plant(unit_rows(column, size))
+        size, numbers = len(column[0]), numbers_of(column)
+        tree, order = Tree.plant(unit_rows(numbers, size))
         return pa.table(
             {
                 "block": table.column("block").slice(0, 1),
                 "tops": pa.array([tree.tops], pa.int32()),
                 "rows": [table.column("row").to_numpy()[order].tobytes()],
-                "vectors": [tree.vectors.tobytes()],
+                "vectors": [numbers.reshape(-1, size)[order].tobytes()],
                 "numbers": [np.array([getattr(tree, name) for name in Tree.FIELDS]).tobytes()],
                 "radius": [tree.radius.tobytes()],
             }
@@ -413,9 +420,9 @@ def vector_links(
     def met(table: pa.Table) -> pa.Table:
         found = []
         for tree in table.sort_by("block").to_pylist():
-            numbers = np.frombuffer(tree["rows"], np.int64)
+            numbers, given = np.frombuffer(tree["rows"], np.int64), np.frombuffer(tree["vectors"], single_or_double)
             grown = Tree(
-                np.frombuffer(tree["vectors"]).reshape(len(numbers), -1),
+                unit_rows(given, len(given) // len(numbers)),
                 np.frombuffer(tree["numbers"], np.int64).reshape(len(Tree.FIELDS), -1),
                 np.frombuffer(tree["radius"]),
             )

@@ -79,7 +79,7 @@ def test_encoding_equals_the_tokenizers_library_and_decodes_back(docs, texts):
 @pytest.mark.parametrize("encoder", ["batched merges", "library"])
 def test_texts_of_odd_characters_encode_as_the_tokenizers_library_does(encoder):
     path = bpe.vocabulary_path()
-    own = bpe.codec(path) if encoder == "batched merges" else token_files._tokenizer(path)[1]
+    own = bpe.codec(path) if encoder == "batched merges" else token_files.library_codec(path)
     rng = random.Random(3)
     letters = ["a", "B", "é", "1", "²", " ", "  ", "\n", "\n\n", "\t", "'", "'s", "'ll", ".", "!?", "<|endoftext|>", "<|", "\xa0", "中", "🙂", "\u0301", "\0", "_"]
     texts = ["".join(rng.choices(letters, k=rng.randint(0, 14))) for _ in range(20_000)] + ["a \0  x", "x"]
@@ -87,6 +87,18 @@ def test_texts_of_odd_characters_encode_as_the_tokenizers_library_does(encoder):
     assert [ids.tolist() for ids in own.encode(texts)] == [text.ids for text in expected]
 
 
+@pytest.mark.parametrize("encoder", ["batched merges", "library"])
+def test_cached_parts_are_bounded_by_bytes(encoder, monkeypatch):
+    monkeypatch.setattr(bpe, "CACHE_BYTES", 1 << 20)
+    own = (bpe.BytePairCodec if encoder == "batched merges" else token_files.LibraryCodec)(bpe.vocabulary_path())
+    rng = random.Random(6)
+    held = []
+    for _ in range(12):  # long texts without a space are one part each
+        own.encode(["".join(rng.choices("中文字母表", k=2_000)) for _ in range(20)])
+        held.append(sum(len(key) + len(ids) for key, ids in own.cache.items()))
+    assert max(held) < 2 << 20
+
+
 def test_merging_handles_runs_of_one_letter_and_no_words():
     codec = bpe.codec(bpe.vocabulary_path())
     tokenizer = Tokenizer.from_file(bpe.vocabulary_path())
