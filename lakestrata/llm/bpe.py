@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from itertools import chain
 
 import numpy as np
@@ -26,7 +27,7 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 VOCABULARY_FILE = "byte_bpe_50k.json"
 NO_RANK = np.iinfo(np.int32).max
 MARKS = frozenset('.,;:!?')
-CACHE_BYTES = 128 << 20
+CACHE_BYTES = 192 << 20
 ENTRY_BYTES = 250  # of Python objects, besides their content
 
 
@@ -49,15 +50,18 @@ class PartCache(dict):
     crosses such a cut, so parts can be encoded apart and reused.  A key is a
     part without the space that it begins with.  The first part of a text has
     none; its key has a space before a non-space, as no other part.
+
+    When the cache is full, its entries become the older half and those still
+    in use move back one by one; the others go when it is full again.
     """
 
     CUT = regex.compile(r" (?=\S)")
-    ODD = regex.compile(r" (?:\s|$)")
+    ODD = re.compile(r" (?:\s|$)")
     FIRST = " \0"
 
     def __init__(self, encode_parts):
         super().__init__()
-        self.encode_parts, self.held = encode_parts, 0
+        self.encode_parts, self.held, self.older = encode_parts, 0, {}
 
     def key(self, part: str) -> str:
         """The key of a part that is written out whole."""
@@ -74,13 +78,16 @@ class PartCache(dict):
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text."""
-        if self.held > CACHE_BYTES:
+        if self.held > CACHE_BYTES // 2:
+            self.older, self.held = dict(self), 0
             self.clear()
-            self.held = 0
         split = [self.parts(text) for text in texts]
         for parts in split:
             parts[0] = self.FIRST + parts[0]
-        new = list(set().union(*split).difference(self))
+        new = set().union(*split).difference(self)
+        again = list(new.intersection(self.older))
+        self.keep(again, list(map(self.older.__getitem__, again)))
+        new = list(new.difference(again))
         self.keep(new, self.encode_parts([p[2:] if p.startswith(self.FIRST) else " " + p for p in new]))
         return [np.frombuffer(b"".join(map(self.__getitem__, parts)), np.int32) for parts in split]
 
@@ -185,7 +192,7 @@ class BytePairCodec:
         ids: dict = {i: np.int32(i).tobytes() for i in self.special.values()}
         words = list(set(chain.from_iterable(split)).difference(ids))
         keys = list(map(self.cache.key, words))
-        ids.update(zip(words, map(self.cache.get, keys)))
+        ids.update(zip(words, map(self.cache.get, keys, map(self.cache.older.get, keys))))
         new = [(word, key) for word, key in zip(words, keys) if ids[word] is None]
         if new:
             words, keys = map(list, zip(*new))
