@@ -6,16 +6,17 @@ since the last run, in one or more micro-batches, then stops.  Progress
 lives in the checkpoint folder, so a stopped job resumes where it left off
 and never processes a file twice.
 
-Every micro-batch writes into folders named after its batch id with
-overwrite semantics, so a batch re-run after a failure replaces its own
-output instead of adding to it.  Reads of earlier state exclude the
-current batch's folder for the same reason.  No watermark is used: late
-rows always count, as in a full recomputation.
+Every micro-batch writes into folders named after its batch id (see
+:mod:`lakestrata.streaming.batch_table`), so a batch re-run after a failure
+replaces its own output instead of adding to it.  Reads of earlier state
+exclude the current batch's folder for the same reason.  No watermark is
+used: late rows always count, as in a full recomputation.
+``compact_silver`` and ``compact_gold`` merge the files that many arrivals
+leave; the streams then go on from where they stopped.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,29 +25,7 @@ from lakestrata.functions.dates import created_date, lit_date, utc_day, weekday_
 from lakestrata.operators import bars, posts
 from lakestrata.plans.posts import silver_tables
 from lakestrata.schemas import COUNTERS, GOLD_DAILY, LANDED_PAGE, SILVER_POSTS, SILVER_USERS
-
-BATCH = "batch_id"
-
-
-def _batch_dir(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/{BATCH}={batch_id:012d}"
-
-
-def _stored(spark: SparkSession, path: str) -> DataFrame | None:
-    """The rows of a partitioned folder, or None if no rows were written there."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
-
-
-def _earlier(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
-    """Rows written by batches before ``batch_id`` (partition-pruned), or None."""
-    rows = _stored(spark, root)
-    return None if rows is None else rows.where(F.col(BATCH) < F.lit(batch_id))
-
+from lakestrata.streaming.batch_table import BatchTable
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     query = (
@@ -77,20 +56,40 @@ def incremental_silver(spark: SparkSession, source: str, silver: str, checkpoint
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         post_rows, user_rows = silver_tables(batch, process_date)
-        sinks.overwrite(post_rows, _batch_dir(f"{silver}/posts", batch_id))
-        sinks.overwrite(user_rows, _batch_dir(f"{silver}/users", batch_id))
+        BatchTable(spark, f"{silver}/posts").write(post_rows, batch_id)
+        BatchTable(spark, f"{silver}/users").write(user_rows, batch_id)
 
     _run(page_stream(spark, source, fmt), handle, checkpoint)
 
 
 def read_incremental_silver(spark: SparkSession, silver: str, table: str = "posts") -> DataFrame:
     schema = SILVER_POSTS if table == "posts" else SILVER_USERS
-    return spark.read.parquet(f"{silver}/{table}").select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    rows = BatchTable(spark, f"{silver}/{table}").read()
+    if rows is None:
+        return spark.createDataFrame([], schema)
+    return rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+
+def compact_silver(spark: SparkSession, silver: str) -> dict[str, tuple[int, int]]:
+    """Merge the small files of both tables; returns the number of files of each before and after."""
+    return {table: BatchTable(spark, f"{silver}/{table}").compact() for table in ("posts", "users")}
 
 
 # -- gold ---------------------------------------------------------------------------
 
 
+ENGAGEMENT = ("like_count", "quote_count", "reply_count", "retweet_count")
+
+
+def _author_sums(rows: DataFrame) -> DataFrame:
+    """Engagement per creation date and author."""
+    return rows.groupBy("created_date", "author_id").agg(*[F.sum(c).alias(c) for c in ENGAGEMENT])
+
+
+def _engagement_state(spark: SparkSession, root: str) -> BatchTable:
+    return BatchTable(spark, f"{root.rstrip('/')}/state", ("created_date",))
+
+
 def incremental_gold(spark: SparkSession, source: str, root: str, checkpoint: str, process_date, fmt="parquet"):
     """Keep daily engagement current; each arrival rewrites only the dates it touches.
 
@@ -98,23 +97,19 @@ def incremental_gold(spark: SparkSession, source: str, root: str, checkpoint: st
     by date, so distinct authors stay exact across arrivals and only the
     touched dates are read back.
     """
-    state_root = f"{root.rstrip('/')}/state"
+    table = _engagement_state(spark, root)
     gold_root = f"{root.rstrip('/')}/gold"
     day = lit_date(process_date)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         flat = posts.slim_elements(batch, ["author_id", "created_at", *COUNTERS])
-        partial = flat.groupBy(created_date("created_at").alias("created_date"), "author_id").agg(
-            *[F.sum(c).alias(c) for c in ("like_count", "quote_count", "reply_count", "retweet_count")]
-        )
-        here = _batch_dir(state_root, batch_id)
-        partial.write.mode("overwrite").partitionBy("created_date").parquet(here)
-        # The touched dates are this batch's partition values: at most one per day.
-        new = _stored(spark, here)
-        if new is None:
+        table.write(_author_sums(flat.withColumn("created_date", created_date("created_at"))), batch_id)
+        # Touched dates come from the batch, which may be part of a merged run already; at most one per day.
+        dated = posts.slim_elements(batch, ["created_at"]).select(created_date("created_at"))
+        touched = [r[0] for r in dated.distinct().collect()]
+        state = table.read(until=batch_id)
+        if state is None:
             return
-        touched = [r[0] for r in new.select("created_date").distinct().collect()]
-        state = spark.read.parquet(state_root).where(F.col(BATCH) <= F.lit(batch_id))
         has_null = any(d is None for d in touched)
         dates = [d for d in touched if d is not None]
         cond = F.col("created_date").isin(dates) if dates else F.lit(False)
@@ -138,6 +133,16 @@ def incremental_gold(spark: SparkSession, source: str, root: str, checkpoint: st
     _run(page_stream(spark, source, fmt), handle, checkpoint)
 
 
+def compact_gold(spark: SparkSession, root: str) -> dict[str, tuple[int, int]]:
+    """Merge the saved sums of all arrivals; returns the number of files before and after.
+
+    The gold table itself always has one file a date.
+    """
+    gold = spark.read.parquet(f"{root.rstrip('/')}/gold")
+    n_gold = len(gold.inputFiles())
+    return {"state": _engagement_state(spark, root).compact(_author_sums), "gold": (n_gold, n_gold)}
+
+
 def read_incremental_gold(spark: SparkSession, root: str) -> DataFrame:
     gold = spark.read.parquet(f"{root.rstrip('/')}/gold")
     return gold.select(*[F.col(f.name).cast(f.dataType) for f in GOLD_DAILY.fields])
@@ -157,6 +162,10 @@ def _id_range(col="id"):
     return F.coalesce(F.shiftright(F.col(col).try_cast("long"), 50), F.lit(-1).cast("long"))
 
 
+def _emitted_posts(spark: SparkSession, root: str) -> BatchTable:
+    return BatchTable(spark, f"{root.rstrip('/')}/posts", ("id_range",))
+
+
 def streaming_post_dedup(spark: SparkSession, source: str, root: str, checkpoint: str, fmt="parquet"):
     """Append each post id once, with the first version to arrive.
 
@@ -165,7 +174,7 @@ def streaming_post_dedup(spark: SparkSession, source: str, root: str, checkpoint
     emitted by earlier batches are skipped with an anti-join.  Posts are
     stored by id range, and only the ranges that an arrival holds are read.
     """
-    out_root = f"{root.rstrip('/')}/posts"
+    emitted = _emitted_posts(spark, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         elements = posts.post_elements(batch).where(F.col("id").isNotNull())
@@ -176,21 +185,20 @@ def streaming_post_dedup(spark: SparkSession, source: str, root: str, checkpoint
         first = elements.groupBy("id").agg(
             F.min_by(F.struct("author_id", "created_at", "like_count", "fetched_at"), order).alias("v")
         ).select("id", "v.*", _id_range().alias("id_range"))
-        before = _earlier(spark, out_root, batch_id)
+        before = emitted.read(until=batch_id - 1)
         if before is not None:
             ids = posts.slim_elements(batch, ["id"])
             ranges = [r[0] for r in ids.select(_id_range()).distinct().collect()]  # at most 2**14
             before = before.where(F.col("id_range").isin(ranges))
             first = first.join(before.select("id"), "id", "left_anti")
-        first.select(*DEDUP_COLUMNS, "id_range").write.mode("overwrite").partitionBy("id_range").parquet(
-            _batch_dir(out_root, batch_id)
-        )
+        emitted.write(first.select(*DEDUP_COLUMNS, "id_range"), batch_id)
 
     _run(page_stream(spark, source, fmt), handle, checkpoint)
 
 
 def read_dedup(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(DEDUP_SCHEMA).parquet(f"{root.rstrip('/')}/posts").select(*DEDUP_COLUMNS)
+    rows = _emitted_posts(spark, root).read()
+    return spark.createDataFrame([], DEDUP_SCHEMA) if rows is None else rows.select(*DEDUP_COLUMNS)
 
 
 # -- hourly bars ---------------------------------------------------------------------------
@@ -210,27 +218,21 @@ def streaming_hourly_bars(
     bars of each touched day are then recomputed from that day's stored
     trades and that day's bar partition is replaced; other days stay.
     """
-    trades_root = f"{root.rstrip('/')}/trades"
+    trades = BatchTable(spark, f"{root.rstrip('/')}/trades", ("day",))
     bars_root = f"{root.rstrip('/')}/bars"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = bars.valid_trades(batch, instruments).withColumn("day", utc_day("ts"))
-        before = _earlier(spark, trades_root, batch_id)
+        days = [r[0] for r in batch.select(utc_day("ts")).distinct().collect()]  # at most one per day
+        before = trades.read(until=batch_id - 1)
         if before is not None:
-            days = [r[0] for r in batch.select(utc_day("ts")).distinct().collect()]
             before = before.where(F.col("day").isin(days))
             fresh = fresh.join(before.select("day", "trade_id"), ["day", "trade_id"], "left_anti")
-        fresh.select("day", "trade_id", "symbol", "ts", "price", "size").write.mode("overwrite").partitionBy(
-            "day"
-        ).parquet(_batch_dir(trades_root, batch_id))
-        # The touched days are this batch's partition values: at most one per day.
-        new = _stored(spark, _batch_dir(trades_root, batch_id))
-        if new is None:
+        trades.write(fresh.select("day", "trade_id", "symbol", "ts", "price", "size"), batch_id)
+        stored = trades.read(until=batch_id)
+        if stored is None:
             return
-        touched_days = [r[0] for r in new.select("day").distinct().collect()]
-        stored = spark.read.parquet(trades_root).where(
-            (F.col(BATCH) <= F.lit(batch_id)) & F.col("day").isin(touched_days)
-        )
+        stored = stored.where(F.col("day").isin(days))
         hourly = bars.hourly_bars(stored).withColumn("day", utc_day("bar_start"))
         sinks.replace_partitions(hourly, bars_root, ["day"])
 
