@@ -1,19 +1,26 @@
-"""Follow page cursor chains of search runs with pointer doubling.
+"""Follow page cursor chains of search runs by list ranking.
 
 A run is all pages landed for one (search_term, extract_date).  Its chain
 starts at the first page (null ``page_token``) of the latest fetch and
 moves to the page whose ``page_token`` equals the current page's
 ``meta.next_token``.  Walking a chain page by page would take as many
 joins as the longest chain, and grouping a run into one task would put a
-whole hot run on one executor.  Instead, jump tables ``J_k(u)`` (the page
-``2**k`` steps after ``u``) are built by self-joins, and the reached set
-doubles each round: after ``k`` rounds every page within ``2**k`` steps of
-the start is known with its position.  Rounds grow logarithmically with
-chain length and every step is a distributed equi-join.
+whole hot run on one executor.
+
+Instead the pages are sorted by run and fetch time over many tasks.  Each task
+strings its pages into segments, which is nearly the order they were fetched
+in, so there are few.  Only the segments are then ranked across tasks by
+pointer doubling, and the pages take their place from their segment.  Pages
+move twice, however long the chains are; the rounds handle segments alone.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import groupby
+
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,17 +52,70 @@ def chain_nodes(pages: DataFrame) -> DataFrame:
     return rows.groupBy(*RUN, "tok").agg(F.max("v").alias("v")).select(*RUN, "tok", "v.*")
 
 
-def posts_on_pages(pages: DataFrame, chain: DataFrame) -> DataFrame:
-    """The post ids on the pages of a replayed chain: run keys, ``page_no`` and ``id``.
+def posts_on_pages(pages: DataFrame, chain: DataFrame, field: str = "id") -> DataFrame:
+    """One field of the posts on the pages of a replayed chain: run keys, ``page_no`` and the field.
 
     Rows of ``pages`` that differ only in their posts count as one page, and
-    the greatest list of ids stands for it.
+    the greatest list of values stands for it.
     """
-    rows = pages.select(*RUN, "page_token", _version().alias("v"), F.col("data.id").alias("ids"))
+    rows = pages.select(*RUN, "page_token", _version().alias("v"), F.col(f"data.{field}").alias("ids"))
     taken = chain.select(*RUN, "page_token", "page_no", F.struct("fetched_at", "next_token", "result_count", "has_meta").alias("v"))
     same = [F.col(f"r.{c}").eqNullSafe(F.col(f"t.{c}")) for c in [*RUN, "page_token", "v"]]
     met = rows.alias("r").join(taken.alias("t"), same).groupBy(*[f"t.{c}" for c in RUN], "t.page_no").agg(F.max("r.ids").alias("ids"))
-    return met.select(*RUN, "page_no", F.explode("ids").alias("id"))
+    return met.select(*RUN, "page_no", F.explode("ids").alias(field))
+
+
+def string_together(tokens: list, following: list) -> tuple[list[int], list[int]]:
+    """Number of the segment of each page, and its place in it from 0.
+
+    ``following`` holds the token of each page's next page.  A segment begins
+    at a page that no other leads to; what then remains are circles.
+    """
+    at = {token: i for i, token in enumerate(tokens)}
+    after = [None if token is None else at.get(token) for token in following]
+    led_to = set(after)
+    segment, place = [-1] * len(tokens), [0] * len(tokens)
+    n = 0
+    for first in [i for i in range(len(tokens)) if i not in led_to] + list(range(len(tokens))):
+        i, steps = first, 0
+        while i is not None and segment[i] < 0:
+            segment[i], place[i] = n, steps
+            i, steps = after[i], steps + 1
+        n += steps > 0
+    return segment, place
+
+
+def _with_segments(nodes: DataFrame) -> DataFrame:
+    """Add ``segment`` (unique within the frame) and ``place`` to each page."""
+    order = [*RUN, "fetched_at", "tok"]
+    names = [*nodes.columns, "segment", "place"]
+    run_of = lambda row: (row["search_term"], row["extract_date"])
+
+    def strung(batches) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 33
+        held: list[dict] = []
+
+        def finished(rows: list[dict]) -> pa.RecordBatch:
+            nonlocal first
+            segments, places = string_together([row["tok"] for row in rows], [row["next_token"] for row in rows])
+            for row, segment, place in zip(rows, segments, places):
+                row |= {"segment": first + segment, "place": place}
+            first += max(segments) + 1
+            return pa.RecordBatch.from_pylist(rows, schema)
+
+        for batch in batches:
+            schema = pa.schema([*batch.schema, ("segment", pa.int64()), ("place", pa.int64())])
+            for run, rows in groupby(batch.to_pylist(), run_of):
+                if held and run_of(held[0]) != run:
+                    yield finished(held)
+                    held = []
+                held += rows
+        if held:
+            yield finished(held)
+
+    dealt = nodes.repartitionByRange(*order).sortWithinPartitions(*order)
+    wanted = nodes.select("*", F.lit(0).cast("long").alias("segment"), F.lit(0).cast("long").alias("place"))
+    return checkpoint(dealt.mapInArrow(strung, wanted.schema).select(*names))
 
 
 def replay_chain(spark: SparkSession, pages: DataFrame, max_pages: int | None = None) -> DataFrame:
@@ -63,78 +123,52 @@ def replay_chain(spark: SparkSession, pages: DataFrame, max_pages: int | None =
 
     Stops at a missing meta or cursor, a cursor that matches no page, a page
     already taken (a cycle), or after ``max_pages`` pages.  Returns the node
-    columns of :func:`chain_nodes` plus ``page_no`` and ``is_last``.  Each
-    jump table is checkpointed (it joins with itself); the reached set is
-    extended by one join per round and checkpointed once at the end.
+    columns of :func:`chain_nodes` plus ``page_no`` and ``is_last``.
     """
-    nodes = checkpoint(chain_nodes(pages))
-    longest = nodes.groupBy(*RUN).count().agg(F.max("count")).first()[0] or 0
-    limit = longest if max_pages is None else min(longest, max_pages)
-
-    # J_0: each node's successor token (only where the successor page exists).
-    succ = nodes.where(F.col("next_token").isNotNull()).select(*RUN, "tok", "next_token").alias("u").join(
-        nodes.where(F.col("tok").isNotNull()).select(*RUN, F.col("tok").alias("t")).alias("v"),
-        [F.col(f"u.{c}") == F.col(f"v.{c}") for c in RUN] + [F.col("u.next_token") == F.col("v.t")],
-    ).select(*[F.col(f"u.{c}") for c in RUN], F.col("u.tok").alias("tok"), F.col("v.t").alias("jump"))
-    jumps = [checkpoint(succ)]
-    # J_{k+1}(u) = J_k(J_k(u)): a self-join, checkpointed because it uses J_k twice.
-    while 2 ** len(jumps) < limit:
-        last = jumps[-1]
-        doubled = checkpoint(
-            last.alias("a")
-            .join(
-                last.alias("b"),
-                [F.col(f"a.{c}") == F.col(f"b.{c}") for c in RUN] + [F.col("a.jump") == F.col("b.tok")],
-            )
-            .select(*[F.col(f"a.{c}") for c in RUN], F.col("a.tok").alias("tok"), F.col("b.jump").alias("jump"))
-        )
-        if doubled.isEmpty():
-            break
-        jumps.append(doubled)
-
-    # Reached pages: round k adds, for every page reached so far at position p,
-    # the page 2**k steps further at p + 2**k.  A left join and an explode keep
-    # one reference to the previous round, so the plan grows linearly.
-    reached = nodes.where(F.col("tok").isNull()).select(*RUN, "tok", F.lit(1).alias("pos"))
-    for k, jump in enumerate(jumps):
-        stepped = reached.alias("r").join(
-            jump.alias("j"),
-            [F.col(f"r.{c}") == F.col(f"j.{c}") for c in RUN] + [F.col("r.tok").eqNullSafe(F.col("j.tok"))],
-            "left",
-        )
-        here = F.struct(F.col("r.tok").alias("tok"), F.col("r.pos").alias("pos"))
-        ahead = F.when(
-            F.col("j.jump").isNotNull(),
-            F.struct(F.col("j.jump").alias("tok"), (F.col("r.pos") + F.lit(2**k)).alias("pos")),
-        )
-        both = F.filter(F.array(here, ahead), lambda x: x.isNotNull())
-        reached = (
-            stepped.select(*[F.col(f"r.{c}") for c in RUN], F.explode(both).alias("p"))
-            .select(*RUN, "p.tok", "p.pos")
-            .where(F.col("pos") <= limit)
-        )
-
+    nodes = _with_segments(chain_nodes(pages))
+    # Where each segment leads: the segment and place of the page after its last one.
+    ends = nodes.groupBy(*RUN, "segment").agg(F.count("*").alias("size"), F.max_by("next_token", "place").alias("tok"))
+    targets = nodes.where("tok IS NOT NULL").select(*RUN, "tok", F.col("segment").alias("to"), F.col("place").alias("entry"))
+    # ``ahead`` is how many pages further the first page of the next segment would lie.
+    exits = ends.join(targets, [*RUN, "tok"]).select("segment", "to", "entry", (F.col("size") - F.col("entry")).alias("ahead"))
+    jumps = [checkpoint(exits)]
+    most = nodes.select(*RUN, "segment").distinct().groupBy(*RUN).count().agg(F.max("count")).first()[0] or 0
+    # A chain enters each segment once, and perhaps one a second time, before it repeats a page.
+    steps = most + 1 if max_pages is None else min(most + 1, max_pages)
+    while 2 ** len(jumps) < steps and not jumps[-1].isEmpty():
+        a, b = jumps[-1].alias("a"), jumps[-1].alias("b")
+        doubled = a.join(b, F.col("a.to") == F.col("b.segment"))
+        jumps.append(checkpoint(doubled.select("a.segment", "b.to", "b.entry", (F.col("a.ahead") + F.col("b.ahead")).alias("ahead"))))
+
+    # Entered segments with the position that their first page would have.
+    entered = nodes.where("tok IS NULL").select("segment", F.col("place").alias("entry"), F.lit(1).cast("long").alias("pos"))
+    for jump in jumps:
+        further = entered.alias("e").join(jump.alias("j"), "segment", "left")
+        here = F.struct("segment", F.col("e.entry").alias("entry"), "pos")
+        next_ = F.struct(F.col("to").alias("segment"), F.col("j.entry").alias("entry"), (F.col("pos") + F.col("ahead")).alias("pos"))
+        both = F.filter(F.array(here, F.when(F.col("to").isNotNull(), next_)), lambda x: x.isNotNull())
+        entered = further.select(F.inline(both))
+
+    # Dealt out anew, so that the pages of a long segment can be split over tasks.
+    reached = nodes.join(entered.repartition(F.rand(7)), "segment").where("place >= entry")
+    reached = reached.withColumn("pos", F.col("pos") + F.col("place"))
+    if max_pages is not None:
+        reached = reached.where(F.col("pos") <= max_pages)
     # Computed once here; the steps below read it three times.
-    reached = checkpoint(reached)
+    reached = checkpoint(reached.select(*RUN, "tok", "pos", "next_token", "has_meta", "result_count", "fetched_at"))
 
     # A page reached twice means a cycle: keep positions before the first repeat.
-    repeats = _first_repeat(reached)
-    kept = reached.join(repeats, RUN, "left").where(F.col("cut").isNull() | (F.col("pos") < F.col("cut"))).drop("cut")
-
+    kept = reached.join(_first_repeat(reached), RUN, "left").where("cut IS NULL OR pos < cut")
     last = kept.groupBy(*RUN).agg(F.max("pos").alias("last_pos"))
-    out = kept.alias("k").join(
-        nodes.alias("n"),
-        [F.col(f"k.{c}") == F.col(f"n.{c}") for c in RUN] + [F.col("k.tok").eqNullSafe(F.col("n.tok"))],
-    ).join(last.alias("l"), [F.col(f"k.{c}") == F.col(f"l.{c}") for c in RUN])
-    return out.select(
-        *[F.col(f"k.{c}") for c in RUN],
-        F.col("k.tok").alias("page_token"),
-        F.col("k.pos").cast("int").alias("page_no"),
-        "n.next_token",
-        "n.has_meta",
-        "n.result_count",
-        "n.fetched_at",
-        (F.col("k.pos") == F.col("l.last_pos")).alias("is_last"),
+    return kept.join(last, RUN).select(
+        *RUN,
+        F.col("tok").alias("page_token"),
+        F.col("pos").cast("int").alias("page_no"),
+        "next_token",
+        "has_meta",
+        "result_count",
+        "fetched_at",
+        (F.col("pos") == F.col("last_pos")).alias("is_last"),
     )
 
 

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestrata import sinks
-from lakestrata.functions.dates import created_date, iso_bounds_text
+from lakestrata.functions.dates import created_date, created_ts, iso_bounds_text, utc_day
 from lakestrata.operators import accounts, chains, engagement, forecast, graph, langid, objects, posts, sketches, trends
+from lakestrata.operators.author_days import AuthorDays
 from lakestrata.plans import posts as pipeline
 from lakestrata.schemas import COUNTERS, LANDED_PAGE, SILVER_POSTS
 from lakestrata.session import checkpoint, read_table, scratch_path, table_path
@@ -35,6 +36,32 @@ def latest_fields(spark: SparkSession, tables_dir: str, *fields: str) -> DataFra
     return posts.latest_fields(feed_pages(spark, tables_dir), fields)
 
 
+def active_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact number of different authors per calendar week, month and year and over all dates.
+
+    The posts are read once, into a small set of authors per date; all ranges
+    are answered from these sets.
+    """
+    dated = posts.slim_elements(feed_pages(spark, tables_dir), ["author_id", "created_at"])
+    summaries = AuthorDays(spark, scratch_path(spark, "author-days"))
+    summaries.add(dated.select(created_date("created_at").alias("created_date"), "author_id"), 0)
+    stored = summaries.days.read()
+    if stored is None:
+        return spark.createDataFrame([], "period string, first_day date, last_day date, n_authors long")
+    day, lengths = F.col("created_date"), {"week": "7 days", "month": "1 month", "year": "1 year"}
+    periods = [
+        F.struct(
+            F.lit(name).alias("period"),
+            F.date_trunc(name, day).cast("date").alias("first_day"),
+            (F.date_trunc(name, day) + F.expr(f"INTERVAL {length}") - F.expr("INTERVAL 1 day")).cast("date").alias("last_day"),
+        )
+        for name, length in lengths.items()
+    ]
+    ranges = stored.select("created_date").distinct().select(F.inline(F.array(*periods))).distinct()
+    whole = stored.select(F.lit("all").alias("period"), F.min(day).alias("first_day"), F.max(day).alias("last_day"))
+    return summaries.count(checkpoint(ranges.unionByName(whole)))
+
+
 # -- the layered pipeline ----------------------------------------------------
 
 
@@ -394,6 +421,38 @@ def run_chain_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def resume_cut_searches(spark: SparkSession, tables_dir: str, max_pages: int = 3) -> DataFrame:
+    """The request that fetches the missing rest of every search run that stopped before its end.
+
+    Runs stop at the page cap, or where a cursor or its page is missing.  The
+    source serves the newest posts first, so the rest lies before the oldest
+    post taken.
+    """
+    pages = feed_pages(spark, tables_dir)
+    chain = checkpoint(chains.replay_chain(spark, pages, max_pages))
+    tokens = pages.where("page_token IS NOT NULL").select(*chains.RUN, F.col("page_token").alias("next_token")).distinct()
+    last = chain.where("is_last").join(tokens.withColumn("known", F.lit(True)), [*chains.RUN, "next_token"], "left")
+    ends = last.select(
+        *chains.RUN,
+        F.col("page_no").alias("n_pages"),
+        (F.col("has_meta") & F.col("next_token").isNull()).alias("complete"),
+        F.coalesce("known", F.lit(False)).alias("known"),
+    )
+    times = chains.posts_on_pages(pages, chain, "created_at").select(*chains.RUN, created_ts("created_at").alias("ts"))
+    oldest = times.where(utc_day("ts") == F.col("extract_date")).groupBy(*chains.RUN).agg(F.min("ts").alias("oldest"))
+    cut = pages.select(*chains.RUN).distinct().join(ends, chains.RUN, "left").where("complete IS NOT TRUE")
+    second = F.pmod(F.unix_seconds("oldest"), F.lit(86400)) + 1  # the first whole second after the oldest post
+    clock = F.format_string("%02d:%02d:%02d", F.floor(second / 3600), F.floor(second / 60) % 60, second % 60)
+    within = F.concat(F.date_format("extract_date", "yyyy-MM-dd"), F.lit("T"), clock, F.lit(".00Z"))
+    return cut.join(oldest, chains.RUN, "left").select(
+        *chains.RUN,
+        F.when(F.col("known"), "page_cap").otherwise("lost_cursor").alias("reason"),
+        F.coalesce("n_pages", F.lit(0)).alias("n_pages"),
+        iso_bounds_text(F.col("extract_date")).alias("start_time"),
+        F.when(second < 86400, within).otherwise(iso_bounds_text(F.date_add("extract_date", 1))).alias("end_time"),
+    )
+
+
 # -- keyed silver table ---------------------------------------------------------
 
 

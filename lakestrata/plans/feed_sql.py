@@ -97,6 +97,25 @@ PREVIEW_FIRST_10_DAYS_SQL = f"""
 SELECT * FROM ({DAILY_ENGAGEMENT_SQL}) ORDER BY created_date ASC NULLS FIRST LIMIT 10
 """
 
+ACTIVE_AUTHORS_SQL = (
+    "WITH "
+    + _POSTS
+    + f""", dated AS (
+    SELECT author_id, {created_date_sql()} AS day FROM posts WHERE author_id IS NOT NULL
+), spans AS (
+    SELECT 'week' AS period, CAST(date_trunc('week', day) AS DATE) AS first_day,
+           CAST(date_trunc('week', day) + INTERVAL 6 DAY AS DATE) AS last_day, author_id FROM dated WHERE day IS NOT NULL
+    UNION ALL
+    SELECT 'month', CAST(date_trunc('month', day) AS DATE), last_day(day), author_id FROM dated WHERE day IS NOT NULL
+    UNION ALL
+    SELECT 'year', make_date(year(day), 1, 1), make_date(year(day), 12, 31), author_id FROM dated WHERE day IS NOT NULL
+    UNION ALL
+    SELECT 'all', (SELECT min(day) FROM dated), (SELECT max(day) FROM dated), author_id FROM dated WHERE day IS NOT NULL
+)
+SELECT period, first_day, last_day, count(DISTINCT author_id) AS n_authors FROM spans GROUP BY ALL
+"""
+)
+
 SILVER_POSTS_SQL = (
     "WITH "
     + _POSTS
@@ -389,7 +408,7 @@ nodes AS (
     FROM (
         SELECT search_term, extract_date, page_token, meta.next_token AS next_token,
                meta IS NOT NULL AS has_meta, meta.result_count AS result_count,
-               list_transform(data, lambda x: x.id) AS post_ids,
+               list_transform(data, lambda x: {field}) AS post_ids,
                row_number() OVER (
                    PARTITION BY search_term, extract_date, page_token
                    ORDER BY fetched_at DESC, meta.next_token DESC NULLS LAST,
@@ -400,10 +419,11 @@ nodes AS (
 )"""
 
 
-def _chain(max_pages: int) -> str:
+def _chain(max_pages: int, field: str = "x.id") -> str:
+    """Pages taken by each run; ``post_ids`` holds the field of their posts."""
     return (
         "WITH RECURSIVE "
-        + _NODES
+        + _NODES.replace("{field}", field)
         + f""", chain AS (
     SELECT search_term, extract_date, page_token, next_token, has_meta, result_count, post_ids,
            1 AS page_no, [page_token] AS seen
@@ -434,6 +454,34 @@ SELECT search_term, extract_date, CAST(page_no AS INTEGER) AS page_no, unnest(po
 """
 )
 
+CUT_SEARCHES_AFTER_3_PAGES_SQL = (
+    _chain(3, "x.created_at")
+    + f""", times AS (
+    SELECT search_term, extract_date, {created_ts_sql('c')} AS ts
+    FROM (SELECT search_term, extract_date, unnest(post_ids) AS c FROM chain)
+), oldest AS (
+    SELECT search_term, extract_date, date_trunc('second', min(ts) AT TIME ZONE 'UTC') + INTERVAL 1 SECOND AS cut
+    FROM times WHERE CAST(ts AT TIME ZONE 'UTC' AS DATE) = extract_date GROUP BY ALL
+), ends AS (
+    SELECT search_term, extract_date, max(page_no) AS n_pages FROM chain GROUP BY ALL
+), last AS (
+    SELECT c.* FROM chain c JOIN ends e ON c.search_term = e.search_term AND c.extract_date = e.extract_date
+        AND c.page_no = e.n_pages
+)
+SELECT r.search_term, r.extract_date,
+       CASE WHEN EXISTS (SELECT 1 FROM feed_pages f WHERE f.search_term = r.search_term
+                         AND f.extract_date = r.extract_date AND f.page_token = l.next_token)
+            THEN 'page_cap' ELSE 'lost_cursor' END AS reason,
+       CAST(coalesce(l.page_no, 0) AS INTEGER) AS n_pages,
+       strftime(r.extract_date, '%Y-%m-%d') || 'T00:00:00.00Z' AS start_time,
+       strftime(coalesce(o.cut, r.extract_date + INTERVAL 1 DAY), '%Y-%m-%dT%H:%M:%S') || '.00Z' AS end_time
+FROM (SELECT DISTINCT search_term, extract_date FROM feed_pages) r
+LEFT JOIN last l USING (search_term, extract_date)
+LEFT JOIN oldest o USING (search_term, extract_date)
+WHERE l.page_no IS NULL OR NOT l.has_meta OR l.next_token IS NOT NULL
+"""
+)
+
 RUN_CHAIN_HEALTH_SQL = (
     _chain(1000000)
     + """, last AS (

@@ -47,6 +47,8 @@ CASES = {
     "replay_paged_search": (feed_reports.replay_paged_search, sql.REPLAY_FIRST_100_PAGES_SQL),
     "cap_pages": (feed_reports.cap_pages, sql.POSTS_ON_FIRST_3_PAGES_SQL),
     "run_chain_health": (feed_reports.run_chain_health, sql.RUN_CHAIN_HEALTH_SQL),
+    "resume_cut_searches": (feed_reports.resume_cut_searches, sql.CUT_SEARCHES_AFTER_3_PAGES_SQL),
+    "active_authors": (feed_reports.active_authors, sql.ACTIVE_AUTHORS_SQL),
     "reply_graph_components": (feed_reports.reply_graph_components, sql.REPLY_COMPONENTS_SQL),
     "insert_values": (catalog.insert_values, csql.LABELS_WITH_INSTRUMENTS_SQL),
     "drop_table": (catalog.drop_table, csql.DROPPED_EXTERNAL_TABLE_SQL),
