@@ -15,9 +15,11 @@ the memory of a Python worker.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -130,3 +132,44 @@ def landed_rows(objects: DataFrame) -> DataFrame:
         "object_key",
         "truncated",
     )
+
+
+JSON_TYPES = {str: "string", bool: "boolean", int: "number", float: "number", dict: "object", list: "array", type(None): "null"}
+
+
+def field_types(value, path: str = "") -> Iterator[tuple[str, str]]:
+    """Path and JSON type of every field below a decoded value, those inside arrays included."""
+    if isinstance(value, dict):
+        for name, inner in value.items():
+            below = f"{path}.{name}" if path else name
+            yield below, JSON_TYPES[type(inner)]
+            yield from field_types(inner, below)
+    elif isinstance(value, list):
+        for inner in value:
+            yield from field_types(inner, f"{path}[]")
+
+
+def provider_fields(objects: DataFrame) -> DataFrame:
+    """Every field that occurs in the complete pages, per landing date and JSON type as sent.
+
+    ``n_values`` counts the values, ``n_pages`` the pages with at least one.
+    No list of expected fields applies.  An absent field is not a null.
+    """
+
+    def listed(batches) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values, pages = Counter(), Counter()
+            for date, body in zip(batch.column("extract_date").to_pylist(), batch.column("body").to_pylist()):
+                for page in split_concatenated(body)[0]:
+                    found = Counter((date, *field) for field in field_types(json.loads(page)))
+                    values += found
+                    pages.update(found.keys())
+            dates, paths, types = zip(*values) if values else ((), (), ())
+            columns = [pa.array(dates, pa.date32()), pa.array(paths, pa.string()), pa.array(types, pa.string())]
+            columns += [pa.array([counts[key] for key in values], pa.int64()) for counts in (values, pages)]
+            yield pa.RecordBatch.from_arrays(columns, ["extract_date", "path", "json_type", "n_values", "n_pages"])
+
+    schema = "extract_date date, path string, json_type string, n_values long, n_pages long"
+    found = objects.select("extract_date", "body").mapInArrow(listed, schema)
+    totals = [F.sum(name).alias(name) for name in ("n_values", "n_pages")]
+    return found.groupBy("extract_date", "path", "json_type").agg(*totals)

@@ -154,16 +154,16 @@ def latest_posts(elements: DataFrame) -> DataFrame:
 def latest_fields(pages: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The latest version of each post reduced to ``id``, counters, search term, fetch time and ``fields``.
 
-    Equal to those columns of :func:`latest_posts`.  Equal rows are dropped
-    first and versions are ranked without texts.  Only where the best
+    Equal to those columns of :func:`latest_posts`.  Versions are ranked
+    without texts, and equal rows are dropped among the best.  Only where the best
     versions of an id still differ in these columns are the whole elements
     of those ids read, for the text to settle the tie.
     """
     wanted = ["id", *COUNTERS, *[c for c in fields if c not in COUNTERS]]
-    seen = slim_elements(pages, wanted, ["search_term", "fetched_at"]).where(F.col("id").isNotNull()).distinct()
+    seen = slim_elements(pages, wanted, ["search_term", "fetched_at"]).where(F.col("id").isNotNull())
     counters = [F.col(c).desc_nulls_last() for c in ("like_count", "retweet_count", "reply_count", "quote_count")]
     best = Window.partitionBy("id").orderBy(F.col("fetched_at").desc_nulls_first(), *counters, "search_term")
-    top = checkpoint(seen.withColumn("_rank", F.rank().over(best)).where("_rank = 1").drop("_rank"))
+    top = checkpoint(seen.withColumn("_rank", F.rank().over(best)).where("_rank = 1").drop("_rank").distinct())
     tied = top.groupBy("id").count().where("count > 1").select("id")
     if tied.isEmpty():
         return top

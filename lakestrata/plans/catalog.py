@@ -227,16 +227,73 @@ def set_schema_comment(spark: SparkSession, name: str, comment: str) -> None:
 def change_schema_comment(
     spark: SparkSession, tables_dir: str, schema: str = "bronze", comment: str = "the feed's \"raw\" pages, città \\ day"
 ) -> DataFrame:
-    """Change a layer schema's comment; report both comments and the rows its page table still has."""
+    """Change a layer schema's comment; report both comments and the rows its page table still has.
+
+    A schema or page table that existed before is left as it was found.
+    """
     with layer_catalog(spark) as created:
-        if "bronze" in created:
+        declared = not spark.catalog.tableExists("bronze.feed_pages")
+        if declared:
             declare_feed_pages(spark, tables_dir)
         old = schema_comment(spark, schema)
-        set_schema_comment(spark, schema, comment)
-        row = (schema.lower(), old, schema_comment(spark, schema), spark.table("bronze.feed_pages").count())
+        try:
+            set_schema_comment(spark, schema, comment)
+            row = (schema.lower(), old, schema_comment(spark, schema), spark.table("bronze.feed_pages").count())
+        finally:
+            if schema not in created and schema.lower() in _existing_schemas(spark):
+                set_schema_comment(spark, schema, old or "")
+            if declared and "bronze" not in created:
+                spark.sql("DROP TABLE `bronze`.`feed_pages`")
     return spark.createDataFrame([row], "namespace string, old_comment string, new_comment string, n_rows bigint")
 
 
+STEWARD = "the feed's \"raw\" team, città \\ day"
+
+
+def set_schema_properties(spark: SparkSession, name: str, properties: dict[str, str]) -> None:
+    """Set some properties of an existing schema; its others, its comment and its tables stay."""
+    pairs = ", ".join(f"'{_sql_text(key)}' = '{_sql_text(value)}'" for key, value in properties.items())
+    spark.sql(f"ALTER SCHEMA {_quote(name)} SET DBPROPERTIES ({pairs})")
+
+
+def schema_properties_of(spark: SparkSession, name: str) -> dict[str, str]:
+    """All properties of a schema, as the catalog holds them.
+
+    ``DESCRIBE SCHEMA`` joins them into one text that can't be taken apart again.
+    """
+    catalog = spark._jsparkSession.sessionState().catalogManager().currentCatalog()
+    names = spark.sparkContext._gateway.new_array(spark._jvm.java.lang.String, 1)
+    names[0] = name
+    return dict(catalog.loadNamespaceMetadata(names))
+
+
+def load_pages(spark: SparkSession, pages: DataFrame, table: str) -> None:
+    """Append landed pages to a table and record on its schema which dates it holds."""
+    pages.write.mode("append").saveAsTable(table)
+    first, last, n = spark.table(table).agg(F.min("extract_date"), F.max("extract_date"), F.count("*")).first()
+    dates = {"first_date": first, "last_date": last} if first else {}
+    set_schema_properties(spark, table.split(".")[0], {**{key: str(day) for key, day in dates.items()}, "n_pages": str(n)})
+
+
+def schema_properties(spark: SparkSession, tables_dir: str, split_date: str = "2024-03-01") -> DataFrame:
+    """Who looks after each layer and which dates its pages cover, kept up to date over two loads.
+
+    Needs a session without layer schemas of its own, since it would change their properties.
+    """
+    if existing := _existing_schemas(spark) & set(LAYER_COMMENTS):
+        raise ValueError(f"schemas {sorted(existing)} exist already")
+    pages = feed_reports.feed_pages(spark, tables_dir)
+    early = F.col("extract_date") < F.lit(split_date).cast("date")
+    with layer_catalog(spark) as created:
+        for name in created:
+            set_schema_properties(spark, name, {"steward": STEWARD})
+        for load in (pages.where(early), pages.where(~early)):
+            load_pages(spark, load, "bronze.feed_pages")
+        named = ("steward", "first_date", "last_date", "n_pages")
+        rows = [(name, key, value) for name in created for key, value in schema_properties_of(spark, name).items() if key in named]
+    return spark.createDataFrame(rows, "namespace string, property string, value string")
+
+
 # -- external tables -----------------------------------------------------------
 
 

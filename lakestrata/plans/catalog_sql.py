@@ -23,3 +23,12 @@ LAYER_SCHEMA_COMMENTS_SQL = """
 SELECT * FROM (VALUES ('bronze', 'raw landed data'), ('silver', 'flattened tables'), ('gold', 'aggregates'))
     AS t(namespace, comment)
 """
+
+# The steward's text is the one that the job stores.
+LAYER_PROPERTIES_SQL = r"""
+SELECT namespace, 'steward' AS property, 'the feed''s "raw" team, città \ day' AS value
+FROM (VALUES ('bronze'), ('silver'), ('gold')) AS layers(namespace)
+UNION ALL SELECT 'bronze', 'first_date', strftime(min(extract_date), '%Y-%m-%d') FROM feed_pages
+UNION ALL SELECT 'bronze', 'last_date', strftime(max(extract_date), '%Y-%m-%d') FROM feed_pages
+UNION ALL SELECT 'bronze', 'n_pages', CAST(count(*) AS VARCHAR) FROM feed_pages
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lakestrata import sinks
 from lakestrata.functions.dates import created_date, created_ts, iso_bounds_text, utc_day
-from lakestrata.operators import accounts, chains, engagement, forecast, graph, langid, objects, posts, sketches, trends
+from lakestrata.operators import accounts, chains, engagement, forecast, graph, intervals, langid, objects, posts, sketches, text_search, trends
 from lakestrata.operators.author_days import AuthorDays
 from lakestrata.plans import posts as pipeline
 from lakestrata.schemas import COUNTERS, LANDED_PAGE, SILVER_POSTS
@@ -62,6 +62,44 @@ def active_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.count(checkpoint(ranges.unionByName(whole)))
 
 
+def engagement_by_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts and likes of each reporting window: weeks, months and each day's last 30 days.
+
+    The windows overlap and differ in length; a post counts in each that holds its date.
+    """
+    dated = latest_fields(spark, tables_dir, "created_at").select(created_date("created_at").alias("day"), "like_count")
+    daily = checkpoint(dated.dropna(subset=["day"]).groupBy("day").agg(F.count("*").alias("posts"), F.sum("like_count").alias("likes")))
+    spans = {"week": "7 days", "month": "1 month"}
+    kinds = [
+        F.struct(
+            F.lit(name).alias("kind"),
+            F.date_trunc(name, "day").cast("date").alias("first_day"),
+            (F.date_trunc(name, "day") + F.expr(f"INTERVAL {length}") - F.expr("INTERVAL 1 day")).cast("date").alias("last_day"),
+        )
+        for name, length in spans.items()
+    ]
+    trailing = F.struct(F.lit("last_30_days").alias("kind"), F.date_sub("day", 29).alias("first_day"), F.col("day").alias("last_day"))
+    windows = daily.select(F.inline(F.array(*kinds, trailing))).distinct()
+    tagged = intervals.assign_windows(daily, windows, "day", "first_day", "last_day")
+    return tagged.groupBy(*windows.columns).agg(F.sum("posts").alias("n_posts"), F.sum("likes").alias("n_likes"))
+
+
+def search_posts(spark: SparkSession, tables_dir: str, queries: list[str] | None = None) -> DataFrame:
+    """The ten most relevant posts for each query, from a stored word index of all posts.
+
+    By default each search term is a query, alone and with common words of two languages.
+    """
+    index = scratch_path(spark, "word-index")
+    text_search.write_index(latest_versions(spark, tables_dir).select("id", "text"), index)
+    if queries is None:
+        term = F.col("search_term")
+        asked = F.array(term, F.concat(term, F.lit(" the new")), F.concat(term, F.lit(" de la")))
+        wanted = feed_pages(spark, tables_dir).select("search_term").distinct().select(F.explode(asked).alias("query"))
+    else:
+        wanted = spark.createDataFrame([(query,) for query in queries], "query string")
+    return text_search.search(spark, index, wanted)
+
+
 # -- the layered pipeline ----------------------------------------------------
 
 
@@ -375,6 +413,11 @@ def recover_concatenated_pages(spark: SparkSession, tables_dir: str) -> DataFram
     return objects.recovered_posts(read_table(spark, tables_dir, "feed_objects"))
 
 
+def provider_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field that the provider sent, per landing date and JSON type."""
+    return objects.provider_fields(read_table(spark, tables_dir, "feed_objects"))
+
+
 def object_page_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Paging cursor and result count of every complete page in raw objects."""
     return objects.page_tokens(read_table(spark, tables_dir, "feed_objects"))

@@ -398,6 +398,46 @@ FROM latest l LEFT JOIN feed_accounts a ON a.id = l.author_id
 """
 )
 
+ENGAGEMENT_BY_WINDOW_SQL = (
+    "WITH "
+    + _LATEST
+    + f""", dated AS (SELECT {created_date_sql()} AS day, like_count FROM latest),
+days AS (SELECT DISTINCT day FROM dated WHERE day IS NOT NULL),
+windows AS (
+    SELECT 'week' AS kind, CAST(date_trunc('week', day) AS DATE) AS first_day,
+           CAST(date_trunc('week', day) + INTERVAL 6 DAY AS DATE) AS last_day FROM days
+    UNION SELECT 'month', CAST(date_trunc('month', day) AS DATE), last_day(day) FROM days
+    UNION SELECT 'last_30_days', day - 29, day FROM days
+)
+SELECT kind, first_day, last_day, count(*) AS n_posts, CAST(sum(like_count) AS BIGINT) AS n_likes
+FROM windows JOIN dated ON day BETWEEN first_day AND last_day GROUP BY ALL
+"""
+)
+
+BEST_POSTS_PER_QUERY_SQL = (
+    "WITH "
+    + _LATEST
+    + r""", split AS (
+    SELECT id, regexp_extract_all(lower(text), '[\p{L}\p{Nd}\p{M}]+') AS words FROM latest WHERE text IS NOT NULL
+), totals AS (SELECT count(*) AS n_texts, sum(len(words)) / count(*) AS mean_words FROM split),
+postings AS (
+    SELECT word, id, n_words, count(*) AS n
+    FROM (SELECT id, len(words) AS n_words, unnest(words) AS word FROM split) GROUP BY ALL
+), spread AS (SELECT word, count(*) AS n_with FROM postings GROUP BY word),
+asked AS (
+    SELECT DISTINCT search_term || more AS query,
+           unnest(regexp_extract_all(lower(search_term || more), '[\p{L}\p{Nd}\p{M}]+')) AS word
+    FROM feed_pages, (VALUES (''), (' the new'), (' de la')) AS t(more)
+), found AS (
+    SELECT query, id, round(sum(ln(1 + (n_texts - n_with + 0.5) / (n_with + 0.5))
+                                * 2.2 * n / (n + 0.3 + 0.9 * n_words / mean_words)), 6) AS score
+    FROM asked JOIN postings USING (word) JOIN spread USING (word), totals GROUP BY query, id
+)
+SELECT query, CAST(row_number() OVER (PARTITION BY query ORDER BY score DESC, id) AS INTEGER) AS rank, id, score
+FROM found QUALIFY row_number() OVER (PARTITION BY query ORDER BY score DESC, id) <= 10
+"""
+)
+
 # -- cursor chains ---------------------------------------------------------------------
 
 # One node per (run, page token): the latest fetched row; the start page is the
