@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 from html import unescape
 
 import pyarrow as pa
@@ -23,7 +24,8 @@ from lakestrata.llm.batches import slices, texts_of
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|noscript|template|textarea|svg|iframe|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)"
+    # Quotes count after an equals sign only, and only if they close; a "<" outside them is no part of a tag.
+    r"|<(?P<close>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attributes>(?:=\s*(?:\"[^\"<>]*\"|'[^'<>]*'|(?:\"[^\"]*\"|'[^']*')(?=[\s/>]))|[^<>])*+)(?:>|\Z)"
     r"|<[!?/][^>]*(?:>|\Z)",
     re.S | re.I,
 )
@@ -36,12 +38,14 @@ OUTSIDE = frozenset("nav footer aside form head button select dialog menu".split
 MAIN = frozenset("article main".split())
 # Words in class, id and role attributes of what surrounds an article.
 AROUND = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|login|masthead|menu|"
+    r"(?:^|[\s_=\"'-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|login|masthead|menu|"
     r"modal|nav|navbar|navigation|newsletter|notice|pager|pagination|popup|promo\w*|recommended|related|reply|replies|"
-    r"search|share|sharing|sidebar|signup|skip|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])",
+    r"search|share|sharing|sidebar|signup|skip|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_\"'-])",
     re.I,
 )
-NAMING = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+REMARKS = re.compile(r"comment|disqus|repl(?:y|ies)", re.I)
+ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))")
+NAMING = frozenset(("class", "id", "role"))
 # Frequent function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
     "the of and to in is that it for was on are as with be by this from or an not have at "
@@ -53,25 +57,69 @@ STOP_WORDS = frozenset(
 GOOD, BAD, OPEN = "good", "bad", "open"
 
 
+@dataclass
+class Mark:
+    """An element whose tag or name says that it lies around the article, and the text in it.
+
+    A name or a form can also belong to a wrapper of the whole page, or to the
+    article itself; such a mark is ``loose``.
+    """
+
+    loose: bool
+    size: int = 0
+    main_size: int = 0
+
+
 @dataclass
 class Block:
     """Text between two block-level tags."""
 
-    outside: bool
+    marks: tuple[Mark, ...]
     main: bool
     heading: bool
+    paragraph: bool
+    outside: bool = False
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
-    @property
+    @cached_property
     def text(self) -> str:
         return " ".join(unescape("".join(self.parts)).split())
 
 
+def mark_of(tag: str, attributes: str, main: bool) -> Mark | None:
+    """The mark of an element, if it has one."""
+    if tag in OUTSIDE or tag == "header" and not main:
+        return Mark(loose=tag == "form")
+    if tag in ("html", "body") or not AROUND.search(attributes):
+        return None
+    named = " ".join(" ".join(values) for name, *values in ATTRIBUTE.findall(attributes) if name.lower() in NAMING)
+    return Mark(loose=not REMARKS.search(named)) if AROUND.search(named) else None
+
+
+def settle(blocks: list[Block]) -> None:
+    """Decide which blocks lie outside the article.
+
+    A loose mark over more than half of the text (of article elements, where
+    the page has any) can't be around the article and does not count.
+    """
+    for block in blocks:
+        size = len(block.text)
+        for mark in block.marks:
+            mark.size += size
+            mark.main_size += size * block.main
+    firm = [block for block in blocks if all(mark.loose for mark in block.marks)]
+    total, main = (sum(len(block.text) for block in chosen) for chosen in (firm, [block for block in firm if block.main]))
+    for block in blocks:
+        block.outside = any(
+            not mark.loose or (2 * mark.main_size <= main if main else 2 * mark.size <= total) for mark in block.marks
+        )
+
+
 def blocks_of(html: str) -> list[Block]:
     """The non-empty blocks of a page, in order."""
     blocks: list[Block] = []
-    stack: list[tuple[str, bool, bool]] = []  # open block-level elements: tag, outside, main
+    stack: list[tuple[str, tuple[Mark, ...], bool]] = []  # open block-level elements: tag, marks, main
     links, heading, fresh, at = 0, False, True, 0
 
     def add(text: str) -> None:
@@ -79,8 +127,8 @@ def blocks_of(html: str) -> list[Block]:
         if not text:
             return
         if fresh:
-            outside, main = stack[-1][1:] if stack else (False, False)
-            blocks.append(Block(outside, main, heading))
+            tag, marks, main = stack[-1] if stack else ("", (), False)
+            blocks.append(Block(marks, main, heading, tag == "p"))
             fresh = False
         blocks[-1].parts.append(text)
         if links:
@@ -110,12 +158,13 @@ def blocks_of(html: str) -> list[Block]:
             continue
         if tag == "p" and stack and stack[-1][0] == "p":
             stack.pop()
-        outside, main = stack[-1][1:] if stack else (False, False)
-        named = " ".join(" ".join(filter(None, found)) for found in NAMING.findall(match["attributes"]))
-        around = tag in OUTSIDE or tag == "header" and not main or bool(named and tag != "body" and AROUND.search(named))
-        stack.append((tag, outside or around, main or tag in MAIN))
+        _, marks, main = stack[-1] if stack else ("", (), False)
+        mark = mark_of(tag, match["attributes"], main)
+        stack.append((tag, (*marks, mark) if mark else marks, main or tag in MAIN))
     add(html[at:])
-    return [block for block in blocks if block.text]
+    blocks = [block for block in blocks if block.text]
+    settle(blocks)
+    return blocks
 
 
 def decide(block: Block, has_main: bool) -> str:
@@ -124,7 +173,7 @@ def decide(block: Block, has_main: bool) -> str:
         return BAD
     text = block.text
     words = text.lower().split()
-    if block.linked > 0.5 * len(text) and not (has_main and block.heading):
+    if block.linked > 0.5 * len(text) and not (has_main and (block.heading or block.paragraph)):
         return BAD if len(words) < 30 or not has_main else OPEN
     stop_words = sum(word.strip(".,;:!?\"'()") in STOP_WORDS for word in words) / len(words)
     if len(text) >= 70 and stop_words >= 0.2:

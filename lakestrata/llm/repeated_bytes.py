@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from lakestrata.llm.batches import bytes_of, slices
 from lakestrata.llm.repeated_words import anchor_rows, grouped, lists_of
-from lakestrata.llm.running_hash import RunningHash
+from lakestrata.llm.running_hash import CODES, RunningHash
 
 SLICE = 1 << 20
 SHARD = 256 << 10
@@ -46,7 +46,7 @@ class TextBytes:
         self.counts = np.array([len(text) for text in texts], np.int64)
         self.firsts = np.cumsum(self.counts) - self.counts
         self.text = np.repeat(np.arange(len(texts)), self.counts)
-        self.hashes = RunningHash(self.data)
+        self.hashes = RunningHash(CODES[self.data])
 
     def choices(self, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start of every window inside a text, its anchor's position and hash."""
@@ -54,17 +54,20 @@ class TextBytes:
         if total < window:
             return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         hashes = self.hashes.of(np.arange(total - length + 1), np.arange(length, total + 1))
-        # The position in the low bits makes the leftmost of equal anchors the smallest.
-        bits = np.uint64(total.bit_length())
-        packed = (hashes >> bits << bits) | np.arange(len(hashes), dtype=np.uint64)
+        # The place within a block in the low bits makes the leftmost of equal anchors the smallest.
         width = window - length + 1
+        bits = np.uint64(width.bit_length())
+        packed = (hashes >> bits << bits) | np.arange(len(hashes), dtype=np.uint64) % np.uint64(width)
         blocks = np.full((-(-len(packed) // width) + 1, width), np.iinfo(np.uint64).max)
         blocks.ravel()[: len(packed)] = packed
         ahead = np.minimum.accumulate(blocks, axis=1).ravel()
         behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
         starts = np.flatnonzero((self.firsts + self.counts)[self.text[: total - window + 1]] - window >= np.arange(total - window + 1))
-        lowest = np.minimum(behind[starts], ahead[starts + width - 1])
-        at = (lowest & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+        # A window ends in its first block or in the next one; the choice depends on its bytes alone.
+        left, right, last = behind[starts], ahead[starts + width - 1], starts + width - 1
+        first = left >> bits <= right >> bits
+        place = (np.where(first, left, right) & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+        at = np.where(first, starts, last) // width * width + place
         return starts, at, hashes[at].view(np.int64)
 
     def anchors(self, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -290,7 +293,7 @@ def _single_windows(pieces: list[tuple[bytes, int, int]], window: int) -> pa.Rec
     total = len(texts.data)
     at = np.flatnonzero(np.arange(total) + window <= (texts.firsts + texts.counts)[texts.text])
     hashes = texts.hashes.of(at, at + window).view(np.int64)
-    others = RunningHash(texts.data[::-1]).of(total - at - window, total - at).view(np.int64)
+    others = RunningHash(CODES[texts.data[::-1]]).of(total - at - window, total - at).view(np.int64)
     docs, places = (np.array(column, np.int64)[texts.text[at]] for column in list(zip(*pieces))[1:])
     places += at - texts.firsts[texts.text[at]]
     order = np.lexsort((others, hashes))

@@ -5,7 +5,9 @@ at word positions whose remainder modulo 13 is 0, 1, 3 or 9.  These remainders
 are a difference cover: for any two positions there is one common shift below
 13 that takes both into the cover, so two equal windows always share an equal
 anchor at the same offset.  Only around anchors that occur more than once are
-windows formed, from the anchor outwards, and compared in full.
+windows formed, from the anchor outwards, and compared by all their words.
+
+Words are compared by 64-bit hashes, and windows by a hash of those.
 
 What a task finds more than once in its own batch of texts leaves it as one
 row, so a passage that very many documents share does not gather in one task
@@ -18,15 +20,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakestrata.llm.batches import bytes_of, slices
-from lakestrata.llm.running_hash import RunningHash
+from lakestrata.llm.running_hash import CODES, RunningHash
 
 PERIOD = 13
 COVER = np.isin(np.arange(PERIOD), (0, 1, 3, 9))
 SLICE = 2 << 20
+LONG_WORD = 256  # bytes; a running hash is safe up to here
 
 
 class Words:
@@ -42,11 +46,14 @@ class Words:
         self.text = np.repeat(np.arange(len(texts)), self.counts)
         self.place = np.arange(len(self.text)) - self.firsts[self.text]
         self.left = self.counts[self.text] - self.place  # words from here to the end of the text
-        self.hashes = RunningHash(self.data)
+        words = RunningHash(CODES[self.data]).of(self.starts, self.ends)
+        for i in np.flatnonzero(self.ends - self.starts > LONG_WORD).tolist():
+            words[i] = xxhash.xxh64_intdigest(self.data[self.starts[i] : self.ends[i]].tobytes())
+        self.hashes = RunningHash(words)
 
     def hash(self, at: np.ndarray, length: int) -> np.ndarray:
         """Hashes of ``length`` words from each position, as int64."""
-        return self.hashes.of(self.starts[at], self.ends[at + length - 1]).view(np.int64)
+        return self.hashes.of(at, at + length).view(np.int64)
 
     def anchors(self, window: int) -> tuple[np.ndarray, np.ndarray]:
         """Positions and hashes of the anchors of texts that hold a window."""

@@ -1,4 +1,4 @@
-"""Hashes of any stretches of a byte sequence from one running sum."""
+"""Hashes of any stretches of a sequence of codes from one running sum."""
 
 from __future__ import annotations
 
@@ -24,15 +24,17 @@ def powers(base: int, n: int) -> np.ndarray:
 class RunningHash:
     """Equal stretches have equal hashes wherever they lie, in any process.
 
-    Different stretches differ with a probability of one in 2**64 or so.
+    Different stretches of up to some hundred codes share one about once in
+    2**64 pairs.  Much longer ones can be made up so that they always do: some
+    of 1,024 codes that differ in a regular pattern.
     """
 
-    def __init__(self, data: np.ndarray):
-        self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(CODES[data] * powers(BASE, len(data))[: len(data)], out=self.sums[1:])
+    def __init__(self, codes: np.ndarray):
+        self.sums = np.zeros(len(codes) + 1, np.uint64)
+        np.cumsum(codes * powers(BASE, len(codes))[: len(codes)], out=self.sums[1:])
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """The hash of the bytes from each start up to its end."""
+        """The hash of the codes from each start up to its end."""
         back = powers(pow(BASE, -1, 1 << 64), len(self.sums))
         x = (self.sums[ends] - self.sums[starts]) * back[starts]
         x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)

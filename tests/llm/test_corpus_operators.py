@@ -201,6 +201,29 @@ def test_repeated_words(docs, texts):
     assert by_id(repeated_words.remove_repeated_words(docs.unionByName(docs))) == expected
 
 
+def test_long_words_of_a_regular_pattern_are_told_apart(spark):
+    # Made up so that sums of powers modulo 2**64 are equal: the letters follow the parity of the place's bits.
+    parity = [bin(i).count("1") % 2 for i in range(2048)]
+    pair = ["".join("ab"[bit ^ turned] for bit in parity) for turned in (0, 1)]
+    rest = " ".join(f"w{i}" for i in range(19))
+    rows = spark.createDataFrame([(i, f"{word} {rest}") for i, word in enumerate([*pair, pair[0]])], "doc_id long, text string")
+    found = by_id(repeated_words.remove_repeated_words(rows))
+    assert [found[i][2] for i in range(3)] == [0, 0, 20]
+
+
+def test_anchors_do_not_depend_on_what_lies_around():
+    rng = random.Random(9)
+    passages = [bytes(rng.choices(b"ab", k=200)) for _ in range(40)] + [b"a" * 200, b"ab" * 100]
+    for passage in passages:
+        chosen = set()
+        for before in (0, 1, 57, 3000):
+            text = repeated_bytes.TextBytes([bytes(rng.choices(b"abc", k=before)), passage, b"x" * before])
+            starts, at, hashes = text.choices(200)
+            own = np.flatnonzero(starts == before)[0]
+            chosen.add((int(at[own]) - before, int(hashes[own])))
+        assert len(chosen) == 1
+
+
 def test_repeated_bytes(docs, texts):
     contents = {i: (text or "").encode() for i, text in texts}
     counts = Counter(x[k : k + 200] for x in contents.values() for k in range(len(x) - 199))
@@ -347,6 +370,32 @@ def test_pages_without_article_element_or_known_stop_words_keep_their_text():
     assert page_text.main_text(around.format(f"<p>{long}</p>{paragraphs}")) == " ".join([long.strip(), *short])
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<body><div class='layout sidebar-right'><article><p>{}</p></article><div class='sidebar'><p>{}</p></div></div>",
+        "<html class='has-sidebar'><body><article><p>{}</p></article><aside>{}</aside>",
+        "<article class='post category-social'><p>{}</p></article><footer>{}</footer>",
+        "<article data-id='search-7' title='id=menu'><p>{}</p></article><div id=menu>{}</div>",
+        "<form action='/'><nav>{1}</nav><div><article><p>{0}</p></article></div></form>",
+        "<form><div class=layout-sidebar><p>{}</p></div></form><footer>{}</footer>",
+        "<article><p>{}</p></article><section class='related'><article><p>{}</p></article></section>",
+        "<article><p>{0}</p><section class=comments><article><p>{1} {1} {1}</p></article></section></article>",
+    ],
+)
+def test_wrappers_with_telling_names_do_not_hide_the_article(page):
+    assert page_text.main_text(page.format(PROSE + " " + PROSE, PROSE)) == PROSE + " " + PROSE
+
+
+def test_links_stray_signs_and_odd_quotes_inside_an_article():
+    page = f"<article><p>{PROSE}</p><p><a href=x>The whole report</a></p><ul><li><a href=y>Share</a></li></ul>{{}}</article>"
+    text = f"{PROSE} The whole report"
+    assert page_text.main_text(page.format("")) == text
+    assert page_text.main_text(page.format("<p>if a <b and c < d</p><p>or not</p>")) == f"{text} if a <b and c < d or not"
+    odd = """<p class="x"">one</p><p title='it's'>two</p><p class="y>three</p><p title="a > b">four</p>"""
+    assert page_text.main_text(page.format(odd)) == f"{text} one two three four"
+
+
 def test_page_table(spark):
     pages = spark.createDataFrame([(1, None, "a"), (2, "", "b"), (3, f"<p>{PROSE}", None)], "page_id long, html string, text string")
     assert by_id(page_text.extract_main_text(pages)) == {1: (1, ""), 2: (2, ""), 3: (3, PROSE)}
