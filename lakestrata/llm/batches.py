@@ -39,6 +39,12 @@ def bytes_of(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
     return [text or b"" for text in batch.column(column).cast(pa.binary()).to_pylist()]
 
 
+def without_clashes(docs: DataFrame, working: tuple[str, ...], run: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``run``, which adds and drops the ``working`` columns, while columns of these names have others."""
+    names = {name: f"{name} of the input" for name in docs.columns if name.lower() in working}
+    return run(docs.withColumnsRenamed(names)).withColumnsRenamed({own: name for name, own in names.items()})
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write a frame to the shared work folder and read it back: it is computed once."""
     path = scratch_path(df.sparkSession, label)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakestrata.llm.batches import bytes_of, slices
+from lakestrata.llm.batches import bytes_of, slices, without_clashes
 
 # ASCII letters in lower case, digits and all bytes of non-ASCII characters
 # are word bytes; everything else separates words.
@@ -197,6 +197,10 @@ def drop_contaminated(
     block_bytes: int = 4 << 20,
 ) -> DataFrame:
     """Documents that are not contaminated, with all their columns and without a shuffle."""
-    found = _searched(docs, text_col, benchmark, item_col, item_text_col, window, block_bytes)
-    clean = ~is_contaminated(F.col("_n_words"), F.col("_n_hit"))
-    return found.where(clean).drop("_n_words", "_n_hit", "_spans", "_items")
+    working = ("_n_words", "_n_hit", "_spans", "_items")
+
+    def cleaned(rows: DataFrame) -> DataFrame:
+        found = _searched(rows, text_col, benchmark, item_col, item_text_col, window, block_bytes)
+        return found.where(~is_contaminated(F.col("_n_words"), F.col("_n_hit"))).drop(*working)
+
+    return without_clashes(docs, working, cleaned)

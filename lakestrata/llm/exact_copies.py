@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakestrata.llm.batches import stored
+from lakestrata.llm.batches import stored, without_clashes
 
+PARTS = 32
 WHITE_SPACE = " \t\n\x0b\f\r"
 
 
@@ -24,11 +25,13 @@ def without_white_space(text: Column) -> Column:
 def _sharing(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Rows that share ``keys`` with another row.
 
-    The groups are dealt out anew before the join, so that both sides are
-    plain exchanges and a group with very many rows can be split.
+    Each group is dealt in several parts, with a copy of its one row in the
+    list of groups for each, so that no task gets a very large group whole.
     """
     groups = rows.groupBy(*keys).agg(F.count("*").alias("_n")).where("_n > 1").drop("_n")
-    return rows.join(groups.repartition(F.rand(7)), keys, "left_semi")
+    groups = groups.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    parted = rows.withColumn("_part", F.pmod(F.xxhash64("_id", "text_sha256"), F.lit(PARTS)).cast("int"))
+    return parted.join(groups, [*keys, "_part"], "left_semi").drop("_part")
 
 
 def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", prefix: int = 200) -> DataFrame:
@@ -79,10 +82,15 @@ def _row_key(row_id: Column, digest: Column) -> Column:
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row of each group of equal texts, with all columns of ``docs``.
 
-    Rows that repeat an id and text leave one row.
+    Rows that repeat an id and text leave one row; if such rows differ in
+    white space, any of them.
     """
     found = exact_copies(docs, id_col, text_col).where("kept")
     keep = found.select(_row_key(F.col(id_col), F.col("text_sha256")).alias("_row_key"))
     digest = F.sha2(without_white_space(F.col(text_col)), 256)
-    rows = docs.withColumn("_row_key", _row_key(F.col(id_col), digest))
-    return rows.join(keep, "_row_key", "left_semi").dropDuplicates(["_row_key"]).drop("_row_key")
+
+    def kept(rows: DataFrame) -> DataFrame:
+        keyed = rows.withColumn("_row_key", _row_key(F.col(id_col), digest))
+        return keyed.join(keep, "_row_key", "left_semi").dropDuplicates(["_row_key"]).drop("_row_key")
+
+    return without_clashes(docs, ("_row_key",), kept)

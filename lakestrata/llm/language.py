@@ -24,6 +24,7 @@ from lakestrata.llm.batches import keep_rows, slices, texts_of
 UNDETERMINED = "und"
 STRETCH = 256
 MAX_LETTERS = 120
+FOREIGN_BITS = 10  # a letter; texts of a learned language need 3 to 6, a foreign script about 15
 
 
 @cache
@@ -175,6 +176,19 @@ class LanguageModel:
         return [names[k] if n else UNDETERMINED for k, n in zip(best, n_letters)], scores
 
 
+    def knows(self, texts: list[str]) -> np.ndarray:
+        """Which texts are in one of the languages, at least in part.
+
+        A text in a foreign script, or of random letters, needs about a phrase
+        for every letter, several times what the languages themselves need.  A
+        text of very few letters is given the benefit of the doubt.
+        """
+        if not texts or not self.samples:
+            return np.zeros(len(texts), bool)
+        costs, n_letters = self.phrases(texts)
+        return (n_letters > 0) & (costs.min(axis=1) <= FOREIGN_BITS * (n_letters + 3))
+
+
 def learn_languages(labelled: DataFrame, sample_rows: int = 200, sample_letters: int = 40_000) -> LanguageModel:
     """Learn from rows with ``text`` and ``lang``; rows where one is null are left out.
 
@@ -192,9 +206,10 @@ def learn_languages(labelled: DataFrame, sample_rows: int = 200, sample_letters:
     for lang, count in counts.items():
         share = math.ceil(spread * min(1.0, sample_rows / count))
         chosen |= (F.col("lang") == lang) & (F.pmod(F.xxhash64("text"), F.lit(spread)) < share)
-    # Equal lengths from every chosen text, so that no single text fills the sample.
+    # Equal lengths from every chosen text, so that no single text fills the sample, from anywhere in it.
     each = max(200, 2 * sample_letters // sample_rows)
-    sampled = rows.where(chosen).select("lang", F.substring("text", 1, each).alias("text")).distinct()
+    first = F.pmod(F.xxhash64("text", F.lit("place")), F.greatest(F.lit(1), F.length("text") - each + 1)) + 1
+    sampled = rows.where(chosen).select("lang", F.substring("text", first.cast("int"), F.lit(each)).alias("text")).distinct()
     joined = sampled.groupBy("lang").agg(F.array_join(F.sort_array(F.collect_list("text")), " ").alias("text"))
     samples = {row["lang"]: row["text"][: 2 * sample_letters] for row in joined.collect()}
     shortest = min(len(text) for text in samples.values())
@@ -215,5 +230,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """Rows whose text is in a learned language, with all their columns and without a shuffle."""
-    return keep_rows(docs, text_col, lambda texts: np.array(model.predict(texts)[0]) != UNDETERMINED)
+    """Rows whose text is in a learned language, with all their columns and without a shuffle.
+
+    Texts without letters, in a foreign script or of random letters go.  With
+    no language learned, all do.
+    """
+    return keep_rows(docs, text_col, model.knows)

@@ -31,6 +31,7 @@ from lakestrata.operators.graph import component_labels
 SEED = 42
 BITS = 64
 VARIANTS_AT_ONCE = 3_000_000
+NO_ID = 1 << 62
 
 
 def fingerprints(texts: list[bytes], shingle: int = 4) -> np.ndarray:
@@ -187,14 +188,17 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     Rows with equal fingerprints, or fingerprints at most ``distance`` bits
     apart, are linked; ``component_id`` is the smallest id that links reach.
-    Ids are whole numbers; rows without an id join a component but never name
-    it, unless it has no other rows (then it is null).
+    Ids are whole numbers below 2**62; rows without an id link others but never
+    name a component; it is null if it has no other rows.
     """
     rows = stored(fingerprint_table(docs, id_col, text_col, shingle), "fingerprints")
-    different = stored(rows.groupBy("fingerprint").agg(F.min(id_col).cast("long").alias("node")), "different-fingerprints")
-    named = different.where("node IS NOT NULL")
-    labels = component_labels(near_links(named, named.count(), distance))
-    components = different.join(labels, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
+    # Fingerprints that only rows without an id have get numbers beyond all ids.
+    least = rows.groupBy("fingerprint").agg(F.min(id_col).cast("long").alias("least"))
+    node = F.coalesce("least", F.monotonically_increasing_id() + NO_ID)
+    different = stored(least.select("fingerprint", node.alias("node")), "different-fingerprints")
+    labels = component_labels(near_links(different, different.count(), distance))
+    component = F.coalesce("component", "node")
+    components = different.join(labels, "node", "left").select("fingerprint", F.when(component < NO_ID, component).alias("component_id"))
     # Dealt out anew, so that a fingerprint shared by very many rows can be split over tasks.
     return rows.join(components.repartition(F.rand(7)), "fingerprint").select(id_col, "fingerprint", "component_id")
 

@@ -12,9 +12,11 @@ labelled texts lies at a score of 0.3.
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from functools import cache
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -111,7 +113,11 @@ class Lexicon:
                 harmless.append((start, end))
             elif weight > words.get(start, (0, 0.0))[1]:
                 words[start] = end, weight
-        total = sum(w for start, (end, w) in words.items() if not any(a <= start and end <= b for a, b in harmless))
+        # Of the phrases that begin at a place or before, one reaches farthest.
+        harmless.sort()
+        begins, reach = [start for start, _ in harmless], list(accumulate((end for _, end in harmless), max))
+        inside = lambda start, end: (k := bisect_right(begins, start)) and end <= reach[k - 1]
+        total = sum(w for start, (end, w) in words.items() if not inside(start, end))
         return total / math.log2(8 + text.count(" ")) if total else 0.0
 
     def score(self, text: str) -> float:
@@ -144,7 +150,6 @@ def learn_lexicon(
     id_col: str = "doc_id",
     text_col: str = "text",
     max_rows: int = 20_000,
-    max_entries: int = 5_000,
     least_evidence: float = 18.0,
     least_weight: float = 3.5,
 ) -> Lexicon:
@@ -179,8 +184,6 @@ def learn_lexicon(
         .where((toxic > 0) & (toxic / both > part))
         .select("entry", odds.alias("weight"), evidence.alias("evidence"))
         .where((F.col("evidence") >= least_evidence) & (F.col("weight") >= least_weight))
-        .orderBy(F.desc("evidence"), "entry")
-        .limit(max_entries)
         .collect()
     )
     weights: dict[str, float] = {}
@@ -194,8 +197,6 @@ def learn_lexicon(
     harmless = (
         _counts(rows, lambda text: phrases_of(text, lexicon.automaton))
         .where((other >= 3) & (toxic == 0))
-        .orderBy(F.desc("other"), "entry")
-        .limit(max_entries)
         .collect()
     )
     lexicon = Lexicon(weights, tuple(row["entry"] for row in harmless))
