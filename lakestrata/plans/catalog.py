@@ -22,7 +22,7 @@ from lakestrata import sinks
 from lakestrata.plans import feed_reports
 from lakestrata.plans import posts as pipeline
 from lakestrata.schemas import LANDED_PAGE, SILVER_POSTS
-from lakestrata.session import read_table, scratch_path, table_path
+from lakestrata.session import checkpoint, read_table, scratch_path, table_path
 
 # Comments stored on the three layer schemas.
 LAYER_COMMENTS = {
@@ -349,6 +349,39 @@ def drop_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def save_bucketed(df: DataFrame, table: str, key: str, buckets: int = 64) -> None:
+    """Save a managed table sorted into buckets of one column.
+
+    Tables with the same number of buckets join on their bucket columns
+    without moving a row, however often they are joined.
+    """
+    # One task a bucket, so that each bucket is one sorted file.
+    df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).saveAsTable(table)
+
+
+def thread_starts(spark: SparkSession, tables_dir: str, buckets: int = 64) -> DataFrame:
+    """Every post with the author and likes of the post that started its thread, if that was captured.
+
+    Posts are stored twice, in buckets of their id and of their thread.
+    """
+    fields = ["author_id", "conversation_id"]
+    latest = feed_reports.latest_fields(spark, tables_dir, *fields).select("id", *fields, "like_count")
+    starts, members = _unique_name("posts_by_id"), _unique_name("posts_by_thread")
+    try:
+        save_bucketed(latest.select("id", "author_id", "like_count"), starts, "id", buckets)
+        save_bucketed(latest.select("id", "author_id", "conversation_id"), members, "conversation_id", buckets)
+        return checkpoint(join_thread_starts(spark.table(members), spark.table(starts)))
+    finally:
+        for name in (starts, members):
+            spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+
+
+def join_thread_starts(members: DataFrame, starts: DataFrame) -> DataFrame:
+    """Posts joined by their ``conversation_id`` with the post of that id."""
+    first = starts.select(F.col("id").alias("conversation_id"), F.col("author_id").alias("started_by"), F.col("like_count").alias("start_likes"))
+    return members.join(first, "conversation_id").select("id", "conversation_id", "author_id", "started_by", "start_likes")
+
+
 def insert_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Create a small typed external table, append literal rows and instrument rows by position."""
     name = _unique_name("labels")

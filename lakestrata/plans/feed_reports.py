@@ -7,6 +7,8 @@ defaults that make each report runnable as is; callers pass their own.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from lakestrata.plans import posts as pipeline
 from lakestrata.schemas import COUNTERS, LANDED_PAGE, SILVER_POSTS
 from lakestrata.session import checkpoint, read_table, scratch_path, table_path
 
+logger = logging.getLogger(__name__)
+
 RUN_DATE = "2024-04-01"
 
 
@@ -303,10 +307,11 @@ def compact_silver_posts(spark: SparkSession, tables_dir: str, target_bytes: int
     root = scratch_path(spark, "compaction")
     columns = [f.name for f in SILVER_POSTS.fields if f.name != "process_date"]
     daily = posts.post_elements(feed_pages(spark, tables_dir), ["extract_date"])
-    by_date = daily.select(*columns, F.col("extract_date").alias("process_date")).repartition(100, "process_date")
-    sinks.overwrite(by_date, f"{root}/posts")
-    pipeline.compact(spark, f"{root}/posts", f"{root}/posts-compacted", target_bytes)
-    return spark.read.parquet(f"{root}/posts-compacted")
+    by_date = daily.select(*columns, F.col("extract_date").alias("process_date"))
+    sinks.replace_partitions(by_date, f"{root}/posts", ["process_date"])
+    before, after = pipeline.compact(spark, f"{root}/posts", f"{root}/posts-compacted", target_bytes)
+    logger.info("silver posts: %d files before, %d after", before, after)
+    return pipeline.read_silver_posts(spark, f"{root}/posts-compacted")
 
 
 def profile_layers(spark: SparkSession, tables_dir: str, process_date: str = RUN_DATE) -> DataFrame:

@@ -398,6 +398,15 @@ FROM latest l LEFT JOIN feed_accounts a ON a.id = l.author_id
 """
 )
 
+THREAD_STARTS_SQL = (
+    "WITH "
+    + _LATEST
+    + """
+SELECT p.id, p.conversation_id, p.author_id, s.author_id AS started_by, s.like_count AS start_likes
+FROM latest p JOIN latest s ON s.id = p.conversation_id
+"""
+)
+
 ENGAGEMENT_BY_WINDOW_SQL = (
     "WITH "
     + _LATEST

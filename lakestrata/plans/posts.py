@@ -221,12 +221,14 @@ def purge_accounts(spark: SparkSession, bronze: str, accounts: DataFrame, work:
 def compact(spark: SparkSession, source: str, dest: str, target_bytes: int = 128 << 20) -> tuple[int, int]:
     """Rewrite a Parquet table into files of about ``target_bytes`` in a new folder.
 
-    The old files stay as they are.  Returns the number of files before and after.
+    Whole files are put together without a shuffle, so rows that were written
+    together stay together.  The old files stay as they are.  Returns the
+    number of files before and after.
     """
     table = spark.read.parquet(source)
     files = table.select("_metadata.file_path", "_metadata.file_size").distinct()
     n_files, size = files.agg(F.count(F.lit(1)), F.coalesce(F.sum("file_size"), F.lit(0))).first()
-    table.repartition(max(1, -(-size // target_bytes))).write.mode("errorifexists").parquet(dest)
+    table.coalesce(max(1, -(-size // target_bytes))).write.mode("errorifexists").parquet(dest)
     return n_files, len(spark.read.parquet(dest).inputFiles())
 
 
@@ -234,7 +236,9 @@ def profile_columns(table: DataFrame, name: str) -> DataFrame:
     """One row per column: type, rows, nulls, estimated distinct values (standard error below 1%) and range as text."""
 
     def distinct(column: str):
-        return F.hll_sketch_agg(F.col(column).cast("string"), 14)
+        text = F.col(column).cast("string")
+        empty = F.coalesce(F.max(F.when(text == "", 1)), F.lit(0))  # the sketch leaves empty texts out
+        return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(text, 14)), F.lit(0).cast("long")) + empty
 
     measured = [
         F.struct(
@@ -244,7 +248,7 @@ def profile_columns(table: DataFrame, name: str) -> DataFrame:
             F.lit(field.dataType.simpleString()).alias("data_type"),
             F.count(F.lit(1)).alias("n_rows"),
             (F.count(F.lit(1)) - F.count(field.name)).alias("n_null"),
-            F.coalesce(F.hll_sketch_estimate(distinct(field.name)), F.lit(0).cast("long")).alias("n_distinct"),
+            distinct(field.name).alias("n_distinct"),
             F.min(field.name).cast("string").alias("min_value"),
             F.max(field.name).cast("string").alias("max_value"),
         )

@@ -47,6 +47,7 @@ CASES = {
     "replay_paged_search": (feed_reports.replay_paged_search, sql.REPLAY_FIRST_100_PAGES_SQL),
     "cap_pages": (feed_reports.cap_pages, sql.POSTS_ON_FIRST_3_PAGES_SQL),
     "run_chain_health": (feed_reports.run_chain_health, sql.RUN_CHAIN_HEALTH_SQL),
+    "thread_starts": (catalog.thread_starts, sql.THREAD_STARTS_SQL),
     "engagement_by_window": (feed_reports.engagement_by_window, sql.ENGAGEMENT_BY_WINDOW_SQL),
     "search_posts": (feed_reports.search_posts, sql.BEST_POSTS_PER_QUERY_SQL),
     "schema_properties": (catalog.schema_properties, csql.LAYER_PROPERTIES_SQL),
