@@ -55,9 +55,9 @@ class PartCache(dict):
     ODD = regex.compile(r" (?:\s|$)")
     FIRST = " \0"
 
-    def __init__(self, encode_parts):
+    def __init__(self, merge_words, encode_parts, is_word=str.isalpha):
         super().__init__()
-        self.encode_parts, self.held = encode_parts, 0
+        self.merge_words, self.encode_parts, self.is_word, self.held = merge_words, encode_parts, is_word, 0
 
     def key(self, part: str) -> str:
         """The key of a part that is written out whole."""
@@ -65,8 +65,9 @@ class PartCache(dict):
 
     def keep(self, keys: list[str], ids: list[bytes]) -> None:
         """Add encoded parts, and their size to what is held."""
+        before = len(self)
         self.update(zip(keys, ids))
-        self.held += ENTRY_BYTES * len(keys) + 4 * sum(map(len, keys)) + sum(map(len, ids))
+        self.held += ENTRY_BYTES * (len(self) - before) + 4 * sum(map(len, keys)) + sum(map(len, ids))
 
     def parts(self, text: str) -> list[str]:
         """The parts of a text, without the space that each but the first begins with."""
@@ -80,8 +81,13 @@ class PartCache(dict):
         split = [self.parts(text) for text in texts]
         for parts in split:
             parts[0] = self.FIRST + parts[0]
-        new = list(set().union(*split).difference(self))
-        self.keep(new, self.encode_parts([p[2:] if p.startswith(self.FIRST) else " " + p for p in new]))
+        new = set().union(*split).difference(self)
+        # Most new parts are one word of letters. The others may hold such words, so they come after.
+        words = list(filter(self.is_word, new))
+        self.keep(words, self.merge_words([b" " + word.encode() for word in words]))
+        others = list(new.difference(words))
+        ids = self.encode_parts([p[2:] if p.startswith(self.FIRST) else " " + p for p in others])
+        self.keep(others, ids)
         return [np.frombuffer(b"".join(map(self.__getitem__, parts)), np.int32) for parts in split]
 
 
@@ -109,7 +115,9 @@ class BytePairCodec:
         self.merged = np.array([vocab[a + b] for a, b in pairs], np.int64)
         self.words = regex.compile(WORD_PATTERN)
         self.specials = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
-        self.cache = PartCache(self._encode_parts)
+        # A special token of letters could be part of a word.
+        is_word = str.isalpha if not any(token.strip().isalpha() for token in special) else lambda part: False
+        self.cache = PartCache(self.merge_words, self._encode_parts, is_word)
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         keys = left * self.size + right

@@ -28,6 +28,7 @@ import os
 from array import array
 from collections.abc import Iterator
 from functools import cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -139,12 +140,19 @@ class LibraryCodec(BytePairCodec):
         from tokenizers import Tokenizer
 
         self.model = Tokenizer.from_file(path).model
-        self.letters = {byte: letter for letter, byte in byte_letters().items()}
+        letters = sorted(byte_letters().items(), key=lambda pair: pair[1])
+        self.letters = np.array([ord(letter) for letter, _ in letters], "<u4")
 
     def merge_words(self, words: list[bytes]) -> list[bytes]:
         tokenize = self.model.tokenize
-        letters = (word.decode("latin-1").translate(self.letters) for word in words)
-        return [array("i", [token.id for token in tokenize(word)]).tobytes() for word in letters]
+        letters = self.letters[np.frombuffer(b"".join(words), np.uint8)].tobytes().decode("utf-32-le")
+        ids, cuts, start = array("i"), [0], 0
+        for end in accumulate(map(len, words)):
+            ids.extend([token.id for token in tokenize(letters[start:end])])
+            cuts.append(4 * len(ids))
+            start = end
+        flat = ids.tobytes()
+        return [flat[start:end] for start, end in zip(cuts, cuts[1:])]
 
 
 @cache
