@@ -176,8 +176,8 @@ def ticks_with_reasons(ticks: DataFrame, instruments: DataFrame) -> DataFrame:
     return checked.select(*ticks.columns, F.col("known_symbol").alias("clean_symbol"), F.coalesce("reason", extra).alias("reason"))
 
 
-def price_outliers(trades: DataFrame, factor: float = 10.0) -> DataFrame:
-    """Valid trades priced over ``factor`` times, or under a ``factor``-th of, the usual price.
+def with_outlier_mark(trades: DataFrame, factor: float = 10.0) -> DataFrame:
+    """Valid trades with their ``usual_price``, and ``outlier``: over ``factor`` times or under a ``factor``-th of it.
 
     The usual price is the exact median of the symbol's trades in the UTC
     month.  Trades are first counted by price, so the median's state holds
@@ -187,7 +187,41 @@ def price_outliers(trades: DataFrame, factor: float = 10.0) -> DataFrame:
     counts = dated.groupBy("symbol", "month", "price").agg(F.count(F.lit(1)).alias("n"))
     usual = counts.groupBy("symbol", "month").agg(F.percentile("price", 0.5, F.col("n")).alias("usual_price"))
     far = (F.col("price") > F.col("usual_price") * factor) | (F.col("price") < F.col("usual_price") / factor)
-    return dated.join(usual, ["symbol", "month"]).where(far).select("trade_id", "symbol", "ts", "price", "usual_price")
+    return dated.join(usual, ["symbol", "month"]).withColumn("outlier", far).drop("month")
+
+
+def price_outliers(trades: DataFrame, factor: float = 10.0) -> DataFrame:
+    """Valid trades whose price is far from the usual price of their symbol and month."""
+    return with_outlier_mark(trades, factor).where("outlier").select("trade_id", "symbol", "ts", "price", "usual_price")
+
+
+def without_outliers(trades: DataFrame, factor: float = 10.0) -> DataFrame:
+    """Valid trades but those that :func:`price_outliers` lists."""
+    return with_outlier_mark(trades, factor).where("NOT outlier").select(*trades.columns)
+
+
+def worst_drawdowns(hourly: DataFrame) -> DataFrame:
+    """Per symbol, the greatest fall of the close below its highest close so far, and the times around it.
+
+    ``trough_at`` is the first bar with that fall, ``peak_at`` the last bar
+    with the highest close before it, and ``recovered_at`` the first later bar
+    that closes at the peak or above, null if none did.  A symbol that never
+    fell has a fall of 0 and no times.  Windows run over bars, at most one an
+    hour and symbol.
+    """
+    so_far = Window.partitionBy("symbol").orderBy("bar_start").rowsBetween(Window.unboundedPreceding, 0)
+    # Running backwards from the end, the last high seen is the next one in time.
+    later = Window.partitionBy("symbol").orderBy(F.col("bar_start").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    falls = (
+        hourly.withColumn("peak", F.max(F.struct("close", "bar_start")).over(so_far))
+        .withColumn("fall", 1 - F.col("close") / F.col("peak.close"))
+        .withColumn("next_high", F.min(F.when(F.col("fall") == 0, F.col("bar_start"))).over(later))
+    )
+    times = F.struct(F.col("peak.bar_start").alias("peak_at"), F.col("bar_start").alias("trough_at"), F.col("next_high").alias("recovered_at"))
+    first_worst = F.struct(-F.col("fall"), F.col("bar_start"))
+    worst = falls.groupBy("symbol").agg(F.max("fall").alias("max_fall"), F.min_by(times, first_worst).alias("at"))
+    at = lambda name: F.when(F.col("max_fall") > 0, F.col("at")[name]).alias(name)
+    return worst.select("symbol", "max_fall", at("peak_at"), at("trough_at"), at("recovered_at"))
 
 
 def return_correlations(daily: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ _TOTAL_NAMES = {
     "reply_count": "n_reply",
     "retweet_count": "n_retweet",
 }
+VERSION_VALUES = ["n_tweets", *_TOTAL_NAMES.values()]
 
 
 def daily_engagement(posts: DataFrame, process_date) -> DataFrame:
@@ -42,6 +43,38 @@ def daily_engagement(posts: DataFrame, process_date) -> DataFrame:
     )
 
 
+def version_starts(posts: DataFrame) -> DataFrame:
+    """The rows of :func:`daily_engagement` that each run changed, with the run's date as ``valid_from``.
+
+    A run is the ``extract_date`` of its pages and builds the table from all
+    pages up to it.  Nothing is built twice: an author counts in the first run
+    that saw them on a date, and running sums over a date's runs, one row each,
+    give its values after every run.
+    """
+    per_author = posts.groupBy(created_date("created_at").alias("created_date"), "author_id", "extract_date").agg(
+        *[F.sum(c).alias(n) for c, n in _TOTAL_NAMES.items()]
+    )
+    first_run = F.min("extract_date").over(Window.partitionBy("created_date", "author_id"))
+    new_author = F.col("author_id").isNotNull() & (F.col("extract_date") == first_run)
+    per_run = (
+        per_author.withColumn("n_tweets", new_author.cast("long"))
+        .groupBy("created_date", F.col("extract_date").alias("valid_from"))
+        .agg(*[F.sum(n).alias(n) for n in VERSION_VALUES])
+    )
+    by_run = Window.partitionBy("created_date").orderBy("valid_from")
+    so_far = by_run.rowsBetween(Window.unboundedPreceding, 0)
+    tables = per_run.select("created_date", "valid_from", F.struct(*[F.sum(n).over(so_far).alias(n) for n in VERSION_VALUES]).alias("v"))
+    changed = tables.withColumn("before", F.lag("v").over(by_run)).where(~F.col("v").eqNullSafe(F.col("before")))
+    return changed.select("created_date", "valid_from", "v.*")
+
+
+def engagement_versions(starts: DataFrame) -> DataFrame:
+    """Every version of each date's row; it is valid until the next version of the date begins."""
+    by_run = Window.partitionBy("created_date").orderBy("valid_from")
+    valid_to = F.lead("valid_from").over(by_run).alias("valid_to")
+    return starts.select("created_date", "valid_from", valid_to, *VERSION_VALUES, weekday_label("created_date").alias("weekday"))
+
+
 def engagement_by_term_day(latest: DataFrame) -> DataFrame:
     """Per search term and creation date, over the latest post versions."""
     return latest.groupBy(

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakestrata.functions.dates import created_date, created_ts, lit_date, lit_instant
+from lakestrata.functions.dates import created_date, created_ts, lit_date, lit_instant, utc_day
 from lakestrata.schemas import COUNTERS
 from lakestrata.session import checkpoint
 
@@ -171,6 +171,24 @@ def latest_fields(pages: DataFrame, fields: Sequence[str]) -> DataFrame:
     return top.join(tied, "id", "left_anti").unionByName(settled.select(*top.columns))
 
 
+def post_changes(elements: DataFrame) -> DataFrame:
+    """Per UTC day of fetching, the posts that are new or have other values than the day before.
+
+    The latest version within a day is also the latest of all at its end, so
+    each day keeps one version of a post, and only these are compared in
+    order.  A change of nothing but the page that held the post is none.
+    """
+    values = [c for c in LATEST_COLUMNS if c not in ("id", "search_term", "extract_date", "fetched_at")]
+    dated = elements.where(F.col("id").isNotNull()).withColumn("change_date", utc_day("fetched_at"))
+    daily = dated.groupBy("id", "change_date").agg(F.min_by(F.struct(*values), version_rank(dated)).alias("v"))
+    before = F.lag("v").over(Window.partitionBy("id").orderBy("change_date"))
+    return (
+        daily.withColumn("before", before)
+        .where(~F.col("v").eqNullSafe(F.col("before")))
+        .select("change_date", "id", F.when(F.col("before").isNull(), "insert").otherwise("update").alias("change"), "v.*")
+    )
+
+
 def merge_latest(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge a batch of latest versions into a table keyed by post id.
 

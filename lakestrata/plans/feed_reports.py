@@ -334,6 +334,16 @@ def distinct_posts_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_versions(spark, tables_dir)
 
 
+def engagement_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every past version of the daily engagement table, as it stood after each run."""
+    return pipeline.record_engagement_versions(feed_pages(spark, tables_dir), scratch_path(spark, "engagement-versions"))
+
+
+def post_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each day, the posts that are new or changed, to keep copies held elsewhere current."""
+    return posts.post_changes(posts.post_elements(feed_pages(spark, tables_dir)))
+
+
 def engagement_by_term_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per term and creation date, from the latest version of each post."""
     return engagement.engagement_by_term_day(latest_fields(spark, tables_dir, "author_id", "created_at"))

@@ -47,22 +47,25 @@ def created_ts_sql(c: str = "created_at") -> str:
     return _CREATED_TS.format(c=c)
 
 
-# Latest version of each post id (greatest fetch, then the counter and text tie rule).
+# Greatest fetch, then the counter and text tie rule.
+_LATEST_FIRST = """ORDER BY fetched_at DESC,
+    like_count DESC NULLS LAST, retweet_count DESC NULLS LAST,
+    reply_count DESC NULLS LAST, quote_count DESC NULLS LAST,
+    search_term ASC NULLS FIRST, text ASC NULLS FIRST,
+    author_id ASC NULLS FIRST, conversation_id ASC NULLS FIRST,
+    created_at ASC NULLS FIRST, in_reply_to_user_id ASC NULLS FIRST,
+    lang ASC NULLS FIRST, extract_date ASC NULLS FIRST"""
+
+# Latest version of each post id.
 _LATEST = (
     _POSTS
-    + """, latest AS (
+    + f""", latest AS (
     SELECT id, author_id, conversation_id, created_at, in_reply_to_user_id, lang, text,
            like_count, quote_count, reply_count, retweet_count, search_term, extract_date, fetched_at
     FROM (
         SELECT *, row_number() OVER (
             PARTITION BY id
-            ORDER BY fetched_at DESC,
-                     like_count DESC NULLS LAST, retweet_count DESC NULLS LAST,
-                     reply_count DESC NULLS LAST, quote_count DESC NULLS LAST,
-                     search_term ASC NULLS FIRST, text ASC NULLS FIRST,
-                     author_id ASC NULLS FIRST, conversation_id ASC NULLS FIRST,
-                     created_at ASC NULLS FIRST, in_reply_to_user_id ASC NULLS FIRST,
-                     lang ASC NULLS FIRST, extract_date ASC NULLS FIRST
+            {_LATEST_FIRST}
         ) AS rn
         FROM posts WHERE id IS NOT NULL
     ) WHERE rn = 1
@@ -201,6 +204,54 @@ SELECT * FROM checked WHERE reason IS NOT NULL
 
 LATEST_POSTS_SQL = "WITH " + _LATEST + "\nSELECT * FROM latest\n"
 
+# The whole state at the end of each day with pages, compared with the one before.
+POST_CHANGES_SQL = (
+    "WITH "
+    + _POSTS
+    + f""", days AS (
+    SELECT DISTINCT CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) AS change_date FROM posts
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY change_date, id {_LATEST_FIRST}) AS rn
+    FROM days JOIN posts ON fetched_at AT TIME ZONE 'UTC' < change_date + INTERVAL 1 DAY
+    WHERE id IS NOT NULL
+), states AS (
+    SELECT change_date, id, {{'author_id': author_id, 'conversation_id': conversation_id, 'created_at': created_at,
+           'in_reply_to_user_id': in_reply_to_user_id, 'lang': lang, 'text': text, 'like_count': like_count,
+           'quote_count': quote_count, 'reply_count': reply_count, 'retweet_count': retweet_count}} AS v
+    FROM ranked WHERE rn = 1
+), compared AS (
+    SELECT *, lag(v) OVER w AS before, row_number() OVER w AS place FROM states WINDOW w AS (PARTITION BY id ORDER BY change_date)
+)
+SELECT change_date, id, CASE WHEN place = 1 THEN 'insert' ELSE 'update' END AS change, unnest(v)
+FROM compared WHERE place = 1 OR v IS DISTINCT FROM before
+"""
+)
+
+# The gold table of every run from all pages up to it, reduced to stretches of equal values.
+ENGAGEMENT_VERSIONS_SQL = (
+    "WITH "
+    + _POSTS
+    + f""", runs AS (
+    SELECT DISTINCT extract_date AS run FROM feed_pages
+), dated AS (
+    SELECT *, {created_date_sql()} AS created_date FROM posts
+), gold AS (
+    SELECT created_date, run, count(DISTINCT author_id) AS n_tweets,
+           CAST(sum(like_count) AS BIGINT) AS n_like, CAST(sum(quote_count) AS BIGINT) AS n_quote,
+           CAST(sum(reply_count) AS BIGINT) AS n_reply, CAST(sum(retweet_count) AS BIGINT) AS n_retweet
+    FROM runs JOIN dated ON extract_date <= run GROUP BY ALL
+), compared AS (
+    SELECT *, row(n_tweets, n_like, n_quote, n_reply, n_retweet) AS v, lag(v) OVER w AS before, row_number() OVER w AS place
+    FROM gold WINDOW w AS (PARTITION BY created_date ORDER BY run)
+), starts AS (
+    SELECT * FROM compared WHERE place = 1 OR v IS DISTINCT FROM before
+)
+SELECT created_date, run AS valid_from, lead(run) OVER (PARTITION BY created_date ORDER BY run) AS valid_to,
+       n_tweets, n_like, n_quote, n_reply, n_retweet, strftime(created_date, '%a') AS weekday
+FROM starts
+"""
+)
+
 ENGAGEMENT_BY_TERM_DAY_SQL = (
     "WITH "
     + _LATEST

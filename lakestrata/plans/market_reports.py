@@ -193,6 +193,12 @@ def price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bars.price_outliers(valid_trades(spark, tables_dir))
 
 
+def worst_drawdowns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The worst fall of each instrument from an earlier peak, mistyped prices left out."""
+    trades = bars.without_outliers(valid_trades(spark, tables_dir))
+    return bars.worst_drawdowns(bars.hourly_bars(trades))
+
+
 def return_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Correlation of daily log returns for each pair of instruments."""
     return bars.return_correlations(checkpoint(daily_bars(spark, tables_dir)))

@@ -186,6 +186,32 @@ SELECT trade_id, symbol, ts, price, usual_price FROM (
 """
 )
 
+WORST_DRAWDOWNS_SQL = (
+    "WITH "
+    + _VALID
+    + f""", priced AS (
+    SELECT *, median(price) OVER (PARTITION BY symbol, date_trunc('month', ts AT TIME ZONE 'UTC')) AS usual_price
+    FROM valid
+), hourly AS (
+    SELECT symbol, date_trunc('hour', ts AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS bar_start, {_OHLC}
+    FROM priced WHERE price BETWEEN usual_price / 10 AND 10 * usual_price
+    GROUP BY symbol, date_trunc('hour', ts AT TIME ZONE 'UTC')
+), falls AS (
+    SELECT symbol, bar_start, 1 - close / max(close) OVER (PARTITION BY symbol ORDER BY bar_start) AS fall FROM hourly
+), troughs AS (
+    SELECT DISTINCT ON (symbol) * FROM falls ORDER BY symbol, fall DESC, bar_start
+), peaks AS (
+    SELECT DISTINCT ON (t.symbol) t.*, b.close AS peak, b.bar_start AS peak_at
+    FROM troughs t LEFT JOIN hourly b ON b.symbol = t.symbol AND b.bar_start < t.bar_start AND t.fall > 0
+    ORDER BY t.symbol, b.close DESC, b.bar_start DESC
+)
+SELECT p.symbol, any_value(fall) AS max_fall, any_value(peak_at) AS peak_at,
+       any_value(CASE WHEN fall > 0 THEN p.bar_start END) AS trough_at, min(b.bar_start) AS recovered_at
+FROM peaks p LEFT JOIN hourly b ON b.symbol = p.symbol AND b.bar_start > p.bar_start AND b.close >= p.peak
+GROUP BY p.symbol
+"""
+)
+
 RETURN_CORRELATIONS_SQL = (
     "WITH "
     + _DAILY

@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestrata import sinks
-from lakestrata.functions.dates import as_date
-from lakestrata.operators.engagement import daily_engagement
-from lakestrata.operators.posts import flatten_posts, flatten_users, stamp_process_date
-from lakestrata.schemas import LANDED_PAGE, SILVER_POSTS
+from lakestrata.functions.dates import as_date, lit_date
+from lakestrata.operators.engagement import daily_engagement, engagement_versions, version_starts
+from lakestrata.operators.posts import flatten_posts, flatten_users, slim_elements, stamp_process_date
+from lakestrata.schemas import COUNTERS, LANDED_PAGE, SILVER_POSTS
 from lakestrata.session import checkpoint
 from lakestrata.sources.pages import read_pages
 
@@ -117,6 +117,20 @@ def land_run_date(pages: DataFrame, bronze: str, run_date, search_terms: Sequenc
     found.select(*columns).write.mode("overwrite").option("timestampFormat", JSON_TIME_FORMAT).json(folder)
 
 
+def record_engagement_versions(pages: DataFrame, path: str, after: str | None = None) -> DataFrame:
+    """Add the versions of daily engagement that runs later than ``after`` began; return all stored versions.
+
+    Only the start of a version is stored, in a folder of its run, so a new
+    run closes earlier versions without writing them again.  Recording a run
+    twice replaces its folder by an equal one.
+    """
+    elements = slim_elements(pages, ["author_id", "created_at", *COUNTERS], ["extract_date"])
+    starts = version_starts(elements)
+    new = starts if after is None else starts.where(F.col("valid_from") > lit_date(after))
+    sinks.replace_partitions(new, path, ["valid_from"])
+    return engagement_versions(pages.sparkSession.read.schema(starts.schema).parquet(path))
+
+
 def read_landed(spark: SparkSession, bronze: str) -> DataFrame:
     """Read every landed date back, ``extract_date`` from the folder names."""
     return spark.read.schema(LANDED_PAGE).option("timestampFormat", JSON_TIME_FORMAT).json(bronze)

@@ -24,6 +24,8 @@ CASES = {
     "filter_time_window": (feed_reports.filter_time_window, sql.POSTS_IN_FIRST_FEBRUARY_WEEK_SQL),
     "validate_posts": (feed_reports.validate_posts, sql.QUARANTINED_POSTS_SQL),
     "distinct_posts_latest": (feed_reports.distinct_posts_latest, sql.LATEST_POSTS_SQL),
+    "post_change_feed": (feed_reports.post_change_feed, sql.POST_CHANGES_SQL),
+    "engagement_versions": (feed_reports.engagement_versions, sql.ENGAGEMENT_VERSIONS_SQL),
     "silver_posts_upsert": (feed_reports.silver_posts_upsert, sql.LATEST_POSTS_SQL),
     "engagement_by_term_day": (feed_reports.engagement_by_term_day, sql.ENGAGEMENT_BY_TERM_DAY_SQL),
     "top_posts_per_day": (feed_reports.top_posts_per_day, sql.TOP_3_POSTS_PER_DAY_SQL),

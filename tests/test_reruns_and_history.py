@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from lakestrata.functions.dates import created_date
-from lakestrata.operators import forecast
+from lakestrata.operators import bars, forecast
+from lakestrata.operators.engagement import daily_engagement
 from lakestrata.operators.posts import latest_posts, merge_latest, post_elements
 from lakestrata.plans import feed_reports, posts
 from lakestrata.session import read_table, work_root
@@ -63,3 +65,30 @@ def test_merging_the_same_posts_again_changes_nothing(spark, odd_dir):
     again = merge_latest(merged, latest_posts(post_elements(pages)))
     assert again.count() == merged.count() > 0
     assert again.select(*merged.columns).exceptAll(merged).isEmpty()
+
+
+def test_a_new_run_adds_versions_and_rewrites_none(spark, tiny_dir, scratch_dir):
+    pages = feed_reports.feed_pages(spark, tiny_dir)
+    runs = sorted(row[0] for row in pages.select("extract_date").distinct().collect())
+    middle = runs[len(runs) // 2]
+    files = lambda: {path: path.stat().st_mtime_ns for path in Path(scratch_dir, "versions").glob("*/*.parquet")}
+    posts.record_engagement_versions(pages.where(F.col("extract_date") <= middle), f"{scratch_dir}/versions")
+    before = files()
+    stored = posts.record_engagement_versions(pages, f"{scratch_dir}/versions", after=str(middle))
+    assert before and before.items() < files().items()
+    at_once = posts.record_engagement_versions(pages, f"{scratch_dir}/at-once")
+    assert sorted(map(str, stored.collect())) == sorted(map(str, at_once.collect()))
+    # What is valid at a run is the gold table of that run.
+    valid = stored.where((F.col("valid_from") <= middle) & (F.col("valid_to").isNull() | (F.col("valid_to") > middle)))
+    gold = daily_engagement(post_elements(pages.where(F.col("extract_date") <= middle)), str(middle))
+    columns = ["created_date", "n_tweets", "n_like", "n_quote", "n_reply", "n_retweet", "weekday"]
+    assert sorted(map(str, valid.select(columns).collect())) == sorted(map(str, gold.select(columns).collect()))
+
+
+def test_drawdown_of_equal_peaks_and_falls(spark):
+    # Made up for the test: A peaks twice at 10, falls by half twice and recovers; B only rises; C never recovers.
+    closes = {"A": [10, 8, 10, 5, 9, 5, 10, 11], "B": [1, 2, 2], "C": [4, 1, 3]}
+    rows = [(symbol, dt.datetime(2024, 1, 1, hour), float(c)) for symbol, own in closes.items() for hour, c in enumerate(own)]
+    found = bars.worst_drawdowns(spark.createDataFrame(rows, "symbol string, bar_start timestamp, close double")).collect()
+    hours = {row.symbol: (row.max_fall, *[at and at.hour for at in row[2:]]) for row in found}
+    assert hours == {"A": (0.5, 2, 3, 6), "B": (0.0, None, None, None), "C": (0.75, 0, 1, None)}
