@@ -248,6 +248,25 @@ def return_correlations(daily: DataFrame) -> DataFrame:
     )
 
 
+def lagged_correlations(volumes: DataFrame, daily: DataFrame, max_lag: int = 7) -> DataFrame:
+    """Correlation of each term's daily posts with each symbol's daily log returns, shifted by up to ``max_lag`` days.
+
+    ``volumes`` has one row per ``search_term`` and ``day`` with the posts
+    ``n``, ``daily`` one per ``symbol`` and ``day`` with a ``close``.  With a
+    positive lag the posts came first.  Each posting day is moved by every
+    lag and then meets the returns of its own day only.
+    """
+    by_day = Window.partitionBy("symbol").orderBy("day")
+    returns = daily.select("symbol", "day", F.ln(F.col("close") / F.lag("close").over(by_day)).alias("ret")).where("ret IS NOT NULL")
+    lags = F.explode(F.sequence(F.lit(-max_lag), F.lit(max_lag))).alias("lag")
+    moved = volumes.select("search_term", "day", F.col("n").cast("double").alias("n"), lags)
+    pairs = moved.withColumn("day", F.date_add("day", F.col("lag"))).join(returns, "day")
+    varied = (F.min("n") < F.max("n")) & (F.min("ret") < F.max("ret"))
+    return pairs.groupBy("search_term", "symbol", "lag").agg(
+        F.count(F.lit(1)).alias("n_days"), F.when(varied, F.corr("n", "ret")).alias("correlation")
+    )
+
+
 def daily_market_summary(hourly: DataFrame) -> DataFrame:
     """Per asset class and UTC day: symbols, how many rose or fell, their mean return and trades.
 

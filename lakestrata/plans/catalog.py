@@ -427,12 +427,13 @@ def external_table_formats(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark.sql(f"CREATE TABLE {_quote(name)} ({ddl}) USING {fmt}{props} LOCATION '{location}'")
         try:
             read = spark.table(name)
-            rows_read = read.count()
-            extra = read.exceptAll(written).limit(1).count()
-            missing = written.exceptAll(read).limit(1).count()
+            # Equal tables hold each row equally often: one count of both tells.
+            sides = read.withColumn("_side", F.lit(1)).unionByName(written.withColumn("_side", F.lit(-1)))
+            surplus = sides.groupBy(*written.columns).agg(F.sum("_side").alias("n"), F.count_if(F.col("_side") == 1).alias("n_read"))
+            rows_read, matches = surplus.agg(F.coalesce(F.sum("n_read"), F.lit(0)), F.coalesce(F.every(F.col("n") == 0), F.lit(True))).first()
         finally:
             spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
-        results.append((fmt, rows_read, extra == 0 and missing == 0))
+        results.append((fmt, rows_read, matches))
     return spark.createDataFrame(results, "format string, rows_read bigint, matches boolean")
 
 

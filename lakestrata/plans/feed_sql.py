@@ -57,7 +57,7 @@ _LATEST_FIRST = """ORDER BY fetched_at DESC,
     lang ASC NULLS FIRST, extract_date ASC NULLS FIRST"""
 
 # Latest version of each post id.
-_LATEST = (
+LATEST = (
     _POSTS
     + f""", latest AS (
     SELECT id, author_id, conversation_id, created_at, in_reply_to_user_id, lang, text,
@@ -202,7 +202,7 @@ SELECT * FROM checked WHERE reason IS NOT NULL
 """
 )
 
-LATEST_POSTS_SQL = "WITH " + _LATEST + "\nSELECT * FROM latest\n"
+LATEST_POSTS_SQL = "WITH " + LATEST + "\nSELECT * FROM latest\n"
 
 # The whole state at the end of each day with pages, compared with the one before.
 POST_CHANGES_SQL = (
@@ -254,7 +254,7 @@ FROM starts
 
 ENGAGEMENT_BY_TERM_DAY_SQL = (
     "WITH "
-    + _LATEST
+    + LATEST
     + f"""
 SELECT search_term, {created_date_sql()} AS created_date,
        count(*) AS n_posts, count(DISTINCT author_id) AS n_authors,
@@ -266,7 +266,7 @@ FROM latest GROUP BY ALL
 
 TOP_3_POSTS_PER_DAY_SQL = (
     "WITH "
-    + _LATEST
+    + LATEST
     + f""", scored AS (
     SELECT {created_date_sql()} AS created_date, id, author_id,
            CAST(coalesce(like_count, 0) + coalesce(retweet_count, 0) + coalesce(reply_count, 0)
@@ -282,7 +282,7 @@ SELECT created_date, rank, id, author_id, engagement FROM ranked WHERE rank <= 3
 
 TOP_5_AUTHORS_PER_TERM_SQL = (
     "WITH "
-    + _LATEST
+    + LATEST
     + """, counts AS (
     SELECT search_term, author_id, count(*) AS n_posts FROM latest
     WHERE author_id IS NOT NULL GROUP BY ALL
@@ -296,7 +296,7 @@ SELECT search_term, rank, author_id, n_posts FROM ranked WHERE rank <= 5
 
 CONVERSATION_SUMMARY_SQL = (
     "WITH "
-    + _LATEST
+    + LATEST
     + f"""
 SELECT conversation_id, count(*) AS n_posts, count(DISTINCT author_id) AS n_authors,
        count(in_reply_to_user_id) AS n_replies,
@@ -308,7 +308,7 @@ FROM latest WHERE conversation_id IS NOT NULL GROUP BY conversation_id
 
 POSTS_BY_UTC_HOUR_SQL = (
     "WITH "
-    + _LATEST
+    + LATEST
     + f""", timed AS (SELECT author_id, {created_ts_sql()} AS ts FROM latest)
 SELECT CAST(hour(ts AT TIME ZONE 'UTC') AS INTEGER) AS hour_of_day, count(*) AS n_posts,
        count(DISTINCT author_id) AS n_authors
@@ -318,7 +318,7 @@ FROM timed WHERE ts IS NOT NULL GROUP BY ALL
 
 WEEKDAY_PROFILE_SQL = (
     "WITH "
-    + _LATEST
+    + LATEST
     + f""", dated AS (SELECT like_count, {created_date_sql()} AS d FROM latest)
 SELECT strftime(d, '%a') AS weekday, count(DISTINCT d) AS n_days, count(*) AS n_posts,
        count(*) / count(DISTINCT d) AS avg_posts_per_day, avg(like_count) AS avg_likes_per_post
@@ -328,7 +328,7 @@ FROM dated WHERE d IS NOT NULL GROUP BY ALL
 
 ENGAGEMENT_BY_LANGUAGE_SQL = (
     "WITH "
-    + _LATEST
+    + LATEST
     + """
 SELECT lang, count(*) AS n_posts, count(DISTINCT author_id) AS n_authors,
        CAST(sum(like_count) AS BIGINT) AS total_likes, avg(like_count) AS avg_likes
@@ -338,7 +338,7 @@ FROM latest GROUP BY lang
 
 ROLLING_7D_BY_TERM_SQL = (
     "WITH "
-    + _LATEST
+    + LATEST
     + f""", dated AS (
     SELECT search_term, author_id, like_count, {created_date_sql()} AS d FROM latest
 ), bounds AS (
@@ -358,7 +358,7 @@ GROUP BY days.search_term, days.day
 
 NEW_AUTHORS_PER_DAY_SQL = (
     "WITH "
-    + _LATEST
+    + LATEST
     + f""", pairs AS (
     SELECT DISTINCT author_id, {created_date_sql()} AS d FROM latest
 ), valid AS (SELECT * FROM pairs WHERE d IS NOT NULL AND author_id IS NOT NULL),
@@ -370,7 +370,7 @@ FROM valid v JOIN firsts f USING (author_id) GROUP BY v.d
 
 AUTHOR_WEEKLY_RETENTION_SQL = (
     "WITH "
-    + _LATEST
+    + LATEST
     + f""", pairs AS (
     SELECT DISTINCT author_id, CAST(date_trunc('week', {created_date_sql()}) AS DATE) AS w FROM latest
     WHERE author_id IS NOT NULL AND ({created_date_sql()}) IS NOT NULL
@@ -438,7 +438,7 @@ FROM pairs p JOIN feed_accounts a ON a.id = p.author_id
 
 POSTS_WITH_AUTHOR_PROFILE_SQL = (
     "WITH "
-    + _LATEST
+    + LATEST
     + f"""
 SELECT l.id, l.author_id, a.username, a.followers_count, a.verified,
        CAST(({created_date_sql('l.created_at')})
@@ -451,7 +451,7 @@ FROM latest l LEFT JOIN feed_accounts a ON a.id = l.author_id
 
 THREAD_STARTS_SQL = (
     "WITH "
-    + _LATEST
+    + LATEST
     + """
 SELECT p.id, p.conversation_id, p.author_id, s.author_id AS started_by, s.like_count AS start_likes
 FROM latest p JOIN latest s ON s.id = p.conversation_id
@@ -460,7 +460,7 @@ FROM latest p JOIN latest s ON s.id = p.conversation_id
 
 ENGAGEMENT_BY_WINDOW_SQL = (
     "WITH "
-    + _LATEST
+    + LATEST
     + f""", dated AS (SELECT {created_date_sql()} AS day, like_count FROM latest),
 days AS (SELECT DISTINCT day FROM dated WHERE day IS NOT NULL),
 windows AS (
@@ -476,7 +476,7 @@ FROM windows JOIN dated ON day BETWEEN first_day AND last_day GROUP BY ALL
 
 BEST_POSTS_PER_QUERY_SQL = (
     "WITH "
-    + _LATEST
+    + LATEST
     + r""", split AS (
     SELECT id, regexp_extract_all(lower(text), '[\p{L}\p{Nd}\p{M}]+') AS words FROM latest WHERE text IS NOT NULL
 ), totals AS (SELECT count(*) AS n_texts, sum(len(words)) / count(*) AS mean_words FROM split),
@@ -620,7 +620,7 @@ SELECT id, author_id, created_at, like_count, fetched_at FROM (
 
 REPLY_COMPONENTS_SQL = (
     "WITH RECURSIVE "
-    + _LATEST
+    + LATEST
     + """, edges AS (
     SELECT author_id AS u, in_reply_to_user_id AS v FROM latest
     WHERE author_id IS NOT NULL AND in_reply_to_user_id IS NOT NULL AND author_id <> in_reply_to_user_id

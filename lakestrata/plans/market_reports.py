@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestrata import sinks
-from lakestrata.functions.dates import lit_date, utc_midnight
+from lakestrata.functions.dates import created_date, lit_date, utc_midnight
 from lakestrata.operators import bars, schedule
+from lakestrata.plans import feed_reports
 from lakestrata.schemas import LANDED_BAR
 from lakestrata.session import checkpoint, read_table, scratch_path
 
@@ -199,6 +200,22 @@ def worst_drawdowns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bars.worst_drawdowns(bars.hourly_bars(trades))
 
 
+def talk_leads_market(spark: SparkSession, tables_dir: str, max_lag: int = 7) -> DataFrame:
+    """Whether talk about a search term runs ahead of an instrument's price or follows it.
+
+    A term's days run from its first to its last search; days without posts
+    count as 0.  Mistyped prices are left out of the returns.
+    """
+    pages = feed_reports.feed_pages(spark, tables_dir)
+    latest = feed_reports.latest_fields(spark, tables_dir, "created_at")
+    counts = latest.groupBy("search_term", created_date("created_at").alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    searched = pages.groupBy("search_term").agg(F.sequence(F.min("extract_date"), F.max("extract_date")).alias("days"))
+    calendar = searched.select("search_term", F.explode("days").alias("day"))
+    volumes = calendar.join(counts, ["search_term", "day"], "left").fillna(0, "n")
+    daily = bars.daily_bars(bars.without_outliers(valid_trades(spark, tables_dir)))
+    return bars.lagged_correlations(checkpoint(volumes), checkpoint(daily), max_lag)
+
+
 def return_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Correlation of daily log returns for each pair of instruments."""
     return bars.return_correlations(checkpoint(daily_bars(spark, tables_dir)))

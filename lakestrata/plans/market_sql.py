@@ -6,6 +6,8 @@ days are UTC (``AT TIME ZONE 'UTC'``); bar starts are returned as
 ``TIMESTAMPTZ`` instants like the input times.
 """
 
+from lakestrata.plans.feed_sql import LATEST, created_date_sql
+
 _VALID = """
 valid AS (
     SELECT t.trade_id, i.symbol, i.asset_class,
@@ -186,13 +188,44 @@ SELECT trade_id, symbol, ts, price, usual_price FROM (
 """
 )
 
-WORST_DRAWDOWNS_SQL = (
-    "WITH "
-    + _VALID
-    + f""", priced AS (
+_PRICED = (
+    _VALID
+    + """, priced AS (
     SELECT *, median(price) OVER (PARTITION BY symbol, date_trunc('month', ts AT TIME ZONE 'UTC')) AS usual_price
     FROM valid
-), hourly AS (
+)"""
+)
+
+POSTS_AND_RETURNS_7_DAYS_SQL = (
+    "WITH "
+    + LATEST
+    + ", "
+    + _PRICED
+    + f""", daily AS (
+    SELECT symbol, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, {_OHLC}
+    FROM priced WHERE price BETWEEN usual_price / 10 AND 10 * usual_price GROUP BY ALL
+), returns AS (
+    SELECT symbol, day, ln(close / lag(close) OVER (PARTITION BY symbol ORDER BY day)) AS ret FROM daily
+), calendar AS (
+    SELECT search_term, CAST(unnest(generate_series(min(extract_date), max(extract_date), INTERVAL 1 DAY)) AS DATE) AS day
+    FROM feed_pages GROUP BY search_term
+), counts AS (
+    SELECT search_term, {created_date_sql()} AS day, count(*) AS n FROM latest GROUP BY ALL
+), volumes AS (
+    SELECT search_term, day, coalesce(n, 0) AS n FROM calendar LEFT JOIN counts USING (search_term, day)
+)
+SELECT search_term, symbol, CAST(lag AS INTEGER) AS lag, count(*) AS n_days,
+       CASE WHEN min(n) < max(n) AND min(ret) < max(ret) THEN corr(n, ret) END AS correlation
+FROM range(-7, 8) lags(lag), volumes v, returns r
+WHERE ret IS NOT NULL AND v.day = r.day - CAST(lag AS INTEGER)
+GROUP BY ALL
+"""
+)
+
+WORST_DRAWDOWNS_SQL = (
+    "WITH "
+    + _PRICED
+    + f""", hourly AS (
     SELECT symbol, date_trunc('hour', ts AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS bar_start, {_OHLC}
     FROM priced WHERE price BETWEEN usual_price / 10 AND 10 * usual_price
     GROUP BY symbol, date_trunc('hour', ts AT TIME ZONE 'UTC')

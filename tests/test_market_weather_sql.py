@@ -17,6 +17,7 @@ CASES = {
     "rolling_volatility": (market_reports.rolling_volatility, msql.ROLLING_VOLATILITY_20D_SQL),
     "price_outliers": (market_reports.price_outliers, msql.PRICE_OUTLIERS_SQL),
     "worst_drawdowns": (market_reports.worst_drawdowns, msql.WORST_DRAWDOWNS_SQL),
+    "talk_leads_market": (market_reports.talk_leads_market, msql.POSTS_AND_RETURNS_7_DAYS_SQL),
     "late_trade_report": (market_reports.late_trade_report, msql.LATE_TRADES_BY_SYMBOL_SQL),
     "validate_ticks": (market_reports.validate_ticks, msql.QUARANTINED_TICKS_SQL),
     "stocks_backfill": (market_reports.stocks_backfill, msql.STOCK_BARS_BY_RUN_DATE_SQL),
