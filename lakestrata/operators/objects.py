@@ -3,85 +3,116 @@
 An old-layout object body holds a run's pages as JSON objects written back
 to back, usually with no separator, sometimes ending in a cut-off
 fragment.  Splitting on ``}{`` is wrong (it occurs inside texts), so a
-small Arrow-batched helper walks each body with the JSON decoder and
-returns the text of every complete object; Spark then parses each object
+small helper walks each body page by page with the JSON decoder and finds
+where every complete object starts and stops; Spark then parses each object
 with ``from_json`` against the declared page schema, decoding escapes in
 the JVM.  Bodies are independent, so the work is parallel across objects.
-An Arrow batch holds ``spark.sql.execution.arrow.maxRecordsPerBatch``
-bodies; where single bodies are very large, lower that setting to bound
-the memory of a Python worker.
+A Python worker holds the bytes of one Arrow batch, one decoded page and a
+few megabytes of results, however large the table or a body is.
 """
 
 from __future__ import annotations
 
 import json
+import re
+from codecs import utf_8_decode
 from collections import Counter
 from collections.abc import Iterator, Sequence
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
 from lakestrata.schemas import COUNTERS, PAGE_BODY
 
-SPLIT_TYPE = StructType(
-    [StructField("objects", ArrayType(StringType())), StructField("truncated", BooleanType())]
-)
+FIRST_LOOK = 16 << 10
+RESULT_BYTES = 4 << 20
+_CONTENT = re.compile(rb"[^ \t\n\r]")
 
-_WHITESPACE = " \t\n\r"
 
-
-def split_concatenated(body: str | None) -> tuple[list[str], bool]:
-    """Texts of the complete JSON objects in a body, and whether a fragment follows.
+def page_spans(body: bytes | memoryview) -> tuple[list[tuple[int, int]], bool]:
+    """Start and stop of the complete JSON objects in a UTF-8 body, and whether a fragment follows.
 
     Objects may be separated by white space.  Anything that does not decode
     as a complete JSON object ends the walk and marks the body truncated.
     """
-    if body is None:
-        return [], False
     decoder = json.JSONDecoder()
-    out: list[str] = []
-    pos, end = 0, len(body)
-    while True:
-        while pos < end and body[pos] in _WHITESPACE:
-            pos += 1
-        if pos >= end:
-            return out, False
+    spans: list[tuple[int, int]] = []
+    at, look = 0, FIRST_LOOK
+    while found := _CONTENT.search(body, at):
+        at = found.start()
+        whole = at + look >= len(body)
+        text, _ = utf_8_decode(body[at : at + look], "strict", whole)
         try:
-            value, stop = decoder.raw_decode(body, pos)
+            value, length = decoder.raw_decode(text)
         except json.JSONDecodeError:
-            return out, True
+            if whole:
+                return spans, True
+            look *= 2  # the page may go on behind what was decoded
+            continue
         if not isinstance(value, dict):
-            return out, True
-        out.append(body[pos:stop])
-        pos = stop
+            return spans, True
+        stop = at + len(text[:length].encode())
+        spans.append((at, stop))
+        at, look = stop, max(FIRST_LOOK, 2 * (stop - at))
+    return spans, False
 
 
-@pandas_udf(SPLIT_TYPE)
-def split_bodies(bodies: pd.Series) -> pd.DataFrame:
-    """Arrow-batched form of :func:`split_concatenated` over a column of bodies."""
-    parts = [split_concatenated(b) for b in bodies]
-    return pd.DataFrame({"objects": [p[0] for p in parts], "truncated": [p[1] for p in parts]})
+def split_concatenated(body: str | None) -> tuple[list[str], bool]:
+    """Texts of the complete JSON objects in a body, and whether a fragment follows."""
+    content = (body or "").encode()
+    spans, truncated = page_spans(content)
+    return [content[start:stop].decode() for start, stop in spans], truncated
+
+
+def _bodies(batch: pa.RecordBatch) -> Iterator[memoryview]:
+    """The bytes of each body of a batch, not copied; null as empty."""
+    for body in batch.column("body").cast(pa.binary()):
+        yield memoryview(body.as_buffer() or b"")
 
 
 def recovered_pages(objects: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per complete page object: object key, ``keep``, 1-based index, parsed page."""
-    split = objects.select("object_key", *keep, split_bodies(F.col("body")).alias("s"))
-    return split.select(
-        "object_key",
-        *keep,
-        F.col("s.truncated").alias("truncated"),
-        F.posexplode("s.objects").alias("pos", "raw"),
-    ).select(
-        "object_key",
-        *keep,
-        (F.col("pos") + 1).cast("int").alias("page_index"),
-        F.from_json("raw", PAGE_BODY).alias("page"),
-        "truncated",
-    )
+    kept = objects.select("object_key", *keep)
+
+    def split(batches) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = batch.schema.names[:-1]
+            others = batch.select(names)
+            rows, numbers, cut, pages, held = [], [], [], [], 0
+
+            def found() -> pa.RecordBatch:
+                columns = [pa.array(numbers, pa.int32()), pa.array(cut, pa.bool_()), pa.array(pages, pa.binary()).cast(pa.string())]
+                return pa.RecordBatch.from_arrays([*others.take(pa.array(rows, pa.int64())).columns, *columns], [*names, "page_index", "truncated", "raw"])
+
+            for row, body in enumerate(_bodies(batch)):
+                spans, truncated = page_spans(body)
+                for number, (start, stop) in enumerate(spans, 1):
+                    rows.append(row)
+                    numbers.append(number)
+                    cut.append(truncated)
+                    pages.append(bytes(body[start:stop]))
+                    held += stop - start
+                    if held > RESULT_BYTES:
+                        yield found()
+                        rows, numbers, cut, pages, held = [], [], [], [], 0
+            if rows:
+                yield found()
+
+    schema = kept.select("*", F.lit(0).alias("page_index"), F.lit(False).alias("truncated"), F.lit("").alias("raw")).schema
+    pages = objects.select("object_key", *keep, "body").mapInArrow(split, schema)
+    return pages.select("object_key", *keep, "page_index", F.from_json("raw", PAGE_BODY).alias("page"), "truncated")
+
+
+def cut_off_objects(objects: DataFrame) -> DataFrame:
+    """Keys of the objects that end in a cut-off page."""
+
+    def cut(batches) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = pa.array([page_spans(body)[1] for body in _bodies(batch)], pa.bool_())
+            yield batch.select(["object_key"]).filter(ends)
+
+    return objects.select("object_key", "body").mapInArrow(cut, objects.select("object_key").schema)
 
 
 def recovered_posts(objects: DataFrame) -> DataFrame:
@@ -159,9 +190,9 @@ def provider_fields(objects: DataFrame) -> DataFrame:
     def listed(batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values, pages = Counter(), Counter()
-            for date, body in zip(batch.column("extract_date").to_pylist(), batch.column("body").to_pylist()):
-                for page in split_concatenated(body)[0]:
-                    found = Counter((date, *field) for field in field_types(json.loads(page)))
+            for date, body in zip(batch.column("extract_date").to_pylist(), _bodies(batch)):
+                for start, stop in page_spans(body)[0]:
+                    found = Counter((date, *field) for field in field_types(json.loads(bytes(body[start:stop]))))
                     values += found
                     pages.update(found.keys())
             dates, paths, types = zip(*values) if values else ((), (), ())

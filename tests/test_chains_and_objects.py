@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import json
+import tracemalloc
 
 import pytest
 
+from lakestrata.operators import objects as landed
 from lakestrata.operators.objects import split_concatenated
 from lakestrata.plans import feed_reports
 
@@ -96,6 +98,19 @@ def test_split_keeps_braces_inside_text():
     assert split_concatenated(None) == ([], False)
 
 
+def test_a_large_body_is_never_decoded_whole():
+    page = json.dumps({"data": [{"id": "1", "text": "é" * 4_000}]}, ensure_ascii=False).encode()
+    body = page * 1_000
+    tracemalloc.start()
+    try:
+        spans, truncated = landed.page_spans(body)
+        held = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(spans) == 1_000 and not truncated
+    assert held < len(body) / 10
+
+
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_recovered_posts_equal_elements_of_complete_objects(spark, small_dir, odd_dir, which):
     from lakestrata.session import read_table
