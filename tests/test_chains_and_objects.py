@@ -98,6 +98,16 @@ def test_split_keeps_braces_inside_text():
     assert split_concatenated(None) == ([], False)
 
 
+def test_pages_longer_than_the_first_look_are_found_whole():
+    # Made-up pages: letters of one to four bytes lie across every place where decoding may stop.
+    pages = [{"data": [{"id": str(n), "text": "x" * (n % 5) + "aé語😀}{" * 3_000 * (1 + n % 3)}]} for n in range(12)]
+    body = " ".join(json.dumps(page, ensure_ascii=False) for page in pages)
+    objects, truncated = split_concatenated(body)
+    assert [json.loads(text) for text in objects] == pages and truncated is False
+    objects, truncated = split_concatenated(body[:-5])
+    assert [json.loads(text) for text in objects] == pages[:-1] and truncated is True
+
+
 def test_a_large_body_is_never_decoded_whole():
     page = json.dumps({"data": [{"id": "1", "text": "é" * 4_000}]}, ensure_ascii=False).encode()
     body = page * 1_000
