@@ -121,6 +121,13 @@ def test_a_large_body_is_never_decoded_whole():
     assert held < len(body) / 10
 
 
+def test_objects_that_end_in_a_cut_off_page_are_listed(spark):
+    # Made-up bodies: whole pages, a cut-off second page, nothing, and no JSON object.
+    rows = [("whole", '{"data": []} {"data": []}'), ("cut", '{"data": []}{"da'), ("empty", ""), ("null", None), ("other", "[1]")]
+    stored = spark.createDataFrame(rows, "object_key string, body string")
+    assert {row[0] for row in landed.cut_off_objects(stored).collect()} == {"cut", "other"}
+
+
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_recovered_posts_equal_elements_of_complete_objects(spark, small_dir, odd_dir, which):
     from lakestrata.session import read_table
