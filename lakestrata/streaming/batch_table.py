@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 BATCH = "batch_id"
 RUNS = 8
+# Merged files of tables without partitions hold about this many bytes at least.
+MERGED_BYTES = 8 << 20
 
 
 class BatchTable:
@@ -34,9 +36,14 @@ class BatchTable:
     def folder(self, batch_id: int, level: int = 0) -> str:
         return f"{self.root}/level={level}/{BATCH}={batch_id:012d}"
 
-    def write(self, rows: DataFrame, batch_id: int, level: int = 0) -> None:
-        """Store the rows of a batch, in few files for each partition."""
-        rows = rows.hint("rebalance", *map(F.col, self.partitions))
+    def write(self, rows: DataFrame, batch_id: int, level: int = 0, gather: bool = True) -> None:
+        """Store the rows of a batch, in few files for each partition.
+
+        Without ``gather`` every task writes its own rows, which saves a
+        shuffle where the rows come from files and need no order.
+        """
+        if gather:
+            rows = rows.hint("rebalance", *map(F.col, self.partitions))
         rows.write.mode("overwrite").partitionBy(*self.partitions).parquet(self.folder(batch_id, level))
 
     def _complete(self) -> list[tuple[int, int]]:
@@ -68,8 +75,15 @@ class BatchTable:
             for level, own in self.runs()
             if (until is None or level or own <= until) and (below is None or level < below)
         ]
+        return self._load(chosen)
+
+    def read_batch(self, batch_id: int) -> DataFrame | None:
+        """The rows that a batch has just written, also where a merged run holds them already; None if there are none."""
+        return self._load([self.folder(batch_id)])
+
+    def _load(self, folders: list[str]) -> DataFrame | None:
         # Folders without rows have no schema to infer.
-        filled = [path for path in chosen if self._has_files(path)]
+        filled = [path for path in folders if self._has_files(path)]
         return self.spark.read.option("basePath", self.root).parquet(*filled).drop("level", BATCH) if filled else None
 
     def _has_files(self, path: str) -> bool:
@@ -77,17 +91,24 @@ class BatchTable:
         status = folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).listStatus(folder)
         return any(not file.getPath().getName().startswith(("_", ".")) for file in status)
 
+    def _size(self, below: int) -> int:
+        """Bytes of the runs of levels ``below``."""
+        folders = [self.spark._jvm.org.apache.hadoop.fs.Path(self.folder(own, level)) for level, own in self.runs() if level < below]
+        conf = self.spark._jsc.hadoopConfiguration()
+        return sum(folder.getFileSystem(conf).getContentSummary(folder).getLength() for folder in folders)
+
     def n_files(self) -> int:
         """Number of data files of the table."""
         rows = self.read()
         return 0 if rows is None else len(rows.inputFiles())
 
-    def compact(self, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> tuple[int, int]:
+    def compact(self, merge: Callable[[DataFrame], DataFrame] | None = None) -> tuple[int, int]:
         """Merge small runs; returns the number of files before and after.
 
-        ``merge`` may combine rows, such as partial sums of one key.  Run it
-        between runs of the stream, not while a batch is being written.  A
-        table of one merged run stays as it is.
+        ``merge`` may combine rows, such as partial sums of one key.  Without
+        it, files of a table without partitions are put together as they are,
+        with no shuffle.  Run it between runs of the stream, not while a batch
+        is being written.  A table of one merged run stays as it is.
         """
         live, before = self.runs(), self.n_files()
         if any(level == 0 for level, _ in live):
@@ -96,7 +117,11 @@ class BatchTable:
                 target += 1
             rows = self.read(below=target)
             if rows is not None:
-                self.write(merge(rows), max(batch_id for _, batch_id in live), target)
+                gather = bool(merge or self.partitions)
+                rows = merge(rows) if merge else rows
+                if not gather:
+                    rows = rows.coalesce(max(1, -(-self._size(target) // MERGED_BYTES)))
+                self.write(rows, max(batch_id for _, batch_id in live), target, gather)
                 nothing = self.spark.range(0).withColumn(BATCH, F.lit(0))
                 for level in range(target):
                     nothing.write.mode("overwrite").partitionBy(BATCH).parquet(f"{self.root}/level={level}")

@@ -56,10 +56,10 @@ def incremental_silver(spark: SparkSession, source: str, silver: str, checkpoint
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         post_rows, user_rows = silver_tables(batch, process_date)
-        BatchTable(spark, f"{silver}/posts").write(post_rows, batch_id)
-        BatchTable(spark, f"{silver}/users").write(user_rows, batch_id)
+        BatchTable(spark, f"{silver}/posts").write(post_rows, batch_id, gather=False)
+        BatchTable(spark, f"{silver}/users").write(user_rows, batch_id, gather=False)
 
-    _run(page_stream(spark, source, fmt), handle, checkpoint)
+    _run(page_stream(spark, source, fmt).select("data", "includes"), handle, checkpoint)
 
 
 def read_incremental_silver(spark: SparkSession, silver: str, table: str = "posts") -> DataFrame:
@@ -95,21 +95,19 @@ def incremental_gold(spark: SparkSession, source: str, root: str, checkpoint: st
 
     State is the per-batch (created_date, author) partial sums, partitioned
     by date, so distinct authors stay exact across arrivals and only the
-    touched dates are read back.
+    touched dates are read back.  A batch reads all columns of its stream each
+    time it is used, so the stream holds only the fields that are summed.
     """
     table = _engagement_state(spark, root)
     gold_root = f"{root.rstrip('/')}/gold"
     day = lit_date(process_date)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        flat = posts.slim_elements(batch, ["author_id", "created_at", *COUNTERS])
-        table.write(_author_sums(flat.withColumn("created_date", created_date("created_at"))), batch_id)
-        # Touched dates come from the batch, which may be part of a merged run already; at most one per day.
-        dated = posts.slim_elements(batch, ["created_at"]).select(created_date("created_at"))
-        touched = [r[0] for r in dated.distinct().collect()]
-        state = table.read(until=batch_id)
-        if state is None:
+        table.write(_author_sums(batch.withColumn("created_date", created_date("created_at"))), batch_id)
+        sums, state = table.read_batch(batch_id), table.read(until=batch_id)
+        if sums is None:
             return
+        touched = [r[0] for r in sums.select("created_date").distinct().collect()]  # at most one per day
         has_null = any(d is None for d in touched)
         dates = [d for d in touched if d is not None]
         cond = F.col("created_date").isin(dates) if dates else F.lit(False)
@@ -130,7 +128,8 @@ def incremental_gold(spark: SparkSession, source: str, root: str, checkpoint: st
         )
         sinks.replace_partitions(gold, gold_root, ["created_date"])
 
-    _run(page_stream(spark, source, fmt), handle, checkpoint)
+    summed = posts.slim_elements(page_stream(spark, source, fmt), ["author_id", "created_at", *COUNTERS])
+    _run(summed, handle, checkpoint)
 
 
 def compact_gold(spark: SparkSession, root: str) -> dict[str, tuple[int, int]]:

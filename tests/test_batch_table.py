@@ -74,3 +74,15 @@ def test_tables_without_rows(spark, scratch_dir):
     plain = BatchTable(spark, f"{scratch_dir}/plain")
     plain.write(_batch(spark, 0).limit(0), 0)
     assert plain.read().count() == 0
+
+
+def test_whole_files_are_merged_without_a_shuffle(spark, scratch_dir):
+    table = BatchTable(spark, f"{scratch_dir}/table")
+    for number in range(5):
+        table.write(_batch(spark, number).repartition(4), number, gather=False)
+    rows, jobs = _rows(table.read()), spark.sparkContext.statusTracker()
+    earlier = set(jobs.getJobIdsForGroup(None))
+    assert table.compact() == (20, 1)
+    merging = [jobs.getJobInfo(job) for job in set(jobs.getJobIdsForGroup(None)) - earlier]
+    assert merging and all(len(job.stageIds) == 1 for job in merging)
+    assert _rows(table.read()) == rows

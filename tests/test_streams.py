@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakestrata.plans import feed_reports, market_reports
-from lakestrata.schemas import LANDED_PAGE
+from lakestrata.schemas import COUNTERS, LANDED_PAGE
 from lakestrata.session import read_table
 from lakestrata.streaming import incremental
 
@@ -47,6 +47,14 @@ def test_gold_rewrites_only_touched_dates(spark, tiny_dir, page_arrivals, scratc
         assert str(row["process_date"]) == RUN_DATES[row["created_date"] in touched]
 
 
+def test_gold_takes_only_summed_fields_from_pages(spark, page_arrivals, scratch_dir, monkeypatch):
+    page_arrivals[0].write.parquet(f"{scratch_dir}/source")
+    streams, run = [], incremental._run
+    monkeypatch.setattr(incremental, "_run", lambda stream, *rest: (streams.append(stream), run(stream, *rest)))
+    incremental.incremental_gold(spark, f"{scratch_dir}/source", scratch_dir, f"{scratch_dir}/progress", RUN_DATES[0])
+    assert [set(stream.columns) for stream in streams] == [{"author_id", "created_at", *COUNTERS}]
+
+
 def test_posts_are_emitted_once_over_restarts(spark, page_arrivals, scratch_dir):
     # The last arrival brings all pages again.
     everything = page_arrivals[0].unionByName(page_arrivals[1])
