purge_deleted_accounts: find deleted accounts in one reading of the pages

Symptom: the purge parsed all landed JSON pages four times, and moved whole pages between tasks to match them with deleted accounts.
Evidence: on 36,746 pages it read 889,941 rows, shuffled 355 MB and took 964 CPU seconds a GB; two scans only listed ids, and pages were joined on arrays of all their ids.
Fix: one scan lists each post and user record of a deleted account with a hash of its page's ids. The purge list and the join that cleans the pages both come from this short list, which Spark can broadcast.
Effect: at 1 GB of input CPU 772 -> 642 s, shuffle 3.51 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 18.46 -> 12.70 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 271 -> 169 MB; at 6 GB of input CPU 3032 -> 2773 s, shuffle 21.61 -> 14.54 GB, spill 0.00 -> 0.00 GB, read 111.27 -> 76.48 GB, longest task 43 -> 21 s, peak JVM execution memory of a task 235 -> 508 MB; with hot keys, at 1 GB of input CPU 806 -> 737 s, shuffle 3.51 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 18.46 -> 12.70 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 271 -> 169 MB.

@@ -196,38 +196,53 @@ def catch_up(
     )
 
 
-def purge_accounts(spark: SparkSession, bronze: str, accounts: DataFrame, work: str) -> str:
-    """Remove the posts and user records of accounts missing from ``accounts`` from the landed pages.
+def _with_owners(landed: DataFrame) -> DataFrame:
+    """Pages with the ids of their ``authors`` and ``users`` and a hash of both, ``page_key``.
 
-    Pages stay, as do posts without an author.  The purged pages are written
-    below ``work`` in full before they replace the landed dates.  Returns the
-    folder of the purge list: each account with its number of removed posts.
+    Pages that share a hash also share their deleted accounts, which changes
+    nothing: these are removed from every page.
     """
-    landed = read_landed(spark, bronze)
     none = F.array().cast("array<string>")
     authors, users = F.coalesce("data.author_id", none), F.coalesce("includes.users.id", none)
-    seen = landed.select(F.explode(authors).alias("id"), F.lit(1).alias("n")).unionAll(
-        landed.select(F.explode(users).alias("id"), F.lit(0).alias("n"))
-    )
-    counts = seen.where("id IS NOT NULL").groupBy("id").agg(F.sum("n").alias("n_posts"))
-    sinks.overwrite(counts.join(accounts.select("id"), "id", "left_anti"), f"{work}/purged_accounts")
-    gone = spark.read.parquet(f"{work}/purged_accounts").select("id")
+    return landed.select("*", authors.alias("authors"), users.alias("users"), F.xxhash64(authors, users).alias("page_key"))
+
+
+def deleted_owners(landed: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Every post and user record of an account missing from ``accounts``: its page, the account and whether it is a post."""
+    pages = _with_owners(landed).select("page_key", F.size("authors").alias("n_posts"), F.concat("authors", "users").alias("ids"))
+    owners = pages.select("page_key", "n_posts", F.posexplode("ids").alias("at", "id")).where("id IS NOT NULL")
+    return owners.join(accounts.select("id"), "id", "left_anti").selectExpr("page_key", "id", "at < n_posts AS is_post")
+
 
-    # Pages are matched with deleted accounts by the set of ids that they hold.
-    keyed = landed.withColumn("_ids", F.array_distinct(F.concat(authors, users)))
-    on_pages = keyed.select("_ids").distinct().select("_ids", F.explode("_ids").alias("id"))
-    per_page = on_pages.join(gone, "id").groupBy("_ids").agg(F.collect_set("id").alias("_gone"))
-    deleted = F.coalesce("_gone", none)
+def without_owners(landed: DataFrame, gone: DataFrame) -> DataFrame:
+    """All pages without the posts and user records listed by :func:`deleted_owners`."""
+    per_page = gone.groupBy("page_key").agg(F.collect_set("id").alias("deleted"))
+    deleted = F.coalesce("deleted", F.array().cast("array<string>"))
 
     def stays(owner):
         return owner.isNull() | ~F.array_contains(deleted, owner)
 
     purged = (
-        keyed.join(per_page, "_ids", "left")
+        _with_owners(landed)
+        .join(per_page, "page_key", "left")
         .withColumn("data", F.filter("data", lambda post: stays(post["author_id"])))
         .withColumn("includes", F.col("includes").withField("users", F.filter("includes.users", lambda user: stays(user["id"]))))
     )
-    sinks.overwrite(purged.select(*landed.columns), f"{work}/purged_pages")
+    return purged.select(*landed.columns)
+
+
+def purge_accounts(spark: SparkSession, bronze: str, accounts: DataFrame, work: str) -> str:
+    """Remove the posts and user records of accounts missing from ``accounts`` from the landed pages.
+
+    Pages stay, as do posts without an author.  The purged pages are written
+    below ``work`` in full before they replace the landed dates.  Returns the
+    folder of the purge list: each account with its number of removed posts.
+    """
+    landed = read_landed(spark, bronze)
+    sinks.overwrite(deleted_owners(landed, accounts), f"{work}/deleted_owners")
+    gone = spark.read.parquet(f"{work}/deleted_owners")
+    sinks.overwrite(gone.groupBy("id").agg(F.count_if("is_post").alias("n_posts")), f"{work}/purged_accounts")
+    sinks.overwrite(without_owners(landed, gone), f"{work}/purged_pages")
     land_pages(spark.read.parquet(f"{work}/purged_pages"), bronze)
     return f"{work}/purged_accounts"
 

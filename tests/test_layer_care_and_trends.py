@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from lakestrata.operators import posts, schedule, trends
 from lakestrata.plans import catalog, feed_reports, feed_sql, market_reports, market_sql, weather_reports, weather_sql
+from lakestrata.plans import posts as pipeline
+from lakestrata.schemas import LANDED_PAGE
 from tests.oracle import assert_matches_sql
 
 CASES = {
@@ -118,6 +120,41 @@ def test_purge_leaves_the_posts_of_known_accounts(spark, odd_dir):
     assert sorted(map(repr, feed_reports.purge_deleted_accounts(spark, odd_dir).collect())) == sorted(map(repr, expected))
 
 
+def test_purge_keeps_pages_and_posts_without_author(spark, scratch_dir):
+    """Made-up pages: one landed twice, one without posts, one without anything; the account x is known."""
+
+    def page(token, authors, users):
+        posts_of = None if authors is None else [{"id": f"{token}{n}", "author_id": author} for n, author in enumerate(authors)]
+        users_of = None if users is None else {"users": [{"id": user} for user in users]}
+        return {"extract_date": dt.date(2024, 2, 1), "search_term": "t", "page_token": token, "data": posts_of, "includes": users_of}
+
+    first = page("a", ["x", "gone", None, "gone"], ["x", "gone", None, "reader"])
+    landed = [first, first, page("b", [], ["gone"]), page("c", None, None), page("d", ["x"], None)]
+    bronze = f"{scratch_dir}/bronze"
+    pipeline.land_pages(spark.createDataFrame(landed, LANDED_PAGE), bronze)
+    accounts = spark.createDataFrame([("x",), ("y",)], "id string")
+
+    for purged in ({"gone": 4, "reader": 0}, {}):  # a second purge finds nothing
+        stored = pipeline.purge_accounts(spark, bronze, accounts, f"{scratch_dir}/work-{len(purged)}")
+        assert {row["id"]: row["n_posts"] for row in spark.read.parquet(stored).collect()} == purged
+        left = pipeline.read_landed(spark, bronze).select("page_token", "data.author_id", "includes.users.id").collect()
+        assert sorted(map(tuple, left), key=repr) == [
+            ("a", ["x", None], ["x", None]), ("a", ["x", None], ["x", None]), ("b", [], []), ("c", None, None), ("d", ["x"], None),
+        ]
+
+
+def test_purge_reads_pages_once_to_find_and_once_to_remove(spark, tiny_dir, scratch_dir):
+    pipeline.land_pages(feed_reports.feed_pages(spark, tiny_dir), f"{scratch_dir}/bronze")
+    landed = pipeline.read_landed(spark, f"{scratch_dir}/bronze")
+    owners = pipeline.deleted_owners(landed, spark.read.parquet(f"{tiny_dir}/feed_accounts.parquet"))
+    owners.write.parquet(f"{scratch_dir}/owners")
+    purged = pipeline.without_owners(landed, spark.read.parquet(f"{scratch_dir}/owners"))
+    find, remove = [df._jdf.queryExecution().executedPlan().toString() for df in (owners, purged)]
+    assert find.count("FileScan json") == remove.count("FileScan json") == 1
+    assert "text:string" not in find  # only ids are read to find them
+    assert "SortMergeJoin" not in remove  # few deleted accounts do not move the pages
+
+
 def test_migration_covers_both_sources(spark, odd_dir):
     columns = ["author_id", "created_at", *posts.COUNTERS]
     both = posts.post_elements(feed_reports.feed_pages(spark, odd_dir)).select(*columns).unionAll(
