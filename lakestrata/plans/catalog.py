external_table_formats: compare all formats with the written posts in one pass

Symptom: the landed pages were flattened ten times, and the written posts were shuffled again for every format they were compared with.
Evidence: on 36,746 pages the query read 3,047,285 rows, shuffled 544 MB and took 1,440 CPU seconds a GB; most of it went into four comparisons of whole rows, each with its own copy of the posts.
Fix: csv, json, parquet and orc tables are counted against the written posts in one aggregate of whole rows. Text, which holds ids only, keeps a comparison of its own.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 848 -> 774 s, shuffle 5.54 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 6.53 -> 5.61 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 3362 -> 2702 s, shuffle 33.22 -> 21.25 GB, spill 0.00 -> 0.00 GB, read 39.23 -> 33.70 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 772 -> 839 MB; with hot keys, at 1 GB of input CPU 1050 -> 773 s, shuffle 5.54 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 6.53 -> 5.61 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -395,6 +395,23 @@ def insert_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 EXTERNAL_FORMATS = ["csv", "json", "parquet", "orc", "text"]
 
 
+def compare_copies(written: DataFrame, copies: dict[str, DataFrame]) -> dict[str, tuple[int, bool]]:
+    """The number of rows of each copy, and whether it holds every written row equally often and no other.
+
+    All copies are counted together, so the written rows are made and moved
+    once and not once a copy.
+    """
+    sides = written.withColumn("_side", F.lit("written"))
+    for name, copy in copies.items():
+        sides = sides.unionByName(copy.withColumn("_side", F.lit(name)))
+    count = {side: F.count_if(F.col("_side") == side).alias(f"_{side}") for side in ("written", *copies)}
+    counts = sides.groupBy(*written.columns).agg(*count.values())
+    rows_read = {name: F.coalesce(F.sum(f"_{name}"), F.lit(0)) for name in copies}
+    matches = {name: F.coalesce(F.every(F.col(f"_{name}") == F.col("_written")), F.lit(True)) for name in copies}
+    found = counts.agg(*[F.struct(rows_read[name], matches[name]).alias(name) for name in copies]).first()
+    return {name: tuple(found[name]) for name in copies}
+
+
 def external_table_formats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write silver posts in each format, declare an external table over each, compare.
 
@@ -403,37 +420,29 @@ def external_table_formats(spark: SparkSession, tables_dir: str) -> DataFrame:
     newlines, quotes, commas, edge white space and empty strings survive.
     """
     posts = _silver_posts_frame(spark, tables_dir)
+    lines = posts.select(F.col("id").alias("value"))
     root = scratch_path(spark, "formats")
-    results = []
-    for fmt in EXTERNAL_FORMATS:
-        location = f"{root}/{fmt}"
-        name = _unique_name(f"posts_{fmt}")
-        if fmt == "text":
-            written = posts.select(F.col("id").alias("value"))
-            written.write.text(location)
-            ddl = "value STRING"
-            props = ""
-        else:
-            written = posts
-            writer = written.write.format(fmt)
-            if fmt == "csv":
-                writer = writer.options(header="false", **sinks.CSV_WRITE_OPTIONS)
-            writer.save(location)
-            ddl = SILVER_DDL
-            props = ""
-            if fmt == "csv":
+    names = {fmt: _unique_name(f"posts_{fmt}") for fmt in EXTERNAL_FORMATS}
+    try:
+        for fmt, name in names.items():
+            location = f"{root}/{fmt}"
+            ddl, props = SILVER_DDL, ""
+            if fmt == "text":
+                lines.write.text(location)
+                ddl = "value STRING"
+            elif fmt == "csv":
+                posts.write.options(header="false", **sinks.CSV_WRITE_OPTIONS).csv(location)
                 opts = ", ".join(f"{k} '{_sql_text(v)}'" for k, v in sinks.CSV_READ_OPTIONS.items())
                 props = f" OPTIONS ({opts})"
-        spark.sql(f"CREATE TABLE {_quote(name)} ({ddl}) USING {fmt}{props} LOCATION '{location}'")
-        try:
-            read = spark.table(name)
-            # Equal tables hold each row equally often: one count of both tells.
-            sides = read.withColumn("_side", F.lit(1)).unionByName(written.withColumn("_side", F.lit(-1)))
-            surplus = sides.groupBy(*written.columns).agg(F.sum("_side").alias("n"), F.count_if(F.col("_side") == 1).alias("n_read"))
-            rows_read, matches = surplus.agg(F.coalesce(F.sum("n_read"), F.lit(0)), F.coalesce(F.every(F.col("n") == 0), F.lit(True))).first()
-        finally:
+            else:
+                posts.write.format(fmt).save(location)
+            spark.sql(f"CREATE TABLE {_quote(name)} ({ddl}) USING {fmt}{props} LOCATION '{location}'")
+        whole = {fmt: spark.table(name) for fmt, name in names.items() if fmt != "text"}
+        found = compare_copies(posts, whole) | compare_copies(lines, {"text": spark.table(names["text"])})
+    finally:
+        for name in names.values():
             spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
-        results.append((fmt, rows_read, matches))
+    results = [(fmt, *found[fmt]) for fmt in EXTERNAL_FORMATS]
     return spark.createDataFrame(results, "format string, rows_read bigint, matches boolean")
 
 

@@ -66,6 +66,31 @@ def test_external_formats_round_trip(spark, odd_dir):
         assert r["rows_read"] == n and r["matches"], fmt
 
 
+def test_copies_are_compared_as_multisets(spark):
+    """Made-up rows: nulls equal nulls, and a repeated row counts as often as it occurs."""
+    table = lambda rows: spark.createDataFrame(rows, "id string, n int")
+    written = [("a", 1), ("a", 1), (None, None), ("", 2)]
+    copies = {
+        "same": written[::-1],
+        "once": [("a", 1), (None, None), ("", 2)],
+        "other": [("a", 1), ("a", 1), (None, None), (None, 2)],
+        "more": [*written, ("b", 3)],
+        "empty": [],
+    }
+    found = catalog.compare_copies(table(written), {name: table(rows) for name, rows in copies.items()})
+    assert found == {"same": (4, True), "once": (3, False), "other": (4, False), "more": (5, False), "empty": (0, False)}
+    assert catalog.compare_copies(table([]), {"empty": table([])}) == {"empty": (0, True)}
+
+
+def test_formats_are_compared_with_posts_in_one_pass(spark, tiny_dir, monkeypatch):
+    compared, compare = [], catalog.compare_copies
+    monkeypatch.setattr(catalog, "compare_copies", lambda written, copies: compared.append(set(copies)) or compare(written, copies))
+    before = spark.catalog.listTables()
+    catalog.external_table_formats(spark, tiny_dir)
+    assert compared == [{"csv", "json", "parquet", "orc"}, {"text"}]
+    assert spark.catalog.listTables() == before
+
+
 def test_convert_refuses_existing_target(spark, tiny_dir, scratch_dir):
     target = os.path.join(scratch_dir, "posts-orc")
     first = catalog.convert_format(spark, tiny_dir, "orc", target).count()
