streaming_hourly_bars: shuffle new trades once less, and scan a first arrival once

Symptom: each arrival was scanned twice with all its columns, and its trades were shuffled three times before they were stored.
Evidence: over 3,562,112 trades in four arrivals the query read 43,907,084 rows, shuffled 257 MB and took 879 CPU seconds a GB. Copies were dropped by one shuffle, stored ids compared by a second, and days gathered by a third.
Fix: stored ids are left out first, so copies within an arrival are found where the rows already are. The stream holds only the columns that bars need, and a first arrival is no longer scanned for its days, as nothing is stored yet.
Effect: at 1 GB of input CPU 857 -> 750 s, shuffle 2.63 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 5.93 -> 5.14 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 302 -> 440 MB; at 6 GB of input CPU 3711 -> 2832 s, shuffle 15.92 -> 11.47 GB, spill 0.00 -> 0.00 GB, read 36.05 -> 31.31 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 738 -> 856 MB; with hot keys, at 1 GB of input CPU 838 -> 739 s, shuffle 2.63 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 5.92 -> 5.13 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 302 -> 440 MB.

@@ -43,16 +43,18 @@ def checked_ticks(ticks: DataFrame, instruments: DataFrame) -> DataFrame:
     return joined.withColumn("reason", reason).drop("_sym")
 
 
-def valid_trades(ticks: DataFrame, instruments: DataFrame) -> DataFrame:
+def valid_trades(ticks: DataFrame, instruments: DataFrame, *more: str) -> DataFrame:
     """Valid trades, one row per trade id, with the instruments symbol spelling.
 
+    ``more`` names further columns to keep; copies must be equal in them too.
+
     Rows equal in trade id are identical copies, so grouping on all trade
     columns keeps one per id; it is a hash aggregate on the grouping keys,
     combined map-side, and the shuffle spreads by trade id, not by symbol.
     """
     ok = checked_ticks(ticks, instruments).where(F.col("reason").isNull())
     return ok.select(
-        "trade_id", F.col("known_symbol").alias("symbol"), "asset_class", "ts", "price", "size"
+        "trade_id", F.col("known_symbol").alias("symbol"), "asset_class", "ts", "price", "size", *more
     ).distinct()
 
 

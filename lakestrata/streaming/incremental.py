@@ -216,26 +216,30 @@ def streaming_hourly_bars(
     copies share their time, so they share the day) are stored by day.  The
     bars of each touched day are then recomputed from that day's stored
     trades and that day's bar partition is replaced; other days stay.
+    A batch reads all columns of its stream each time it is used, so the
+    stream holds only those that bars need.
     """
     trades = BatchTable(spark, f"{root.rstrip('/')}/trades", ("day",))
     bars_root = f"{root.rstrip('/')}/bars"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = bars.valid_trades(batch, instruments).withColumn("day", utc_day("ts"))
-        days = [r[0] for r in batch.select(utc_day("ts")).distinct().collect()]  # at most one per day
+        fresh, touched = batch.withColumn("day", utc_day("ts")), F.col("day").isNotNull()
         before = trades.read(until=batch_id - 1)
         if before is not None:
-            before = before.where(F.col("day").isin(days))
-            fresh = fresh.join(before.select("day", "trade_id"), ["day", "trade_id"], "left_anti")
+            days = [r[0] for r in fresh.select("day").distinct().collect()]  # at most one per day
+            touched = F.col("day").isin(days)
+            fresh = fresh.join(before.where(touched).select("day", "trade_id"), ["day", "trade_id"], "left_anti")
+        # Stored ids are left out first: copies within the arrival are then found without another shuffle.
+        fresh = bars.valid_trades(fresh, instruments, "day")
         trades.write(fresh.select("day", "trade_id", "symbol", "ts", "price", "size"), batch_id)
         stored = trades.read(until=batch_id)
         if stored is None:
             return
-        stored = stored.where(F.col("day").isin(days))
-        hourly = bars.hourly_bars(stored).withColumn("day", utc_day("bar_start"))
+        hourly = bars.hourly_bars(stored.where(touched)).withColumn("day", utc_day("bar_start"))
         sinks.replace_partitions(hourly, bars_root, ["day"])
 
-    _run(tick_stream(spark, source, tick_schema, fmt), handle, checkpoint)
+    ticks = tick_stream(spark, source, tick_schema, fmt).select("trade_id", "symbol", "ts", "price", "size")
+    _run(ticks, handle, checkpoint)
 
 
 def read_streamed_bars(spark: SparkSession, root: str) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
+from lakestrata.operators import bars
 from lakestrata.plans import feed_reports, market_reports
 from lakestrata.schemas import COUNTERS, LANDED_PAGE
 from lakestrata.session import read_table
@@ -79,6 +82,39 @@ def test_bars_follow_late_and_repeated_trades(spark, tiny_dir, scratch_dir):
     same_rows(incremental.read_streamed_bars(spark, scratch_dir), market_reports.hourly_bars(spark, tiny_dir))
 
 
+def test_bars_of_trades_with_repeated_missing_and_unusable_values(spark, scratch_dir, monkeypatch):
+    """Made-up trades in two arrivals; the stream holds only the columns that bars need."""
+    streams, run = [], incremental._run
+    monkeypatch.setattr(incremental, "_run", lambda stream, *rest: (streams.append(stream), run(stream, *rest)))
+    schema = "trade_id long, symbol string, ts timestamp, price double, size long, venue string, received_at timestamp"
+    instruments = spark.createDataFrame([("AAA", "stock")], "symbol string, asset_class string")
+    one, two = dt.datetime(2024, 2, 1, 9, 5), dt.datetime(2024, 2, 2, 9, 5)
+    arrivals = [
+        [(1, "AAA", one, 5.0, 1, "x", one), (1, " aaa", one, 5.0, 1, "y", two), (None, "AAA", one, 6.0, 1, "x", one), (2, "AAA", None, 9.0, 1, "x", one)],
+        # Sent again; the id on another day; without an id; a new trade twice; no price; no such symbol.
+        [(1, "AAA", one, 5.0, 1, "x", two), (1, "AAA", two, 7.0, 1, "x", two), (None, "AAA", one, 8.0, 1, "x", two)]
+        + 2 * [(3, "AAA", two, 4.0, 1, "x", two)] + [(4, "AAA", two, None, 1, "x", two), (5, "BBB", two, 1.0, 1, "x", two)],
+    ]
+    found = []
+    for arrival in arrivals:
+        spark.createDataFrame(arrival, schema).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/source")
+        incremental.streaming_hourly_bars(
+            spark, f"{scratch_dir}/source", instruments, scratch_dir, f"{scratch_dir}/progress", spark.createDataFrame([], schema).schema
+        )
+        rows = incremental.read_streamed_bars(spark, scratch_dir).orderBy("bar_start").collect()
+        found.append([(row["bar_start"].day, row["low"], row["high"], row["n_trades"]) for row in rows])
+    assert found == [[(1, 5.0, 6.0, 2)], [(1, 5.0, 8.0, 3), (2, 4.0, 7.0, 2)]]
+    assert [set(stream.columns) for stream in streams] == 2 * [{"trade_id", "symbol", "ts", "price", "size"}]
+
+
+def test_copies_are_found_where_stored_ids_were_compared(spark, tiny_dir):
+    ticks = read_table(spark, tiny_dir, "price_ticks").withColumn("day", F.to_date("ts"))
+    instruments = F.broadcast(read_table(spark, tiny_dir, "instruments"))
+    valid = bars.valid_trades(ticks.repartition("day", "trade_id"), instruments, "day")
+    assert valid._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    same_rows(valid.drop("day"), market_reports.valid_trades(spark, tiny_dir))
+
+
 def test_bars_are_aggregated_by_hashing(spark, tiny_dir):
     plan = market_reports.hourly_bars(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate" in plan and "SortAggregate" not in plan
